@@ -268,7 +268,7 @@ def ingest(
     """
     prepared = prepare_rows(obs, id_namespace)
     resolved = materialize("resolved", resolve_rows(spark, prepared, dims))
-    tokens = materialize("tokens", explode_tokens(resolved, dims.vocabulary))
+    tokens = explode_tokens(resolved, dims.vocabulary)
     judged = judge_rows(resolved, tokens)
     verdicts = materialize(
         "verdicts",

@@ -2,13 +2,20 @@
 
 ``Catalog`` loads what a job needs and nothing more: asking for the species
 table loads the genus sheet first, asking for facts loads every dimension and
-runs the observation ingest.  Each loaded table and its rejects are written to
-the catalogue's store and read back, so later stages start from files.
+runs the observation ingest.  Every loaded table, its rejects and the ingest's
+outputs are written once to the catalogue's store in the shared checkpoint
+folder and read back, so later stages plan against small Parquet scans rather
+than the whole lineage of the import, and a lost executor costs only the
+tasks of the stage that was running.
+
+``Catalog.shared`` hands out one catalogue per session and sheet folder: the
+import runs once, and every report of that session reads its stored tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canopy import schema as S
 from canopy.operators.load import LoadResult, load_dimension
@@ -23,6 +30,8 @@ PARENTS = {
     "measurement": ("unit",),
 }
 
+_SHARED: dict[tuple[str, str], Catalog] = {}
+
 
 class Catalog:
     """Loads sheets from a folder of sheet tables into a store, on demand."""
@@ -34,12 +43,21 @@ class Catalog:
         self._loaded: dict[str, LoadResult] = {}
         self._ingest: IngestResult | None = None
 
+    @classmethod
+    def shared(cls, spark: SparkSession, sheets_folder: str) -> Catalog:
+        """The one catalogue of this session for ``sheets_folder``."""
+        key = (spark.sparkContext.applicationId, sheets_folder.rstrip("/"))
+        cat = _SHARED.get(key)
+        if cat is None or cat.spark is not spark:
+            cat = cls(spark, sheets_folder, job="catalog")
+            _SHARED[key] = cat
+        return cat
+
     def sheet(self, target: str) -> DataFrame:
-        """The raw sheet table of a target, with ``row_ref``."""
         return read_table(self.spark, self.folder, S.SHEET_TABLES[target])
 
     def raw(self, name: str) -> DataFrame:
-        """A raw input table by its file name, without ``row_ref``."""
+        """A sheet table as it is, without a row reference."""
         return read_table(self.spark, self.folder, name, row_ref=False)
 
     def load(self, target: str) -> LoadResult:
@@ -48,10 +66,12 @@ class Catalog:
             return self._loaded[target]
         parents = {p: self.table(p) for p in PARENTS.get(target, ())}
         result = load_dimension(S.DIMENSIONS[target], self.sheet(target), parents)
-        table = self.store.write(f"tables/{target}", result.table)
-        rejects = self.store.write(f"rejects/{target}", result.rejects)
-        self._loaded[target] = LoadResult(table, rejects)
-        return self._loaded[target]
+        result = LoadResult(
+            self.store.write(f"tables/{target}", result.table),
+            self.store.write(f"rejects/{target}", result.rejects),
+        )
+        self._loaded[target] = result
+        return result
 
     def table(self, target: str) -> DataFrame:
         return self.load(target).table
@@ -60,7 +80,12 @@ class Catalog:
         return Dimensions(**{name: self.table(name) for name in Dimensions.__dataclass_fields__})
 
     def ingest(self) -> IngestResult:
-        """Ingest the observation sheet against the loaded dimensions."""
+        """Ingest the observation sheet against the loaded dimensions.
+
+        The resolved rows and the per-row verdicts are written once; the
+        stored raw rows and the rejects are the two halves of the verdicts,
+        and the three fact tables are written from the tokens of accepted rows.
+        """
         if self._ingest is None:
             result = ingest(
                 self.spark,
@@ -70,10 +95,26 @@ class Catalog:
             )
             self._ingest = IngestResult(
                 verdicts=result.verdicts,
-                rows=self.store.write("tables/observation", result.rows),
-                rejects=self.store.write("rejects/observation", result.rejects),
+                rows=result.rows,
+                rejects=result.rejects,
                 vocabulary_facts=self.store.write("tables/vocabulary_fact", result.vocabulary_facts),
                 measurement_facts=self.store.write("tables/measurement_fact", result.measurement_facts),
                 tag_facts=self.store.write("tables/tag_fact", result.tag_facts),
             )
         return self._ingest
+
+    def all_rejects(self) -> DataFrame:
+        """Rejects of every dimension load and of the ingest, in one layout."""
+        obs = self.ingest().rejects.select(
+            F.lit("observation").alias("target"),
+            "source_name",
+            "row_ref",
+            F.col("property_input_id").alias("supplied_id"),
+            "error",
+            F.to_json(F.struct(*S.OBSERVATION_COLUMNS)).alias("row"),
+        )
+        out = obs
+        for t in S.IMPORT_ORDER:
+            if t != "observation":
+                out = out.unionByName(self.load(t).rejects)
+        return out

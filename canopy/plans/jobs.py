@@ -16,15 +16,15 @@ from canopy.operators.observations import ingest_summary
 from canopy.plans.catalog import Catalog
 
 
-def _catalog(spark: SparkSession, folder: str, job: str) -> Catalog:
-    return Catalog(spark, folder, job=job)
+def _catalog(spark: SparkSession, folder: str) -> Catalog:
+    return Catalog.shared(spark, folder)
 
 
 # --- dimension loads ----------------------------------------------------------
 
 
 def _keyed_load(spark: SparkSession, folder: str, target: str, columns: list) -> DataFrame:
-    cat = _catalog(spark, folder, f"load_{target}")
+    cat = _catalog(spark, folder)
     return cat.table(target).select(*columns)
 
 
@@ -45,7 +45,7 @@ def load_unit(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_species(spark: SparkSession, folder: str) -> DataFrame:
     """Species under loaded genera, keyed by (genus name, species name)."""
-    cat = _catalog(spark, folder, "load_species")
+    cat = _catalog(spark, folder)
     species = cat.table("species")
     named = views.species_view(species, cat.table("genus"))
     return named.join(species.select("species_id", "genus_id", "copies"), "species_id").select(
@@ -55,19 +55,19 @@ def load_species(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_publication(spark: SparkSession, folder: str) -> DataFrame:
     """Publications keyed by exact DOI, number columns read as integers."""
-    cat = _catalog(spark, folder, "load_publication")
+    cat = _catalog(spark, folder)
     return cat.table("publication").select("doi", "publication_id", "title", "year", "source_name", "copies")
 
 
 def load_website(spark: SparkSession, folder: str) -> DataFrame:
     """Websites keyed by URL exactly as written."""
-    cat = _catalog(spark, folder, "load_website")
+    cat = _catalog(spark, folder)
     return cat.table("website").select("url", "website_id", "name", "source_name", "copies")
 
 
 def load_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary terms keyed by (type, value), synonyms split into lists."""
-    cat = _catalog(spark, folder, "load_vocabulary")
+    cat = _catalog(spark, folder)
     return cat.table("vocabulary").select(
         "type", "value", "synonyms", "controlled_vocabulary_id", "source_name", "copies"
     )
@@ -75,20 +75,20 @@ def load_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_tag_type(spark: SparkSession, folder: str) -> DataFrame:
     """Free-text trait types; repeated names are all kept."""
-    cat = _catalog(spark, folder, "load_tag_type")
+    cat = _catalog(spark, folder)
     return cat.table("tag_type").select("name", "description", "source_name", "tag_type_id")
 
 
 def load_species_organ(spark: SparkSession, folder: str) -> DataFrame:
     """Species-organ pairs resolved by name; repeated pairs allowed."""
-    cat = _catalog(spark, folder, "load_species_organ")
+    cat = _catalog(spark, folder)
     v = views.species_organ_view(cat.table("species_organ"), cat.table("species"), cat.table("genus"), cat.table("organ"))
     return v.select("genus_name", "species_name", "organ_name", "species_organ_id")
 
 
 def load_measurement(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric trait definitions, each a name with a resolved unit."""
-    cat = _catalog(spark, folder, "load_measurement")
+    cat = _catalog(spark, folder)
     return views.measurement_view(cat.table("measurement"), cat.table("unit")).select("name", "unit", "measurement_id")
 
 
@@ -97,13 +97,13 @@ def load_measurement(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Per sheet: rows read, accepted, rejected, and facts written per kind."""
-    cat = _catalog(spark, folder, "ingest_observations")
+    cat = _catalog(spark, folder)
     return ingest_summary(cat.ingest().verdicts)
 
 
 def observation_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected observation row with the error that decides it."""
-    cat = _catalog(spark, folder, "observation_rejects")
+    cat = _catalog(spark, folder)
     return cat.ingest().rejects.select(
         "property_input_id", "source_name", "genus_name", "species_name", "organ_name", "type", "values", "error"
     )
@@ -111,21 +111,21 @@ def observation_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Categorical facts by name: one per value token of accepted rows."""
-    cat = _catalog(spark, folder, "vocabulary_facts")
+    cat = _catalog(spark, folder)
     facts = views.named_vocabulary_facts(cat.ingest().vocabulary_facts, cat.dimensions())
     return facts.select(*views.VOCABULARY_FACT_COLUMNS)
 
 
 def measurement_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric facts by name, with unit, precision and uncertainty."""
-    cat = _catalog(spark, folder, "measurement_facts")
+    cat = _catalog(spark, folder)
     facts = views.named_measurement_facts(cat.ingest().measurement_facts, cat.dimensions())
     return facts.select(*views.MEASUREMENT_FACT_COLUMNS)
 
 
 def tag_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Free-text facts by name, tokens as written, with the optional zone."""
-    cat = _catalog(spark, folder, "tag_facts")
+    cat = _catalog(spark, folder)
     facts = views.named_tag_facts(cat.ingest().tag_facts, cat.dimensions())
     return facts.select(*views.TAG_FACT_COLUMNS)
 
@@ -135,7 +135,7 @@ def trait_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     Also registered as the SQL view ``trait_profile``.
     """
-    cat = _catalog(spark, folder, "trait_profile")
+    cat = _catalog(spark, folder)
     out = reports.trait_profile_from_ids(cat.ingest().vocabulary_facts, cat.dimensions())
     out = out.select("genus_name", "species_name", "organ_name", "property", "value")
     out.createOrReplaceTempView("trait_profile")
