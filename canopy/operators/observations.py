@@ -217,7 +217,7 @@ def facts_from_tokens(tokens: DataFrame, verdicts: DataFrame) -> tuple[DataFrame
         F.col("error").isNotNull() & F.col("row_error").isNull() & F.col("has_tokens")
     ).select(ROW_REF)
     ok = tokens.join(refused, ROW_REF, "left_anti")
-    vocab = _facts(ok, S.KIND_VOCABULARY, ["controlled_vocabulary_id"])
+    vocab = _facts(ok, S.KIND_VOCABULARY, ["controlled_vocabulary_id", F.col("type").alias("property")])
     numeric = _facts(
         ok,
         S.KIND_MEASUREMENT,

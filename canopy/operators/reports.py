@@ -80,26 +80,28 @@ def property_view(named_vocabulary_facts: DataFrame, named_measurement_facts: Da
     return cat.unionByName(num)
 
 
-def zone_list(vocabulary: DataFrame) -> DataFrame:
-    """One row holding the array of hardiness zone terms.
+def zone_list(vocabulary: DataFrame):
+    """The sorted hardiness zone terms as one array-valued scalar subquery.
 
-    The zones are the terms of one controlled-vocabulary type, so this side is
-    a single row whose size is bounded by the vocabulary.
+    The zones are the terms of one controlled-vocabulary type, so the value is
+    bounded by the vocabulary; Spark evaluates the subquery once and inlines
+    its result, so no join is planned.
     """
-    return vocabulary.filter(F.col("type") == S.ZONE_TYPE).agg(
-        F.array_sort(F.collect_set("value")).alias("zones")
+    return (
+        vocabulary.filter(F.col("type") == S.ZONE_TYPE)
+        .agg(F.array_sort(F.collect_set("value")).alias("zones"))
+        .scalar()
     )
 
 
 def species_zone_grid(species: DataFrame, genus: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every loaded species paired with every hardiness zone term.
 
-    The zones travel as one broadcast row and are exploded per species, so the
-    output is linear in the species table.
+    Each species row explodes the zone list, so the output is linear in the
+    species table and needs neither a shuffle nor a join.
     """
     sp = species_view(species, genus).select("species_id", "genus_name", "species_name")
-    grid = sp.crossJoin(F.broadcast(zone_list(vocabulary)))
-    return grid.select("species_id", "genus_name", "species_name", F.explode("zones").alias("usda_zone"))
+    return sp.select("species_id", "genus_name", "species_name", F.explode(zone_list(vocabulary)).alias("usda_zone"))
 
 
 def species_tolerance_by_zone(
@@ -131,7 +133,17 @@ def species_tolerance_by_zone(
     cat_traits = [t for t, _, _ in TOLERANCE_TRAITS]
     cat_g = cat.filter(F.col("property").isin(cat_traits)).groupBy("species_id", "usda_zone").agg(*cat_aggs)
     num_g = num.filter(F.col("property").isin(list(LIMIT_TRAITS))).groupBy("species_id", "usda_zone").agg(*num_aggs)
-    both = cat_g.join(num_g, ["species_id", "usda_zone"], "full")
+    # Zone-free facts group under a NULL zone, so the keys are compared
+    # null-safely: each (species, zone or none) appears once.
+    n = num_g.select(F.col("species_id").alias("_s"), F.col("usda_zone").alias("_z"), *LIMIT_TRAITS)
+    keyed = cat_g.join(
+        n, (cat_g["species_id"] == n["_s"]) & cat_g["usda_zone"].eqNullSafe(n["_z"]), "full"
+    )
+    both = keyed.select(
+        F.coalesce("species_id", "_s").alias("species_id"),
+        F.when(F.col("species_id").isNotNull(), F.col("usda_zone")).otherwise(F.col("_z")).alias("usda_zone"),
+        *[c for c in keyed.columns if c not in ("species_id", "usda_zone", "_s", "_z")],
+    )
     fields = [n for _, o, s in TOLERANCE_TRAITS for n in (o, s)] + list(LIMIT_TRAITS)
     general = both.filter(F.col("usda_zone").isNull()).select(
         "species_id", *[F.col(f).alias(f"_g_{f}") for f in fields]

@@ -142,7 +142,7 @@ def _citation_names(facts: DataFrame, publication: DataFrame, website: DataFrame
 
 def named_vocabulary_facts(facts: DataFrame, dims) -> DataFrame:
     """Categorical facts with species, organ, trait, value and citation names."""
-    out = _subject_names(facts, dims.species, dims.genus, dims.species_organ, dims.organ)
+    out = _subject_names(facts.drop("property"), dims.species, dims.genus, dims.species_organ, dims.organ)
     terms = dims.vocabulary.select("controlled_vocabulary_id", "type", "value")
     out = lookup(out, terms, {"controlled_vocabulary_id": "controlled_vocabulary_id"}, {"property": "type", "value": "value"})
     return _citation_names(out, dims.publication, dims.website, dims.vocabulary)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy import schema as S
+from canopy.operators.ledger import register_sheets, sheet_counts
 from canopy.operators.load import LoadResult, load_dimension
 from canopy.operators.observations import Dimensions, IngestResult, ingest
 from canopy.session import work_dir
@@ -42,6 +43,7 @@ class Catalog:
         self.store = store or Store(spark, work_dir(spark, job))
         self._loaded: dict[str, LoadResult] = {}
         self._ingest: IngestResult | None = None
+        self._ledger: DataFrame | None = None
 
     @classmethod
     def shared(cls, spark: SparkSession, sheets_folder: str) -> Catalog:
@@ -103,6 +105,13 @@ class Catalog:
             )
         return self._ingest
 
+    def ledger(self) -> DataFrame:
+        """The sheet ledger of this import, written once."""
+        if self._ledger is None:
+            sheets = {t: self.raw(name).select("source_name") for t, name in S.SHEET_TABLES.items()}
+            self._ledger = self.store.write("tables/ledger", register_sheets(sheet_counts(sheets)))
+        return self._ledger
+
     def all_rejects(self) -> DataFrame:
         """Rejects of every dimension load and of the ingest, in one layout."""
         obs = self.ingest().rejects.select(

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy import schema as S
-from canopy.operators import reports, views
+from canopy.functions.columns import value_tokens
+from canopy.operators import quality, reports, views
+from canopy.operators import resolve as R
 from canopy.operators.observations import ingest_summary
 from canopy.plans.catalog import Catalog
 
@@ -140,3 +142,302 @@ def trait_profile(spark: SparkSession, folder: str) -> DataFrame:
     out = out.select("genus_name", "species_name", "organ_name", "property", "value")
     out.createOrReplaceTempView("trait_profile")
     return spark.table("trait_profile")
+
+
+# --- views ----------------------------------------------------------------------
+
+
+def genus_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded genera by name with their sheet."""
+    return views.genus_view(_catalog(spark, folder).table("genus"))
+
+
+def organ_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded organs by name with their sheet."""
+    return views.organ_view(_catalog(spark, folder).table("organ"))
+
+
+def unit_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded units by name with their sheet."""
+    return views.unit_view(_catalog(spark, folder).table("unit"))
+
+
+def tag_type_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded tag types with description and sheet."""
+    return views.tag_type_view(_catalog(spark, folder).table("tag_type"))
+
+
+def species_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded species with their genus name and sheet."""
+    cat = _catalog(spark, folder)
+    return views.species_view(cat.table("species"), cat.table("genus"))
+
+
+def species_organ_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded species-organ pairs with names and ids of genus, species and organ."""
+    cat = _catalog(spark, folder)
+    return views.species_organ_view(cat.table("species_organ"), cat.table("species"), cat.table("genus"), cat.table("organ"))
+
+
+def measurement_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded measurements with unit names."""
+    cat = _catalog(spark, folder)
+    return views.measurement_view(cat.table("measurement"), cat.table("unit"))
+
+
+def publication_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded publications with integer year, volume, issue and pages."""
+    return views.publication_view(_catalog(spark, folder).table("publication"))
+
+
+def website_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded websites with their sheet."""
+    return views.website_view(_catalog(spark, folder).table("website"))
+
+
+def vocabulary_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded terms with synonyms joined back into one sheet cell."""
+    return views.vocabulary_view(_catalog(spark, folder).table("vocabulary"))
+
+
+def api_genus(spark: SparkSession, folder: str) -> DataFrame:
+    """Public genus listing: id, the ledger id of its sheet, and name."""
+    cat = _catalog(spark, folder)
+    return views.api_genus(cat.table("genus"), cat.ledger())
+
+
+def api_species(spark: SparkSession, folder: str) -> DataFrame:
+    """Public species listing: id with genus and species names."""
+    cat = _catalog(spark, folder)
+    return views.api_species(cat.table("species"), cat.table("genus"))
+
+
+def species_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten species by genus then species name, through Spark SQL."""
+    cat = _catalog(spark, folder)
+    views.species_view(cat.table("species"), cat.table("genus")).createOrReplaceTempView("species_view")
+    return spark.sql(
+        "SELECT genus_name, species_name, source_name FROM species_view "
+        "ORDER BY genus_name, species_name LIMIT 10"
+    )
+
+
+def vocabulary_fact_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Categorical facts by name with the cited publication title or site URL."""
+    cat = _catalog(spark, folder)
+    return views.vocabulary_fact_view(cat.ingest().vocabulary_facts, cat.dimensions())
+
+
+# --- key resolution over the observation sheet ---------------------------------------
+
+
+def _observations(cat: Catalog) -> DataFrame:
+    return cat.raw(S.OBSERVATION_TABLE)
+
+
+def resolve_species(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (genus, species) cited by observations, resolved or with its error."""
+    cat = _catalog(spark, folder)
+    pairs = _observations(cat).select("genus_name", "species_name").distinct()
+    out = R.resolve_species(pairs, cat.table("genus"), cat.table("species"))
+    return out.select("genus_name", "species_name", F.col("species_error").alias("error"), "species_id")
+
+
+def resolve_species_organ(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (genus, species, organ) cited with an organ, resolved to a pair."""
+    cat = _catalog(spark, folder)
+    triples = (
+        _observations(cat)
+        .filter(F.col("organ_name").isNotNull())
+        .select("genus_name", "species_name", "organ_name")
+        .distinct()
+    )
+    out = R.resolve_species(triples, cat.table("genus"), cat.table("species"))
+    out = R.resolve_species_organ(out, cat.table("organ"), cat.table("species_organ"))
+    return out.select(
+        "genus_name",
+        "species_name",
+        "organ_name",
+        F.coalesce("species_error", "organ_error").alias("error"),
+        "species_organ_id",
+    )
+
+
+def resolve_data_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct cited source: a DOI, else an exact website URL, else its origin."""
+    cat = _catalog(spark, folder)
+    sources = _observations(cat).filter(F.col("data_source").isNotNull()).select("data_source").distinct()
+    out = R.resolve_data_source(sources, cat.table("publication"), cat.table("website"))
+    return out.select("data_source", "publication_doi", "website_url", F.col("source_match").alias("match"))
+
+
+def classify_property(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct observation type: vocabulary, measurement, tag, or NULL when unknown."""
+    cat = _catalog(spark, folder)
+    types = _observations(cat).filter(F.col("type").isNotNull()).select("type").distinct()
+    out = R.classify_property(types, spark, cat.table("measurement"), cat.table("tag_type"))
+    return out.select("type", "kind")
+
+
+def resolve_measurement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (measurement type, unit) cited, resolved or with its error."""
+    cat = _catalog(spark, folder)
+    rows = _observations(cat).filter(F.col("type").isNotNull()).select("type", "unit").distinct()
+    rows = R.classify_property(rows, spark, cat.table("measurement"), cat.table("tag_type"))
+    rows = rows.filter(F.col("kind") == S.KIND_MEASUREMENT).select("type", "unit")
+    out = R.resolve_measurement(rows, cat.table("unit"), cat.table("measurement"))
+    return out.select("type", "unit", F.col("measurement_error").alias("error"), "measurement_id")
+
+
+def resolve_vocabulary_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (vocabulary type, untrimmed token): whether it is a loaded term."""
+    cat = _catalog(spark, folder)
+    rows = _observations(cat).filter(F.col("type").isin(*S.SEEDED_VOCABULARY_TYPES))
+    tokens = rows.select("type", F.explode(value_tokens("values")).alias("token")).distinct()
+    terms = cat.table("vocabulary").select(
+        F.col("type").alias("_t"), F.col("value").alias("_v"), F.lit(True).alias("_known")
+    ).distinct()
+    out = R.lookup(tokens, terms, {"type": "_t", "token": "_v"}, {"known": "_known"})
+    return out.select("type", "token", F.coalesce("known", F.lit(False)).alias("known"))
+
+
+# --- data quality -------------------------------------------------------------------
+
+
+def check_required(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows missing each required sheet column, per table and column."""
+    return quality.check_required(quality.sheet_tables(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values and supplied ids repeated within a sheet."""
+    return quality.check_unique(quality.sheet_tables(spark, folder))
+
+
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet rows whose parent names match no loaded parent, counted per name."""
+    cat = _catalog(spark, folder)
+    tables = {t: cat.table(t) for t in ("genus", "species", "organ", "unit")}
+    return quality.check_references(quality.sheet_tables(spark, folder), tables)
+
+
+def check_property_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts breaking the fact shape rules (empty when the ingest is sound)."""
+    res = _catalog(spark, folder).ingest()
+    return quality.check_property_values(res.vocabulary_facts, res.measurement_facts, res.tag_facts)
+
+
+def check_vocabulary_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Categorical facts whose term belongs to another trait type."""
+    cat = _catalog(spark, folder)
+    return quality.check_vocabulary_type(cat.ingest().vocabulary_facts, cat.table("vocabulary"))
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per target table and error code across the whole import."""
+    rejects = _catalog(spark, folder).all_rejects()
+    return rejects.groupBy("target", "error").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# --- reports over the facts -------------------------------------------------------
+
+
+def _named_facts(cat: Catalog) -> tuple[DataFrame, DataFrame, DataFrame]:
+    res, dims = cat.ingest(), cat.dimensions()
+    return (
+        views.named_vocabulary_facts(res.vocabulary_facts, dims),
+        views.named_measurement_facts(res.measurement_facts, dims),
+        views.named_tag_facts(res.tag_facts, dims),
+    )
+
+
+def property_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Categorical and numeric facts in one long relation by name."""
+    vocab, numeric, _ = _named_facts(_catalog(spark, folder))
+    return reports.property_view(vocab, numeric)
+
+
+def species_zone_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loaded species with every hardiness zone term."""
+    cat = _catalog(spark, folder)
+    grid = reports.species_zone_grid(cat.table("species"), cat.table("genus"), cat.table("vocabulary"))
+    return grid.select("genus_name", "species_name", "usda_zone")
+
+
+def species_tolerance_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Per species and zone: tolerance terms and sources, and limits, nested."""
+    cat = _catalog(spark, folder)
+    grid = reports.species_zone_grid(cat.table("species"), cat.table("genus"), cat.table("vocabulary"))
+    vocab, numeric, _ = _named_facts(cat)
+    return reports.species_tolerance_by_zone(grid, vocab, numeric)
+
+
+def trait_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kind and trait: species, facts and distinct cited sources."""
+    return reports.trait_coverage(*_named_facts(_catalog(spark, folder)))
+
+
+def approx_species_per_trait(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kind and trait: an approximate count of distinct species."""
+    return reports.approx_species_per_trait(*_named_facts(_catalog(spark, folder)))
+
+
+def citation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts and species supported by each cited publication or website."""
+    return reports.citation_counts(*_named_facts(_catalog(spark, folder)))
+
+
+def numeric_trait_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, min, max and mean of each numeric trait per unit."""
+    _, numeric, _ = _named_facts(_catalog(spark, folder))
+    return reports.numeric_trait_summary(numeric)
+
+
+def numeric_trait_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of each numeric trait per unit."""
+    _, numeric, _ = _named_facts(_catalog(spark, folder))
+    return reports.numeric_trait_quantiles(numeric)
+
+
+def conflicting_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Species, organ and trait groups where several sources report several values."""
+    vocab, _, _ = _named_facts(_catalog(spark, folder))
+    return reports.conflicting_values(vocab)
+
+
+def sheet_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Oldest and newest accessed date of accepted rows, per observation sheet."""
+    return reports.sheet_freshness(_catalog(spark, folder).ingest().verdicts)
+
+
+def duplicate_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation rows repeated exactly, with their copy count."""
+    return reports.duplicate_observations(_observations(_catalog(spark, folder)))
+
+
+def website_url_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded website URLs that differ only by scheme, host case, www. or a trailing /."""
+    return reports.website_url_variants(_catalog(spark, folder).table("website"))
+
+
+def zone_range_by_species(spark: SparkSession, folder: str) -> DataFrame:
+    """Coldest and warmest recorded hardiness zone per species."""
+    cat = _catalog(spark, folder)
+    res = cat.ingest()
+    return reports.zone_range_by_species(
+        res.vocabulary_facts, res.verdicts, cat.table("species"), cat.table("genus"), cat.table("vocabulary")
+    )
+
+
+def top_species_by_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 species with the most facts of all kinds."""
+    cat = _catalog(spark, folder)
+    res = cat.ingest()
+    return reports.top_species_by_facts(
+        res.vocabulary_facts, res.measurement_facts, res.tag_facts, cat.table("species"), cat.table("genus")
+    )
+
+
+def source_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sheet by name with its target table, revision and row count."""
+    return _catalog(spark, folder).ledger().select("source_name", "target", "revision", "rows")
