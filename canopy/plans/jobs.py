@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from canopy import schema as S
 from canopy.functions.columns import value_tokens
-from canopy.operators import quality, reports, views
+from canopy.operators import changes, quality, reports, views
 from canopy.operators import resolve as R
 from canopy.operators.observations import ingest_summary
 from canopy.plans.catalog import Catalog
@@ -441,3 +441,118 @@ def top_species_by_facts(spark: SparkSession, folder: str) -> DataFrame:
 def source_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Every sheet by name with its target table, revision and row count."""
     return _catalog(spark, folder).ledger().select("source_name", "target", "revision", "rows")
+
+
+# --- dimension edits from the change feed ---------------------------------------------
+
+UPDATE_PARENTS = {
+    "species": ("genus",),
+    "measurement": ("unit",),
+    "species_organ": ("genus", "species", "organ"),
+}
+
+
+def _updated(spark: SparkSession, folder: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """(stored table before, stored table after) the feed's updates of ``target``.
+
+    The new table and the rejected edits are written beside the import.
+    """
+    cat = _catalog(spark, folder)
+    stored = cat.table(target)
+    parents = {p: cat.table(p) for p in UPDATE_PARENTS.get(target, ())}
+    res = changes.apply_updates(changes.UPDATES[target], stored, cat.raw(S.CHANGE_FEED_TABLE), parents)
+    cat.store.write(f"updates/{target}/rejects", res.rejects)
+    return stored, cat.store.write(f"updates/{target}/table", res.table)
+
+
+def _renamed(before: DataFrame, after: DataFrame, id_col: str) -> DataFrame:
+    old = before.select(id_col, F.col("name").alias("original_name"))
+    return old.join(after.select(id_col, "name"), id_col).select("original_name", "name")
+
+
+def update_genus(spark: SparkSession, folder: str) -> DataFrame:
+    """Genus renames applied in event order; children follow by id."""
+    before, after = _updated(spark, folder, "genus")
+    return _renamed(before, after, "genus_id")
+
+
+def update_organ(spark: SparkSession, folder: str) -> DataFrame:
+    """Organ renames applied in event order."""
+    before, after = _updated(spark, folder, "organ")
+    return _renamed(before, after, "organ_id")
+
+
+def update_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit renames applied in event order; stored values are not rescaled."""
+    before, after = _updated(spark, folder, "unit")
+    return _renamed(before, after, "unit_id")
+
+
+def update_tag_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag type name and description edits applied in event order."""
+    before, after = _updated(spark, folder, "tag_type")
+    old = before.select("tag_type_id", F.col("name").alias("original_name"))
+    return old.join(after.select("tag_type_id", "name", "description"), "tag_type_id").select(
+        "tag_type_id", "original_name", "name", "description"
+    )
+
+
+def update_species(spark: SparkSession, folder: str) -> DataFrame:
+    """Species renames and moves to another genus applied in event order."""
+    cat = _catalog(spark, folder)
+    before, after = _updated(spark, folder, "species")
+    genus = cat.table("genus")
+    old = views.species_view(before, genus).select(
+        "species_id",
+        F.col("genus_name").alias("original_genus_name"),
+        F.col("species_name").alias("original_species_name"),
+    )
+    new = views.species_view(after, genus).select("species_id", "genus_name", "species_name")
+    return old.join(new, "species_id").select(
+        "original_genus_name", "original_species_name", "genus_name", "species_name"
+    )
+
+
+def update_measurement(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurement edits replacing both name and unit."""
+    cat = _catalog(spark, folder)
+    _, after = _updated(spark, folder, "measurement")
+    return views.measurement_view(after, cat.table("unit")).select("measurement_id", "name", "unit")
+
+
+def update_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary edits replacing type, value and synonyms together."""
+    before, after = _updated(spark, folder, "vocabulary")
+    old = before.select(
+        "controlled_vocabulary_id", F.col("type").alias("original_type"), F.col("value").alias("original_value")
+    )
+    return old.join(after.select("controlled_vocabulary_id", "type", "value", "synonyms"), "controlled_vocabulary_id").select(
+        "original_type", "original_value", "type", "value", "synonyms"
+    )
+
+
+def update_species_organ(spark: SparkSession, folder: str) -> DataFrame:
+    """Species-organ pairs repointed to another species or organ."""
+    cat = _catalog(spark, folder)
+    _, after = _updated(spark, folder, "species_organ")
+    return views.species_organ_view(after, cat.table("species"), cat.table("genus"), cat.table("organ")).select(
+        "species_organ_id", "genus_name", "species_name", "organ_name"
+    )
+
+
+def restricted_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Genus and species delete requests: deleted, blocked while referred to, or not found."""
+    cat = _catalog(spark, folder)
+    res = cat.ingest()
+    refs = (
+        cat.table("species_organ").select("species_id")
+        .unionByName(res.vocabulary_facts.select("species_id"))
+        .unionByName(res.measurement_facts.select("species_id"))
+        .unionByName(res.tag_facts.select("species_id"))
+    )
+    outcomes, genus, species = changes.restricted_deletes(
+        cat.raw(S.CHANGE_FEED_TABLE), cat.table("genus"), cat.table("species"), refs
+    )
+    cat.store.write("deletes/genus", genus)
+    cat.store.write("deletes/species", species)
+    return outcomes.select("change_seq", "sheet", "target_id", "outcome")
