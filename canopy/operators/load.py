@@ -31,6 +31,7 @@ class LoadResult:
 
     table: DataFrame
     rejects: DataFrame
+    verdicts: DataFrame | None = None
 
 
 REJECT_COLUMNS = ("target", "source_name", ROW_REF, "supplied_id", "error", "row")
@@ -178,19 +179,43 @@ def load_dimension(
 
     accepted_refs = accepted.select(ROW_REF, F.lit(True).alias("_acc"))
     verdict = df.join(accepted_refs, ROW_REF, "left")
-    rejects = verdict.filter(~F.coalesce(F.col("_acc"), F.lit(False))).withColumn(
-        "error", F.coalesce(F.col("error"), F.lit(S.DUPLICATE_KEY))
+    ok = F.coalesce(F.col("_acc"), F.lit(False))
+    verdict = verdict.withColumn("accepted", ok).withColumn(
+        "error", F.when(ok, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("error"), F.lit(S.DUPLICATE_KEY)))
     )
-
     new_id = F.coalesce(F.col(spec.id_column), mint_id(spec.target, "source_name", ROW_REF)).alias(spec.id_column)
-    table = accepted.select(new_id, *_stored_columns(spec), "source_name", ROW_REF)
+    table_cols = [new_id, *_stored_columns(spec), "source_name", ROW_REF]
+    raw = F.to_json(F.struct(*[F.col(c) for c in (spec.id_column, *spec.columns)]))
+    verdicts = verdict.select(
+        *table_cols,
+        F.lit(spec.target).alias("target"),
+        F.col(spec.id_column).alias("supplied_id"),
+        "error",
+        raw.alias("row"),
+        "accepted",
+    )
     if copies is not None:
         key_cols = list(spec.key)
-        keyed = accepted.select(ROW_REF, *key_cols).join(copies, key_cols, "left").select(ROW_REF, "copies")
-        table = table.join(keyed, ROW_REF, "left")
+        if all(k in verdicts.columns for k in key_cols):
+            verdicts = verdicts.join(copies, key_cols, "left")
+        else:
+            keyed = verdict.select(ROW_REF, *key_cols).join(copies, key_cols, "left").select(ROW_REF, "copies")
+            verdicts = verdicts.join(keyed, ROW_REF, "left")
+    return result_from_verdicts(verdicts, stored)
+
+
+VERDICT_ONLY = ("target", "supplied_id", "error", "row", "accepted")
+
+
+def result_from_verdicts(verdicts: DataFrame, stored: DataFrame | None = None) -> LoadResult:
+    """Split a load's per-row verdicts into the loaded table and the rejects."""
+    table_cols = [c for c in verdicts.columns if c not in VERDICT_ONLY]
+    accepted = F.col("accepted").cast("boolean")
+    table = verdicts.filter(accepted).select(*table_cols)
     if stored is not None:
         table = stored.unionByName(table, allowMissingColumns=True)
-    return LoadResult(table=table, rejects=reject_rows(rejects, spec))
+    rejects = verdicts.filter(~accepted).select(*REJECT_COLUMNS)
+    return LoadResult(table=table, rejects=rejects, verdicts=verdicts)
 
 
 def _stored_keys(spec: S.DimensionSpec, stored: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:

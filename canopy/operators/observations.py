@@ -83,6 +83,7 @@ FACT_COMMON = (
     "accessed",
     "usda_zone_id",
     "pos",
+    ROW_REF,
 )
 
 
@@ -168,7 +169,7 @@ def explode_tokens(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return tok.withColumn("token_error", token_error)
 
 
-def judge_rows(resolved: DataFrame, tokens: DataFrame) -> DataFrame:
+def judge_rows(resolved: DataFrame, tokens: DataFrame, unique_ids: bool = True) -> DataFrame:
     """The verdict of every input row: ``error`` is NULL for accepted rows."""
     bad = (
         tokens.filter(F.col("token_error").isNotNull())
@@ -181,6 +182,8 @@ def judge_rows(resolved: DataFrame, tokens: DataFrame) -> DataFrame:
         "error",
         F.coalesce(F.col("row_error"), F.col("token_error"), F.when(missing, F.lit(S.MISSING_REQUIRED))),
     )
+    if not unique_ids:
+        return v
     # A supplied id may be stored once: among otherwise accepted rows, only the
     # ids seen twice or more are shuffled back, each with its one winner.
     supplied = v.filter(F.col("error").isNull() & F.col("property_input_id").isNotNull())
@@ -195,9 +198,29 @@ def judge_rows(resolved: DataFrame, tokens: DataFrame) -> DataFrame:
     return v.withColumn("error", F.when(loser, F.lit(S.DUPLICATE_KEY)).otherwise(F.col("error"))).drop("_winner")
 
 
+# Columns of each fact table beyond the common ones.
+FACT_SPECIFIC = {
+    S.KIND_VOCABULARY: ("controlled_vocabulary_id", "property"),
+    S.KIND_MEASUREMENT: ("measurement_id", "measurement_value", "precision", "uncertainty"),
+    S.KIND_TAG: ("tag_type_id", "tag_value"),
+}
+
+
+def all_facts(vocab: DataFrame, numeric: DataFrame, tags: DataFrame) -> DataFrame:
+    """The three fact tables as one, with a ``kind`` column (for one write)."""
+    out = vocab.withColumn("kind", F.lit(S.KIND_VOCABULARY))
+    out = out.unionByName(numeric.withColumn("kind", F.lit(S.KIND_MEASUREMENT)), allowMissingColumns=True)
+    return out.unionByName(tags.withColumn("kind", F.lit(S.KIND_TAG)), allowMissingColumns=True)
+
+
+def facts_of_kind(facts: DataFrame, kind: str) -> DataFrame:
+    """One fact table out of the combined facts."""
+    return facts.filter(F.col("kind") == kind).select(*FACT_COMMON, *FACT_SPECIFIC[kind])
+
+
 def _facts(tokens: DataFrame, kind: str, specific: list) -> DataFrame:
     common = [
-        mint_id("fact", "input_id", "pos").alias("property_id"),
+        mint_id("fact", "input_id", ROW_REF, "pos").alias("property_id"),
         F.col("input_id").alias("property_input_id"),
         "source_name",
         "species_id",
@@ -207,6 +230,7 @@ def _facts(tokens: DataFrame, kind: str, specific: list) -> DataFrame:
         F.col("accessed_date").alias("accessed"),
         "usda_zone_id",
         "pos",
+        ROW_REF,
     ]
     return tokens.filter(F.col("kind") == kind).select(*common, *specific)
 
@@ -259,9 +283,13 @@ def ingest(
     dims: Dimensions,
     materialize: Materialize = _identity,
     id_namespace: str = "observation",
+    unique_ids: bool = True,
 ) -> IngestResult:
     """Normalise observation rows into facts and rejects.
 
+    With ``unique_ids=False`` a supplied id may appear on several rows (as when
+    checking successive edits of one stored row).
+
     ``materialize(name, df)`` may write an intermediate and return it read back,
     which cuts the lineage and keeps the shared inputs from being recomputed
     for each output.
@@ -269,22 +297,27 @@ def ingest(
     prepared = prepare_rows(obs, id_namespace)
     resolved = materialize("resolved", resolve_rows(spark, prepared, dims))
     tokens = explode_tokens(resolved, dims.vocabulary)
-    judged = judge_rows(resolved, tokens)
+    judged = judge_rows(resolved, tokens, unique_ids)
     verdicts = materialize(
         "verdicts",
         judged.select(*VERDICT_COLUMNS, *[c for c in S.OBSERVATION_COLUMNS if c not in VERDICT_COLUMNS]),
     )
     vocab, numeric, tags = facts_from_tokens(tokens, verdicts)
-    accepted = verdicts.filter(F.col("error").isNull())
-    rows = accepted.select(
+    return IngestResult(verdicts, accepted_rows(verdicts), rejected_rows(verdicts), vocab, numeric, tags)
+
+
+def accepted_rows(verdicts: DataFrame) -> DataFrame:
+    """The stored raw rows: accepted input rows with their supplied or new id."""
+    return verdicts.filter(F.col("error").isNull()).select(
         F.col("input_id").alias("property_input_id"),
         *[c for c in S.OBSERVATION_COLUMNS if c != "property_input_id"],
         ROW_REF,
     )
-    rejects = verdicts.filter(F.col("error").isNotNull()).select(
-        *S.OBSERVATION_COLUMNS, ROW_REF, "error"
-    )
-    return IngestResult(verdicts, rows, rejects, vocab, numeric, tags)
+
+
+def rejected_rows(verdicts: DataFrame) -> DataFrame:
+    """Rejected input rows as they came, with the error that decides each."""
+    return verdicts.filter(F.col("error").isNotNull()).select(*S.OBSERVATION_COLUMNS, ROW_REF, "error")
 
 
 def ingest_summary(verdicts: DataFrame) -> DataFrame:

@@ -19,8 +19,16 @@ from pyspark.sql import functions as F
 
 from canopy import schema as S
 from canopy.operators.ledger import register_sheets, sheet_counts
-from canopy.operators.load import LoadResult, load_dimension
-from canopy.operators.observations import Dimensions, IngestResult, ingest
+from canopy.operators.load import LoadResult, load_dimension, result_from_verdicts
+from canopy.operators.observations import (
+    Dimensions,
+    IngestResult,
+    accepted_rows,
+    all_facts,
+    facts_of_kind,
+    ingest,
+    rejected_rows,
+)
 from canopy.session import work_dir
 from canopy.sources.store import Store
 from canopy.sources.tables import read_table
@@ -44,6 +52,8 @@ class Catalog:
         self._loaded: dict[str, LoadResult] = {}
         self._ingest: IngestResult | None = None
         self._ledger: DataFrame | None = None
+        # Results that jobs derive from the stored tables, kept per catalogue.
+        self.derived: dict[str, object] = {}
 
     @classmethod
     def shared(cls, spark: SparkSession, sheets_folder: str) -> Catalog:
@@ -63,15 +73,20 @@ class Catalog:
         return read_table(self.spark, self.folder, name, row_ref=False)
 
     def load(self, target: str) -> LoadResult:
-        """Load one dimension (and its parents first); written to the store."""
+        """Load one dimension (and its parents first); written to the store.
+
+        A target counts as written only once its completion record exists; a
+        target found complete in the store (a resumed import) is read back
+        instead of loaded again.
+        """
         if target in self._loaded:
             return self._loaded[target]
-        parents = {p: self.table(p) for p in PARENTS.get(target, ())}
-        result = load_dimension(S.DIMENSIONS[target], self.sheet(target), parents)
-        result = LoadResult(
-            self.store.write(f"tables/{target}", result.table),
-            self.store.write(f"rejects/{target}", result.rejects),
-        )
+        if not self.store.has_marker(f"done/{target}"):
+            parents = {p: self.table(p) for p in PARENTS.get(target, ())}
+            result = load_dimension(S.DIMENSIONS[target], self.sheet(target), parents)
+            self.store.write(f"loads/{target}", result.verdicts, partition_by="accepted")
+            self.store.write_text(f"done/{target}", target)
+        result = result_from_verdicts(self.store.read(f"loads/{target}"))
         self._loaded[target] = result
         return result
 
@@ -89,22 +104,33 @@ class Catalog:
         and the three fact tables are written from the tokens of accepted rows.
         """
         if self._ingest is None:
+            if self.store.has_marker("done/observation"):
+                self._ingest = self._stored_ingest()
+                return self._ingest
             result = ingest(
                 self.spark,
                 self.sheet("observation"),
                 self.dimensions(),
                 materialize=self.store.materializer("work/ingest"),
             )
-            self._ingest = IngestResult(
-                verdicts=result.verdicts,
-                rows=result.rows,
-                rejects=result.rejects,
-                vocabulary_facts=self.store.write("tables/vocabulary_fact", result.vocabulary_facts),
-                measurement_facts=self.store.write("tables/measurement_fact", result.measurement_facts),
-                tag_facts=self.store.write("tables/tag_fact", result.tag_facts),
-            )
+            facts = all_facts(result.vocabulary_facts, result.measurement_facts, result.tag_facts)
+            self.store.write("tables/facts", facts, partition_by="kind")
+            self.store.write_text("done/observation", "observation")
+            self._ingest = self._stored_ingest()
         return self._ingest
 
+    def _stored_ingest(self) -> IngestResult:
+        verdicts = self.store.read("work/ingest/verdicts")
+        facts = self.store.read("tables/facts")
+        return IngestResult(
+            verdicts=verdicts,
+            rows=accepted_rows(verdicts),
+            rejects=rejected_rows(verdicts),
+            vocabulary_facts=facts_of_kind(facts, S.KIND_VOCABULARY),
+            measurement_facts=facts_of_kind(facts, S.KIND_MEASUREMENT),
+            tag_facts=facts_of_kind(facts, S.KIND_TAG),
+        )
+
     def ledger(self) -> DataFrame:
         """The sheet ledger of this import, written once."""
         if self._ledger is None:

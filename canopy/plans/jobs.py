@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from canopy import schema as S
 from canopy.functions.columns import value_tokens
 from canopy.operators import changes, quality, reports, views
+from canopy.operators import observation_changes as obs_changes
+from canopy.operators.ledger import rename_target
+from canopy.operators.observations import all_facts, facts_of_kind
 from canopy.operators import resolve as R
 from canopy.operators.observations import ingest_summary
 from canopy.plans.catalog import Catalog
@@ -556,3 +559,42 @@ def restricted_delete(spark: SparkSession, folder: str) -> DataFrame:
     cat.store.write("deletes/genus", genus)
     cat.store.write("deletes/species", species)
     return outcomes.select("change_seq", "sheet", "target_id", "outcome")
+
+
+def cascade_rename(spark: SparkSession, folder: str, old: str = "vocabulary", new: str = "controlled_vocabulary") -> DataFrame:
+    """The sheet ledger after renaming load target ``old`` to ``new``; its sheets follow."""
+    ledger = _catalog(spark, folder).ledger()
+    renamed, _ = rename_target(ledger, None, old, new)
+    return renamed.select("source_name", "target", "revision", "rows")
+
+
+# --- observation changes ---------------------------------------------------------------
+
+
+def _observation_changes(spark: SparkSession, folder: str):
+    """Apply the feed's observation changes once per catalogue; outputs are written."""
+    cat = _catalog(spark, folder)
+    if "observation_changes" not in cat.derived:
+        res = obs_changes.apply_observation_changes(spark, cat.ingest(), cat.raw(S.CHANGE_FEED_TABLE), cat.dimensions())
+        store = cat.store
+        facts = all_facts(res.vocabulary_facts, res.measurement_facts, res.tag_facts)
+        facts = store.write("changed/facts", facts, partition_by="kind")
+        cat.derived["observation_changes"] = obs_changes.ChangeResult(
+            rows=store.write("changed/observation", res.rows),
+            vocabulary_facts=facts_of_kind(facts, S.KIND_VOCABULARY),
+            measurement_facts=facts_of_kind(facts, S.KIND_MEASUREMENT),
+            tag_facts=facts_of_kind(facts, S.KIND_TAG),
+            outcomes=store.write("changed/outcomes", res.outcomes),
+            rejects=store.write("changed/rejects", res.rejects),
+        )
+    return cat.derived["observation_changes"]
+
+
+def apply_observation_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation edits, deletes, inserts and sheet deletes carried to rows and facts."""
+    return obs_changes.change_summary(_observation_changes(spark, folder))
+
+
+def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each observation change: applied, rejected (with error) or not found."""
+    return _observation_changes(spark, folder).outcomes.select("change_seq", "op", "outcome", "error")

@@ -31,9 +31,16 @@ class Store:
         fs, p = self._fs_path(f"{self.path(name)}/_SUCCESS")
         return bool(fs.exists(p))
 
-    def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Write ``df`` as table ``name`` and return it read back from the files."""
-        df.write.mode(mode).parquet(self.path(name))
+    def write(self, name: str, df: DataFrame, mode: str = "overwrite", partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` as table ``name`` and return it read back from the files.
+
+        ``partition_by`` splits the table into one folder per value of that
+        column, so a filter on it reads only the matching folders.
+        """
+        writer = df.write.mode(mode)
+        if partition_by is not None:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.path(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:

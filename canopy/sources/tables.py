@@ -45,6 +45,13 @@ def with_row_ref(df: DataFrame, prefix: str = "mem") -> DataFrame:
     )
 
 
+# CSV dialect of sheets: a header line, quotes doubled inside quoted cells,
+# surrounding spaces kept, an empty cell is NULL and a quoted empty cell ("")
+# is the empty string.  Reading uses a NULL marker no cell can hold, so only a
+# truly empty cell reads as NULL.
+_NEVER_NULL_MARKER = "\u0001"
+
+
 def _csv_reader(spark: SparkSession):
     return (
         spark.read.option("header", True)
@@ -53,9 +60,34 @@ def _csv_reader(spark: SparkSession):
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", _NEVER_NULL_MARKER)
+    )
+
+
+def write_sheets(df: DataFrame, path: str, by: str = "source_name") -> None:
+    """Write ``df`` as CSV sheets with a header, one folder per value of ``by``.
+
+    Text is written as it is (surrounding spaces kept); NULL is an empty cell
+    and the empty string a quoted empty cell, so ``read_sheet`` gives the same
+    rows back.
+    """
+    (
+        df.write.mode("overwrite")
+        .partitionBy(by)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .csv(path)
     )
 
 
+def read_written_sheets(spark: SparkSession, path: str, columns: list[str], by: str = "source_name") -> DataFrame:
+    """Read back sheets written by ``write_sheets``, all columns as strings."""
+    schema = ", ".join(f"`{c}` string" for c in [*columns, by])
+    return _csv_reader(spark).schema(schema).csv(path)
+
+
 def _sheet_name(file_name: Column) -> Column:
     """The sheet name of a CSV file: its decoded file name without extension."""
     decoded = F.url_decode(F.regexp_replace(file_name, r"\+", "%2B"))
