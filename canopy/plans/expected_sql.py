@@ -239,3 +239,23 @@ WITH website AS (SELECT DISTINCT url FROM website_rows WHERE name IS NOT NULL AN
 f AS (SELECT url, regexp_replace(regexp_replace(regexp_replace(lower(url), '^https?://', ''), '^www\\.', ''), '/$', '') AS form FROM website)
 SELECT form, list_sort(list(DISTINCT url)) AS urls FROM f GROUP BY form HAVING count(DISTINCT url) >= 2
 """
+
+# Latest change per edited row: one change per change_seq, the greatest
+# (changed_at, change_seq) per (sheet, target_id).
+CHANGE_FEED_LATEST_SQL = """
+WITH d AS (SELECT DISTINCT change_seq, changed_at, sheet, op, target_id FROM change_feed),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY sheet, target_id ORDER BY changed_at DESC, change_seq DESC) AS rn
+  FROM d WHERE target_id IS NOT NULL)
+SELECT sheet, target_id, op, change_seq, changed_at AT TIME ZONE 'UTC' AS changed_at FROM r WHERE rn = 1
+"""
+
+# Distinct changes per UTC hour of event time, sheet and op.
+CHANGE_FEED_HOURLY_SQL = """
+WITH d AS (SELECT DISTINCT change_seq, changed_at, sheet, op FROM change_feed)
+SELECT date_trunc('hour', changed_at AT TIME ZONE 'UTC') AS window_start, sheet, op, count(*)::BIGINT AS changes
+FROM d GROUP BY ALL
+"""
+
+# The streaming ingest ends equal to one batch ingest.
+INCREMENTAL_INGEST_SQL = INGEST_SUMMARY_SQL

@@ -19,6 +19,8 @@ from canopy.operators.observations import all_facts, facts_of_kind
 from canopy.operators import resolve as R
 from canopy.operators.observations import ingest_summary
 from canopy.plans.catalog import Catalog
+from canopy.sources.store import Store
+from canopy.streaming import feeds
 
 
 def _catalog(spark: SparkSession, folder: str) -> Catalog:
@@ -598,3 +600,26 @@ def apply_observation_changes(spark: SparkSession, folder: str) -> DataFrame:
 def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each observation change: applied, rejected (with error) or not found."""
     return _observation_changes(spark, folder).outcomes.select("change_seq", "op", "outcome", "error")
+
+
+# --- streams ----------------------------------------------------------------------------
+
+
+def change_feed_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest change per edited row, from the change feed read as a stream."""
+    store = Store(spark, _catalog(spark, folder).store.path("streams"))
+    return feeds.latest_changes(spark, folder, store).select("sheet", "target_id", "op", "change_seq", "changed_at")
+
+
+def change_feed_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct changes per hour of event time, sheet and op, from the change feed stream."""
+    store = Store(spark, _catalog(spark, folder).store.path("streams"))
+    return feeds.hourly_changes(spark, folder, store).select("window_start", "sheet", "op", "changes")
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation rows ingested as a checkpointed stream; the per-sheet ingest summary."""
+    cat = _catalog(spark, folder)
+    store = Store(spark, cat.store.path("streams"))
+    verdicts = feeds.stream_ingest(spark, folder, store, cat.dimensions())
+    return ingest_summary(verdicts)

@@ -31,6 +31,10 @@ class Store:
         fs, p = self._fs_path(f"{self.path(name)}/_SUCCESS")
         return bool(fs.exists(p))
 
+    def exists_folder(self, name: str) -> bool:
+        fs, p = self._fs_path(self.path(name))
+        return bool(fs.exists(p))
+
     def write(self, name: str, df: DataFrame, mode: str = "overwrite", partition_by: str | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` and return it read back from the files.
 
