@@ -577,8 +577,14 @@ def _observation_changes(spark: SparkSession, folder: str):
     """Apply the feed's observation changes once per catalogue; outputs are written."""
     cat = _catalog(spark, folder)
     if "observation_changes" not in cat.derived:
-        res = obs_changes.apply_observation_changes(spark, cat.ingest(), cat.raw(S.CHANGE_FEED_TABLE), cat.dimensions())
         store = cat.store
+        res = obs_changes.apply_observation_changes(
+            spark,
+            cat.ingest(),
+            cat.raw(S.CHANGE_FEED_TABLE),
+            cat.dimensions(),
+            materialize=store.materializer("changed/work"),
+        )
         facts = all_facts(res.vocabulary_facts, res.measurement_facts, res.tag_facts)
         facts = store.write("changed/facts", facts, partition_by="kind")
         cat.derived["observation_changes"] = obs_changes.ChangeResult(
