@@ -5,6 +5,10 @@ stored table to add to, and returns the new table and the rejected rows.  The
 checks, in order: required columns (missing_required), parent names
 (unknown_*), then uniqueness of the key and of supplied ids (duplicate_key).
 
+A supplied id used by two rows stays with one of them; the others are
+rejected (duplicate_key), or, for tables whose rows are not keyed and whose
+repeats are all kept (species-organ pairs, measurements), get a new id.
+
 Uniqueness is settled without a window over the key: a partial aggregate picks
 one winner per key (rows that bring their own id first, then the smallest row
 reference), so a key repeated in a third of all rows is combined map-side and
@@ -171,19 +175,25 @@ def load_dimension(
         .agg(F.min(ROW_REF).alias(ROW_REF))
         .select(ROW_REF, F.lit(True).alias("_id_ok"))
     )
-    accepted = (
-        valid.join(id_winners, ROW_REF, "left")
-        .filter(~F.col("_shared") | F.col("_id_ok"))
-        .drop("_id_ok", "_shared")
-    )
-
-    accepted_refs = accepted.select(ROW_REF, F.lit(True).alias("_acc"))
+    with_winners = valid.join(id_winners, ROW_REF, "left")
+    remint = F.col("_shared") & F.col("_id_ok").isNull()
+    if spec.reject_shared_ids:
+        accepted = with_winners.filter(~remint).withColumn("_remint", F.lit(False))
+    else:
+        accepted = with_winners.withColumn("_remint", remint)
+
+    accepted_refs = accepted.select(ROW_REF, F.lit(True).alias("_acc"), "_remint")
     verdict = df.join(accepted_refs, ROW_REF, "left")
     ok = F.coalesce(F.col("_acc"), F.lit(False))
     verdict = verdict.withColumn("accepted", ok).withColumn(
         "error", F.when(ok, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("error"), F.lit(S.DUPLICATE_KEY)))
     )
-    new_id = F.coalesce(F.col(spec.id_column), mint_id(spec.target, "source_name", ROW_REF)).alias(spec.id_column)
+    minted = mint_id(spec.target, "source_name", ROW_REF)
+    new_id = (
+        F.when(F.coalesce(F.col("_remint"), F.lit(False)), minted)
+        .otherwise(F.coalesce(F.col(spec.id_column), minted))
+        .alias(spec.id_column)
+    )
     table_cols = [new_id, *_stored_columns(spec), "source_name", ROW_REF]
     raw = F.to_json(F.struct(*[F.col(c) for c in (spec.id_column, *spec.columns)]))
     verdicts = verdict.select(

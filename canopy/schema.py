@@ -96,6 +96,9 @@ class DimensionSpec:
     required: tuple[str, ...]
     key: tuple[str, ...] = ()
     parents: tuple[str, ...] = field(default=())
+    # A supplied id on two rows: reject all but one (duplicate_key), or keep
+    # every row and give all but one a new id.
+    reject_shared_ids: bool = True
 
 
 GENUS = DimensionSpec("genus", "genus_rows", "genus_id", ("name",), ("name",), ("name",))
@@ -121,6 +124,7 @@ SPECIES_ORGAN = DimensionSpec(
     ("genus_name", "species_name", "organ_name"),
     (),
     ("species", "organ"),
+    reject_shared_ids=False,
 )
 MEASUREMENT = DimensionSpec(
     "measurement",
@@ -130,6 +134,7 @@ MEASUREMENT = DimensionSpec(
     ("name", "unit"),
     (),
     ("unit",),
+    reject_shared_ids=False,
 )
 PUBLICATION = DimensionSpec(
     "publication",

@@ -20,7 +20,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def parquet_row_ref() -> Column:
-    return F.concat(F.col("_metadata.file_name"), F.lit(":"), F.col("_metadata.row_index").cast("string"))
+    """File name and zero-padded row position, so references sort in sheet order.
+
+    Where a rule lets the first of several rows win, the smallest reference is
+    the earliest row of the sheet.
+    """
+    position = F.lpad(F.col("_metadata.row_index").cast("string"), 19, "0")
+    return F.concat(F.col("_metadata.file_name"), F.lit(":"), position)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, row_ref: bool = True) -> DataFrame:

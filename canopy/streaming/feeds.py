@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from canopy import schema as S
 from canopy.operators.observations import Dimensions, all_facts, ingest
 from canopy.sources.store import Store
-from canopy.sources.tables import ROW_REF, table_path
+from canopy.sources.tables import ROW_REF, parquet_row_ref, table_path
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -39,8 +39,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     df = reader.parquet(folder)
-    ref = F.concat(F.col("_metadata.file_name"), F.lit(":"), F.col("_metadata.row_index").cast("string"))
-    return df.withColumn(ROW_REF, ref)
+    return df.withColumn(ROW_REF, parquet_row_ref())
 
 
 def _run(query) -> None:
