@@ -48,6 +48,13 @@ def _ensure_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df
 
 
+def _as_text(df: DataFrame, c: str) -> Column:
+    """A column for the JSON copy of a row; binary values as base64 text."""
+    if dict(df.dtypes).get(c) == "binary":
+        return F.base64(F.col(c)).alias(c)
+    return F.col(c)
+
+
 def reject_rows(df: DataFrame, spec: S.DimensionSpec) -> DataFrame:
     """Rejected rows in the common reject layout: the raw row kept as JSON."""
     raw = F.to_json(F.struct(*[F.col(c) for c in (spec.id_column, *spec.columns)]))
@@ -79,6 +86,15 @@ def _parent_checks(spec: S.DimensionSpec, df: DataFrame, parents: dict[str, Data
             (F.col("species_id").isNull(), S.UNKNOWN_SPECIES),
             (F.col("organ_id").isNull(), S.UNKNOWN_ORGAN),
         ]
+    if spec.target in ("common_name", "species_location"):
+        genus = parents["genus"].select(F.col("name").alias("_gname"), "genus_id")
+        df = lookup(df, genus, {"genus_name": "_gname"}, {"genus_id": "genus_id"})
+        sp = parents["species"].select(F.col("genus_id").alias("_sg"), F.col("name").alias("_sn"), "species_id")
+        df = lookup(df, sp, {"genus_id": "_sg", "species_name": "_sn"}, {"species_id": "species_id"})
+        return df, [
+            (F.col("genus_id").isNull(), S.UNKNOWN_GENUS),
+            (F.col("species_id").isNull(), S.UNKNOWN_SPECIES),
+        ]
     if spec.target == "measurement":
         unit = parents["unit"].select(F.col("name").alias("_un"), "unit_id")
         df = lookup(df, unit, {"unit": "_un"}, {"unit_id": "unit_id"})
@@ -102,6 +118,10 @@ def _stored_columns(spec: S.DimensionSpec) -> list[Column]:
         return [F.col("species_id"), F.col("organ_id")]
     if t == "measurement":
         return [F.col("name"), F.col("unit_id")]
+    if t == "common_name":
+        return [F.col("species_id"), F.col("name")]
+    if t == "species_location":
+        return [F.col("species_id"), F.col("type"), F.col("geom")]
     if t == "publication":
         return [
             F.col(c) if c not in S.PUBLICATION_INT_COLUMNS else to_digits_int(c).alias(c)
@@ -195,7 +215,7 @@ def load_dimension(
         .alias(spec.id_column)
     )
     table_cols = [new_id, *_stored_columns(spec), "source_name", ROW_REF]
-    raw = F.to_json(F.struct(*[F.col(c) for c in (spec.id_column, *spec.columns)]))
+    raw = F.to_json(F.struct(*[_as_text(verdict, c) for c in (spec.id_column, *spec.columns)]))
     verdicts = verdict.select(
         *table_cols,
         F.lit(spec.target).alias("target"),

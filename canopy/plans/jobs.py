@@ -15,6 +15,7 @@ from canopy.functions.columns import value_tokens
 from canopy.operators import changes, quality, reports, views
 from canopy.operators import observation_changes as obs_changes
 from canopy.operators.ledger import rename_target
+from canopy.operators.load import load_dimension, result_from_verdicts
 from canopy.operators.observations import all_facts, facts_of_kind
 from canopy.operators import resolve as R
 from canopy.operators.observations import ingest_summary
@@ -629,3 +630,107 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     store = Store(spark, cat.store.path("streams"))
     verdicts = feeds.stream_ingest(spark, folder, store, cat.dimensions())
     return ingest_summary(verdicts)
+
+
+# --- edits and sheets that arrive outside the import -------------------------------------
+
+
+def update_publication(spark: SparkSession, folder: str, edits: DataFrame | None = None) -> DataFrame:
+    """Publications after edits of their ten descriptive columns.
+
+    ``edits`` has the change-feed layout (change_seq, changed_at, sheet, op,
+    target_id) plus one column per publication column holding its new value;
+    by default the change feed of ``folder`` is used.  Year, volume, issue and
+    pages are read as integers as on load; an edit that would repeat another
+    publication's DOI, or leave DOI or title empty, is rejected and written
+    with the other rejected edits.
+    """
+    cat = _catalog(spark, folder)
+    before = cat.table("publication")
+    feed = edits if edits is not None else cat.raw(S.CHANGE_FEED_TABLE)
+    res = changes.apply_updates(changes.UPDATES["publication"], before, feed)
+    cat.store.write("updates/publication/rejects", res.rejects)
+    after = cat.store.write("updates/publication/table", res.table)
+    old = before.select("publication_id", F.col("doi").alias("original_doi"), F.col("title").alias("original_title"))
+    return old.join(after, "publication_id").select(
+        "publication_id", "original_doi", "doi", "original_title", "title", "author", "journal", "year",
+        "volume", "issue", "page_start", "page_end", "url",
+    )
+
+
+def update_website(spark: SparkSession, folder: str, edits: DataFrame | None = None) -> DataFrame:
+    """Websites after edits of name, description, url and organization.
+
+    ``edits`` has the change-feed layout with columns name, description, url
+    and organization; by default the change feed of ``folder`` is used.  Facts
+    cite websites by id, so they follow an edited URL without being resolved
+    again: ``facts`` counts the facts citing each website after the edit.
+    """
+    cat = _catalog(spark, folder)
+    before = cat.table("website")
+    feed = edits if edits is not None else cat.raw(S.CHANGE_FEED_TABLE)
+    res = changes.apply_updates(changes.UPDATES["website"], before, feed)
+    cat.store.write("updates/website/rejects", res.rejects)
+    after = cat.store.write("updates/website/table", res.table)
+    ingest = cat.ingest()
+    citing = (
+        ingest.vocabulary_facts.select("website_id")
+        .unionByName(ingest.measurement_facts.select("website_id"))
+        .unionByName(ingest.tag_facts.select("website_id"))
+        .filter(F.col("website_id").isNotNull())
+        .groupBy("website_id")
+        .agg(F.count(F.lit(1)).alias("facts"))
+    )
+    old = before.select("website_id", F.col("url").alias("original_url"))
+    return (
+        old.join(after.select("website_id", "url", "name", "organization"), "website_id")
+        .join(citing, "website_id", "left")
+        .select("website_id", "original_url", "url", "name", "organization", F.coalesce("facts", F.lit(0)).alias("facts"))
+    )
+
+
+def _extra_load(spark: SparkSession, folder: str, spec: S.DimensionSpec, sheet: DataFrame) -> DataFrame:
+    """Load a sheet outside the import under the loaded species; table and rejects written."""
+    cat = _catalog(spark, folder)
+    parents = {"genus": cat.table("genus"), "species": cat.table("species")}
+    result = load_dimension(spec, sheet, parents)
+    verdicts = cat.store.write(f"loads/{spec.target}", result.verdicts, partition_by="accepted")
+    return result_from_verdicts(verdicts).table
+
+
+def load_common_name(spark: SparkSession, folder: str, sheet: DataFrame) -> DataFrame:
+    """Vernacular names, each unique across all species and belonging to one species.
+
+    ``sheet`` has genus_name, species_name, name, source_name and optionally
+    common_name_id.  Rows naming no loaded species are rejected, and of rows
+    sharing a name one is kept and the others are rejected as repeated keys.
+    """
+    table = _extra_load(spark, folder, S.COMMON_NAME, sheet)
+    cat = _catalog(spark, folder)
+    named = views.species_view(cat.table("species"), cat.table("genus")).select("species_id", "genus_name", "species_name")
+    return table.join(named, "species_id", "left").select(
+        "name", "genus_name", "species_name", "common_name_id", "source_name", "copies"
+    )
+
+
+def load_species_location(spark: SparkSession, folder: str, sheet: DataFrame) -> DataFrame:
+    """One geometry per species and location type; the geometry is kept as opaque bytes.
+
+    ``sheet`` has genus_name, species_name, type, geom (binary), source_name
+    and optionally species_location_id.
+    """
+    table = _extra_load(spark, folder, S.SPECIES_LOCATION, sheet)
+    cat = _catalog(spark, folder)
+    named = views.species_view(cat.table("species"), cat.table("genus")).select("species_id", "genus_name", "species_name")
+    return table.join(named, "species_id", "left").select(
+        "genus_name", "species_name", "type", "geom", "species_location_id", "source_name", "copies"
+    )
+
+
+def check_qa_status(spark: SparkSession, folder: str, reviews: DataFrame, column: str = "qa_status") -> DataFrame:
+    """Review rows whose status is set but not pending, approved or rejected.
+
+    ``reviews`` is any frame with a review status ``column``; the offending
+    rows are returned whole, so they can be sent back to their reviewers.
+    """
+    return quality.check_qa_status(reviews, column)

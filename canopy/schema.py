@@ -172,6 +172,27 @@ VOCABULARY = DimensionSpec(
     ("type", "value"),
 )
 
+# Sheets outside the import: vernacular names (unique across all species) and
+# one opaque geometry per species and location type.
+COMMON_NAME = DimensionSpec(
+    "common_name",
+    "common_name_rows",
+    "common_name_id",
+    ("genus_name", "species_name", "name"),
+    ("genus_name", "species_name", "name"),
+    ("name",),
+    ("species",),
+)
+SPECIES_LOCATION = DimensionSpec(
+    "species_location",
+    "species_location_rows",
+    "species_location_id",
+    ("genus_name", "species_name", "type", "geom"),
+    ("genus_name", "species_name", "type", "geom"),
+    ("genus_name", "species_name", "type"),
+    ("species",),
+)
+
 DIMENSIONS = {
     spec.target: spec
     for spec in (
