@@ -41,8 +41,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is missing (a bare local session), a fresh folder under
-    the local temp directory is made and registered, as is fit for tests only.
+    Jobs write their tables under it, so it must be visible to every executor.
+    Only a local-mode session without the setting (development, tests) gets a
+    fresh folder under the local temp directory; on a cluster a missing
+    setting is an error rather than a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return str(current)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="canopy-ckpt-")
     sc.setCheckpointDir(configured)
     return str(sc.getCheckpointDir())
