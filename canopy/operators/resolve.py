@@ -2,10 +2,16 @@
 
 Every function adds id and error columns to a whole DataFrame.  Lookup sides
 are first made unique on their join key (ties go to the smallest id), so a
-left join never adds or drops rows.  Join strategy is left to Spark: small
-lookup sides are broadcast under ``spark.sql.autoBroadcastJoinThreshold`` (and
-again by AQE from runtime sizes), larger ones shuffle, and skewed probe keys
-are split by AQE's skew-join handling.
+left join never adds or drops rows.
+
+A lookup side is broadcast only behind a size check: its rows are counted
+(cheap, as sides are built from written dimension tables) and multiplied by a
+generous width per column, and the side is broadcast when that bound is under
+the session's ``spark.sql.autoBroadcastJoinThreshold``.  A larger side is
+joined by shuffle, with AQE splitting skewed probe keys (one species may hold
+a third of all observation rows).  Spark's own planner cannot see that the
+name lookups are small, since it sizes a join of two tables as the product of
+their sizes, and would shuffle the whole probe side before AQE could react.
 """
 
 from __future__ import annotations
@@ -29,6 +35,40 @@ def unique_lookup(dim: DataFrame, keys: list[str], id_col: str, **extra: str) ->
     )
 
 
+# Upper bounds of the in-memory width of one value, by type; text is taken
+# as 64 bytes, well above the ids and names these lookups hold.
+_WIDTH = {"string": 64, "boolean": 1, "int": 4, "date": 4, "bigint": 8, "double": 8, "timestamp": 8}
+_ROW_COUNTS: dict[tuple[str, int], int] = {}
+
+
+def _threshold_bytes(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes (-1 when broadcasting is off)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
+            return int(text[: -len(suffix)]) * units[suffix]
+    return int(text)
+
+
+def size_bound(dim: DataFrame) -> int:
+    """An upper bound of the bytes ``dim`` takes: counted rows times widest row."""
+    spark = dim.sparkSession
+    key = (spark.sparkContext.applicationId, dim.semanticHash())
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = dim.count()
+    width = sum(_WIDTH.get(f.dataType.simpleString(), 256) for f in dim.schema.fields) + 16
+    return _ROW_COUNTS[key] * width
+
+
+def small_side(dim: DataFrame) -> DataFrame:
+    """``dim`` marked for broadcast when its size bound is under the threshold."""
+    limit = _threshold_bytes(dim.sparkSession)
+    if limit > 0 and size_bound(dim) <= limit:
+        return F.broadcast(dim)
+    return dim
+
+
 def lookup(
     df: DataFrame,
     dim: DataFrame,
@@ -39,11 +79,13 @@ def lookup(
 
     ``on`` maps columns of ``df`` to key columns of ``dim``; ``take`` maps new
     column names to the ``dim`` columns to bring along.  A NULL key never
-    matches.
+    matches.  ``dim`` is broadcast when it is provably small (``small_side``).
     """
-    right = dim.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(on.values())],
-        *[F.col(c).alias(a) for a, c in take.items()],
+    right = small_side(
+        dim.select(
+            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(on.values())],
+            *[F.col(c).alias(a) for a, c in take.items()],
+        )
     )
     cond = None
     for i, left_col in enumerate(on):
