@@ -48,6 +48,25 @@ def trait_profile_from_ids(vocabulary_facts: DataFrame, dims) -> DataFrame:
     return trait_profile(named_vocabulary_facts(triples, dims))
 
 
+def trait_profile_by_zone(vocabulary_facts: DataFrame, dims) -> DataFrame:
+    """``trait_profile`` split by the hardiness zone an observation row names.
+
+    Facts from rows without a zone form their own group (``usda_zone`` NULL).
+    Distinct (species, pair, term, zone) ids are taken before any name is
+    joined, so the name lookups see one row per combination.
+    """
+    from canopy.operators.views import named_vocabulary_facts
+
+    quads = vocabulary_facts.select(
+        "species_id", "species_organ_id", "controlled_vocabulary_id", "usda_zone_id"
+    ).distinct()
+    named = named_vocabulary_facts(quads, dims)
+    zones = dims.vocabulary.select("controlled_vocabulary_id", "value")
+    named = lookup(named, zones, {"usda_zone_id": "controlled_vocabulary_id"}, {"usda_zone": "value"})
+    keys = ["genus_name", "species_name", "organ_name", "property", "usda_zone"]
+    return named.groupBy(*keys).agg(F.array_sort(F.collect_set("value")).alias("value"))
+
+
 def fact_source(doi: str = "publication_doi", url: str = "website_url"):
     """A fact's cited source: the DOI, else the registered URL."""
     return F.coalesce(F.col(doi), F.col(url))

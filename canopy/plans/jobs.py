@@ -150,6 +150,23 @@ def trait_profile(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("trait_profile")
 
 
+def trait_profile_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct values of each categorical trait per species, organ and zone."""
+    cat = _catalog(spark, folder)
+    out = reports.trait_profile_by_zone(cat.ingest().vocabulary_facts, cat.dimensions())
+    return out.select("genus_name", "species_name", "organ_name", "property", "usda_zone", "value")
+
+
+def measurement_fact_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric facts by name with unit, precision, uncertainty and the cited title or site URL."""
+    cat = _catalog(spark, folder)
+    facts = views.named_measurement_facts(cat.ingest().measurement_facts, cat.dimensions())
+    return facts.select(
+        "genus_name", "species_name", "organ_name", "measurement", "unit", "value",
+        "precision", "uncertainty", "publication_title", "website_url", "accessed",
+    )
+
+
 # --- views ----------------------------------------------------------------------
 
 

@@ -15,7 +15,7 @@ from sheets import DOI, OBSERVATIONS, W1, W2, feed_row, observation, write_catal
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    rows = [r for r, _ in OBSERVATIONS]
+    rows = [dict(r, usda_zone="8") if r["property_input_id"] == "row-01" else r for r, _ in OBSERVATIONS]
     feed = [
         feed_row(1, "2026-03-01 10:00:00", "observation", "update", "row-01",
                  image=observation(1, organ_name="flower", values="white,red,pink")),
@@ -169,3 +169,21 @@ def test_dimension_loads_refuse_repeats(spark, tmp_path):
     assert len({r.genus_id for r in table}) == 4
     errors = sorted(r.error for r in res.rejects.collect())
     assert errors == ["duplicate_key", "missing_required"]
+
+
+def test_trait_profile_by_zone_splits_by_the_named_zone(spark, folder):
+    rows = {
+        (r.organ_name, r.property, r.usda_zone): r.value for r in jobs.trait_profile_by_zone(spark, folder).collect()
+    }
+    assert rows == {
+        ("flower", "flower_color", "8"): ["red", "white"],
+        ("flower", "flower_color", None): ["red"],
+        (None, "shade_tolerance", None): ["partial"],
+    }
+
+
+def test_measurement_fact_view_cites_titles(spark, folder):
+    rows = jobs.measurement_fact_view(spark, folder).collect()
+    assert len(rows) == 7
+    assert {r.publication_title for r in rows} == {"Feijoa notes"}
+    assert sorted(r.value for r in rows if r.measurement == "precipitation_max") == [900.0, 1000.0, 1100.0]
