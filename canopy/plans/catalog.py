@@ -14,6 +14,8 @@ import runs once, and every report of that session reads its stored tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +95,26 @@ class Catalog:
     def table(self, target: str) -> DataFrame:
         return self.load(target).table
 
+    def load_all(self, targets: tuple[str, ...] | None = None) -> None:
+        """Load ``targets`` (default: every dimension) in waves of independent loads.
+
+        A target waits only for its parents; the loads of one wave are
+        submitted together from a thread pool, so Spark runs their small jobs
+        side by side instead of one after another.
+        """
+        wanted = set(targets or S.DIMENSIONS)
+        pending = set()
+        for t in wanted:
+            pending |= {t, *PARENTS.get(t, ())}
+        pending -= set(self._loaded)
+        while pending:
+            wave = sorted(t for t in pending if not (set(PARENTS.get(t, ())) & pending))
+            with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+                list(pool.map(self.load, wave))
+            pending -= set(wave)
+
     def dimensions(self) -> Dimensions:
+        self.load_all(tuple(Dimensions.__dataclass_fields__))
         return Dimensions(**{name: self.table(name) for name in Dimensions.__dataclass_fields__})
 
     def ingest(self) -> IngestResult:
