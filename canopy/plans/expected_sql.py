@@ -157,6 +157,95 @@ FROM acc a
 """
 )
 
+# The cited publication DOI, or else the registered website URL, of an accepted row ``a``.
+_CITATION = """
+  CASE WHEN a.data_source IN (SELECT doi FROM publication) THEN a.data_source END AS publication_doi,
+  CASE WHEN a.data_source IN (SELECT doi FROM publication) THEN NULL
+       WHEN a.data_source IN (SELECT url FROM website) THEN a.data_source
+       ELSE regexp_extract(a.data_source, '^https?://[^/?#]+') END AS website_url"""
+
+# Numeric facts by name: one row per token of accepted measurement rows.
+MEASUREMENT_FACTS_SQL = (
+    "WITH "
+    + VERDICTS_CTE
+    + f""",
+acc AS (SELECT * FROM verdicts WHERE error IS NULL AND kind = 'measurement' AND has_tokens),
+a AS (SELECT acc.*, unnest(acc.tokens) AS token FROM acc)
+SELECT a.genus_name, a.species_name, a.organ_name, a.type AS measurement, a.unit,
+  TRY_CAST(trim(a.token) AS DOUBLE) AS value,
+  TRY_CAST(trim(a.precision) AS DOUBLE) AS precision,
+  TRY_CAST(trim(a.uncertainty) AS DOUBLE) AS uncertainty,
+  {_CITATION},
+  a.accessed_date AS accessed
+FROM a
+"""
+)
+
+# Free-text facts by name: one row per token of accepted tag rows, tokens as written.
+TAG_FACTS_SQL = (
+    "WITH "
+    + VERDICTS_CTE
+    + f""",
+acc AS (SELECT * FROM verdicts WHERE error IS NULL AND kind = 'tag' AND has_tokens),
+a AS (SELECT acc.*, unnest(acc.tokens) AS token FROM acc)
+SELECT a.genus_name, a.species_name, a.organ_name, a.type AS tag, a.token AS value,
+  CASE WHEN a.usda_zone IN (SELECT value FROM vocabulary WHERE type = 'usda_zone') THEN a.usda_zone END AS usda_zone,
+  {_CITATION},
+  a.accessed_date AS accessed
+FROM a
+"""
+)
+
+# Count, min, max and mean per numeric trait and unit; NaN counted but not aggregated.
+NUMERIC_TRAIT_SUMMARY_SQL = f"""
+WITH f AS ({MEASUREMENT_FACTS_SQL})
+SELECT measurement, unit, count(*)::BIGINT AS facts,
+  min(value) FILTER (WHERE NOT isnan(value)) AS min_value,
+  max(value) FILTER (WHERE NOT isnan(value)) AS max_value,
+  avg(value) FILTER (WHERE NOT isnan(value)) AS mean_value
+FROM f GROUP BY measurement, unit
+"""
+
+# Oldest and newest accessed date of the accepted rows of each sheet.
+SHEET_FRESHNESS_SQL = (
+    "WITH "
+    + VERDICTS_CTE
+    + """
+SELECT source_name, min(accessed_date) AS first_accessed, max(accessed_date) AS last_accessed,
+  count(*)::BIGINT AS accepted
+FROM verdicts WHERE error IS NULL GROUP BY source_name
+"""
+)
+
+# Facts of all kinds per species, the first 20 by count, ties by names.
+TOP_SPECIES_BY_FACTS_SQL = (
+    "WITH "
+    + VERDICTS_CTE
+    + """,
+n AS (
+  SELECT genus_name, species_name, sum(len(tokens))::BIGINT AS facts
+  FROM verdicts WHERE error IS NULL AND has_tokens GROUP BY genus_name, species_name)
+SELECT (row_number() OVER (ORDER BY facts DESC, genus_name, species_name))::INTEGER AS rank,
+  genus_name, species_name, facts
+FROM n ORDER BY facts DESC, genus_name, species_name LIMIT 20
+"""
+)
+
+# Per kind and trait: distinct species, facts and distinct cited sources.
+TRAIT_COVERAGE_SQL = (
+    "WITH "
+    + VERDICTS_CTE
+    + f""",
+acc AS (SELECT * FROM verdicts WHERE error IS NULL AND has_tokens),
+a AS (SELECT acc.*, unnest(acc.tokens) AS token FROM acc),
+c AS (SELECT a.kind, a.type AS trait, a.genus_name, a.species_name, {_CITATION} FROM a)
+SELECT kind, trait, count(DISTINCT (genus_name, species_name))::BIGINT AS species,
+  count(*)::BIGINT AS facts,
+  count(DISTINCT COALESCE(publication_doi, website_url))::BIGINT AS sources
+FROM c GROUP BY kind, trait
+"""
+)
+
 TRAIT_PROFILE_SQL = (
     "WITH "
     + VERDICTS_CTE

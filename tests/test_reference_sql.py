@@ -17,6 +17,12 @@ CASES = {
     "observation_rejects": (jobs.observation_rejects, X.OBSERVATION_REJECTS_SQL),
     "vocabulary_facts": (jobs.vocabulary_facts, X.VOCABULARY_FACTS_SQL),
     "trait_profile": (jobs.trait_profile, X.TRAIT_PROFILE_SQL),
+    "measurement_facts": (jobs.measurement_facts, X.MEASUREMENT_FACTS_SQL),
+    "tag_facts": (jobs.tag_facts, X.TAG_FACTS_SQL),
+    "numeric_trait_summary": (jobs.numeric_trait_summary, X.NUMERIC_TRAIT_SUMMARY_SQL),
+    "sheet_freshness": (jobs.sheet_freshness, X.SHEET_FRESHNESS_SQL),
+    "top_species_by_facts": (jobs.top_species_by_facts, X.TOP_SPECIES_BY_FACTS_SQL),
+    "trait_coverage": (jobs.trait_coverage, X.TRAIT_COVERAGE_SQL),
     "classify_property": (jobs.classify_property, X.CLASSIFY_PROPERTY_SQL),
     "resolve_data_source": (jobs.resolve_data_source, X.RESOLVE_DATA_SOURCE_SQL),
     "check_required": (jobs.check_required, X.CHECK_REQUIRED_SQL),
