@@ -246,6 +246,88 @@ FROM c GROUP BY kind, trait
 """
 )
 
+# Facts of all three kinds with their kind, trait and cited source.
+_ALL_FACTS_CTE = f""",
+acc_all AS (SELECT * FROM verdicts WHERE error IS NULL AND has_tokens),
+a AS (SELECT acc_all.*, unnest(acc_all.tokens) AS token FROM acc_all),
+facts AS (SELECT a.kind, a.type AS trait, a.genus_name, a.species_name, a.organ_name, a.token, {_CITATION} FROM a)"""
+
+# Species, organ and categorical trait groups with two or more values from two or more sources.
+CONFLICTING_VALUES_SQL = (
+    "WITH "
+    + VERDICTS_CTE
+    + _ALL_FACTS_CTE
+    + """,
+v AS (SELECT *, COALESCE(publication_doi, website_url) AS source FROM facts WHERE kind = 'vocabulary')
+SELECT genus_name, species_name, organ_name, trait AS property,
+  list_sort(list(DISTINCT token)) AS "values", count(DISTINCT source)::BIGINT AS sources
+FROM v GROUP BY genus_name, species_name, organ_name, trait
+HAVING count(DISTINCT token) >= 2 AND count(DISTINCT source) >= 2
+"""
+)
+
+# Facts and species per cited publication DOI or registered website URL.
+CITATION_COUNTS_SQL = (
+    "WITH "
+    + VERDICTS_CTE
+    + _ALL_FACTS_CTE
+    + """
+SELECT CASE WHEN publication_doi IS NOT NULL THEN 'publication' ELSE 'website' END AS source_kind,
+  COALESCE(publication_doi, website_url) AS source,
+  count(*)::BIGINT AS facts, count(DISTINCT (genus_name, species_name))::BIGINT AS species
+FROM facts GROUP BY 1, 2
+"""
+)
+
+# Every loaded species with every loaded hardiness zone term.
+SPECIES_ZONE_GRID_SQL = (
+    "WITH "
+    + LOADED_KEYS_CTE
+    + """
+SELECT s.genus_name, s.species_name, v.value AS usda_zone
+FROM species s CROSS JOIN (SELECT value FROM vocabulary WHERE type = 'usda_zone') v
+"""
+)
+
+# Coldest and warmest zone per species: zone facts and zone cells of accepted rows.
+ZONE_RANGE_BY_SPECIES_SQL = (
+    "WITH "
+    + VERDICTS_CTE
+    + """,
+acc AS (SELECT * FROM verdicts WHERE error IS NULL),
+z AS (
+  SELECT genus_name, species_name, unnest(tokens) AS zone FROM acc WHERE type = 'usda_zone' AND has_tokens
+  UNION ALL
+  SELECT genus_name, species_name, usda_zone FROM acc
+  WHERE usda_zone IN (SELECT value FROM vocabulary WHERE type = 'usda_zone')),
+k AS (
+  SELECT DISTINCT z.genus_name, z.species_name, z.zone,
+    TRY_CAST(regexp_extract(z.zone, '^([0-9]+)', 1) AS INTEGER) AS n,
+    regexp_extract(z.zone, '^[0-9]+(.*)$', 1) AS l
+  FROM z JOIN species s ON s.genus_name = z.genus_name AND s.species_name = z.species_name)
+SELECT genus_name, species_name,
+  first(zone ORDER BY n, l, zone) AS min_zone,
+  first(zone ORDER BY n DESC, l DESC, zone DESC) AS max_zone,
+  count(*)::BIGINT AS zones
+FROM k GROUP BY genus_name, species_name
+"""
+)
+
+# Each distinct (vocabulary type, untrimmed token) of the sheet, and whether it is a loaded term.
+RESOLVE_VOCABULARY_TERM_SQL = (
+    "WITH "
+    + LOADED_KEYS_CTE
+    + """,
+t AS (
+  SELECT o.type, unnest(CASE WHEN o."values" = '' THEN []::VARCHAR[] ELSE string_split(o."values", ',') END) AS token
+  FROM observation_rows o WHERE o.type IN (SELECT name FROM seeded)),
+d AS (SELECT DISTINCT type, token FROM t)
+SELECT d.type, d.token,
+  EXISTS (SELECT 1 FROM vocabulary v WHERE v.type = d.type AND v.value = d.token) AS known
+FROM d
+"""
+)
+
 TRAIT_PROFILE_SQL = (
     "WITH "
     + VERDICTS_CTE

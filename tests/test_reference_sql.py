@@ -23,6 +23,11 @@ CASES = {
     "sheet_freshness": (jobs.sheet_freshness, X.SHEET_FRESHNESS_SQL),
     "top_species_by_facts": (jobs.top_species_by_facts, X.TOP_SPECIES_BY_FACTS_SQL),
     "trait_coverage": (jobs.trait_coverage, X.TRAIT_COVERAGE_SQL),
+    "conflicting_values": (jobs.conflicting_values, X.CONFLICTING_VALUES_SQL),
+    "citation_counts": (jobs.citation_counts, X.CITATION_COUNTS_SQL),
+    "species_zone_grid": (jobs.species_zone_grid, X.SPECIES_ZONE_GRID_SQL),
+    "zone_range_by_species": (jobs.zone_range_by_species, X.ZONE_RANGE_BY_SPECIES_SQL),
+    "resolve_vocabulary_term": (jobs.resolve_vocabulary_term, X.RESOLVE_VOCABULARY_TERM_SQL),
     "classify_property": (jobs.classify_property, X.CLASSIFY_PROPERTY_SQL),
     "resolve_data_source": (jobs.resolve_data_source, X.RESOLVE_DATA_SOURCE_SQL),
     "check_required": (jobs.check_required, X.CHECK_REQUIRED_SQL),
