@@ -32,13 +32,29 @@ from canopy.sources.store import Store
 from canopy.sources.tables import ROW_REF, parquet_row_ref, table_path
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Sheet table ``name`` of ``folder`` as a file stream (with its row reference)."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Sheet table ``name`` of ``folder`` as a file stream (with its row reference).
+
+    A sheet table that is a folder of Parquet parts is streamed part by part:
+    parts added to it later are read on a later trigger.  A sheet table that
+    is one file is read as the one file of that name in ``folder``.
+    """
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    df = reader.parquet(folder)
+    if _is_folder(spark, path):
+        df = reader.parquet(path)
+    else:
+        df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return df.withColumn(ROW_REF, parquet_row_ref())
 
 
