@@ -430,3 +430,60 @@ FROM d GROUP BY ALL
 
 # The streaming ingest ends equal to one batch ingest.
 INCREMENTAL_INGEST_SQL = INGEST_SUMMARY_SQL
+
+
+# Keys and supplied id columns checked for repeats within each sheet: (table, sheet table, columns).
+_UNIQUE = [
+    ("genus", "genus_rows", ["name"]),
+    ("organ", "organ_rows", ["name"]),
+    ("unit", "unit_rows", ["name"]),
+    ("species", "species_rows", ["genus_name", "species_name"]),
+    ("publication", "publication_rows", ["doi"]),
+    ("website", "website_rows", ["url"]),
+    ("vocabulary", "vocabulary_rows", ["type", "value"]),
+    ("observation", "observation_rows", ["property_input_id"]),
+    ("genus", "genus_rows", ["genus_id"]),
+    ("organ", "organ_rows", ["organ_id"]),
+    ("unit", "unit_rows", ["unit_id"]),
+    ("tag_type", "tag_type_rows", ["tag_type_id"]),
+    ("species", "species_rows", ["species_id"]),
+    ("species_organ", "species_organ_rows", ["species_organ_id"]),
+    ("measurement", "measurement_rows", ["measurement_id"]),
+    ("publication", "publication_rows", ["publication_id"]),
+    ("website", "website_rows", ["website_id"]),
+    ("vocabulary", "vocabulary_rows", ["controlled_vocabulary_id"]),
+]
+
+
+def _unique_part(table: str, sheet: str, cols: list[str]) -> str:
+    present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    value = " || chr(9) || ".join(cols)
+    return (
+        f"SELECT '{table}' AS \"table\", '{','.join(cols)}' AS key_columns, {value} AS key_value, "
+        f"count(*)::BIGINT AS copies FROM {sheet} WHERE {present} GROUP BY {', '.join(cols)} HAVING count(*) >= 2"
+    )
+
+
+# Key values and supplied ids that occur in two or more rows of a sheet.
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(_unique_part(*u) for u in _UNIQUE)
+
+# Sheet names that match no loaded parent, per table and reference.
+CHECK_REFERENCES_SQL = (
+    "WITH "
+    + LOADED_KEYS_CTE
+    + """
+SELECT 'species' AS "table", 'genus' AS reference, genus_name AS value, count(*)::BIGINT AS "rows"
+FROM species_rows WHERE genus_name IS NOT NULL AND genus_name NOT IN (SELECT name FROM genus) GROUP BY genus_name
+UNION ALL
+SELECT 'species_organ', 'species', so.genus_name || ' ' || so.species_name, count(*)::BIGINT
+FROM species_organ_rows so WHERE so.genus_name IS NOT NULL AND so.species_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM species s WHERE s.genus_name = so.genus_name AND s.species_name = so.species_name)
+GROUP BY so.genus_name, so.species_name
+UNION ALL
+SELECT 'species_organ', 'organ', organ_name, count(*)::BIGINT
+FROM species_organ_rows WHERE organ_name IS NOT NULL AND organ_name NOT IN (SELECT name FROM organ) GROUP BY organ_name
+UNION ALL
+SELECT 'measurement', 'unit', unit, count(*)::BIGINT
+FROM measurement_rows WHERE unit IS NOT NULL AND unit NOT IN (SELECT name FROM unit) GROUP BY unit
+"""
+)
