@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from canopy import schema as S
 from canopy.functions.columns import mint_id, split_synonyms, to_digits_int
-from canopy.operators.resolve import first_error, lookup, species_lookup, vocabulary_types
+from canopy.operators.resolve import first_error, lookup, small_side, species_lookup, vocabulary_types
 from canopy.sources.tables import ROW_REF, with_row_ref
 
 
@@ -166,7 +166,7 @@ def load_dimension(
     if stored is not None:
         taken_ids = stored.select(spec.id_column, F.lit(True).alias("_taken"))
         valid = valid.join(taken_ids, spec.id_column, "left").filter(F.col("_taken").isNull()).drop("_taken")
-    valid = valid.join(shared, spec.id_column, "left").withColumn(
+    valid = valid.join(small_side(shared), spec.id_column, "left").withColumn(
         "_shared", F.coalesce(F.col("_shared"), F.lit(False))
     )
 
