@@ -193,7 +193,9 @@ def judge_rows(resolved: DataFrame, tokens: DataFrame, unique_ids: bool = True)
         .filter(F.col("_n") > 1)
         .drop("_n")
     )
-    v = v.join(R.small_side(repeated), "property_input_id", "left")
+    # Counting this side to bound it would recompute every token; a shared id
+    # held by many rows is left to AQE, which splits the skewed partition.
+    v = v.join(repeated, "property_input_id", "left")
     loser = F.col("_winner").isNotNull() & (F.col(ROW_REF) != F.col("_winner")) & F.col("error").isNull()
     return v.withColumn("error", F.when(loser, F.lit(S.DUPLICATE_KEY)).otherwise(F.col("error"))).drop("_winner")
 
