@@ -16,9 +16,8 @@ from canopy.operators import changes, quality, reports, views
 from canopy.operators import observation_changes as obs_changes
 from canopy.operators.ledger import rename_target
 from canopy.operators.load import load_dimension, result_from_verdicts
-from canopy.operators.observations import all_facts, facts_of_kind
 from canopy.operators import resolve as R
-from canopy.operators.observations import ingest_summary
+from canopy.operators.observations import all_facts, facts_of_kind, ingest_summary
 from canopy.plans.catalog import Catalog
 from canopy.sources.store import Store
 from canopy.streaming import feeds
