@@ -135,6 +135,9 @@ class Catalog:
                 materialize=self.store.materializer("work/ingest"),
             )
             facts = all_facts(result.vocabulary_facts, result.measurement_facts, result.tag_facts)
+            # Files of each kind are ordered by species, so reads filtered on a
+            # species skip row groups (what an index on species gives).
+            facts = facts.sortWithinPartitions("kind", "species_id")
             self.store.write("tables/facts", facts, partition_by="kind")
             self.store.write_text("done/observation", "observation")
             self._ingest = self._stored_ingest()
