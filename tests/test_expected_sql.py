@@ -62,7 +62,7 @@ def _duckdb(folder: str, sql: str):
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, data_dir, folder_name, name):
+def test_job_equals_expected_sql(spark, data_dir, folder_name, name):
     folder = os.path.join(data_dir, folder_name)
     job, sql = CASES[name]
     cols, expected = _duckdb(folder, sql)
