@@ -487,3 +487,46 @@ SELECT 'measurement', 'unit', unit, count(*)::BIGINT
 FROM measurement_rows WHERE unit IS NOT NULL AND unit NOT IN (SELECT name FROM unit) GROUP BY unit
 """
 )
+
+
+# Refused rows per target and error across a whole import: every load rule, then the ingest.
+REJECT_SUMMARY_SQL = (
+    "WITH "
+    + VERDICTS_CTE
+    + """,
+dim_errors AS (
+  SELECT 'genus' AS target, CASE WHEN name IS NULL THEN 'missing_required' END AS error, name AS k1, NULL AS k2 FROM genus_rows
+  UNION ALL SELECT 'organ', CASE WHEN name IS NULL THEN 'missing_required' END, name, NULL FROM organ_rows
+  UNION ALL SELECT 'unit', CASE WHEN name IS NULL THEN 'missing_required' END, name, NULL FROM unit_rows
+  UNION ALL SELECT 'tag_type', CASE WHEN name IS NULL THEN 'missing_required' END, NULL, NULL FROM tag_type_rows
+  UNION ALL SELECT 'species',
+    CASE WHEN genus_name IS NULL OR species_name IS NULL THEN 'missing_required'
+         WHEN genus_name NOT IN (SELECT name FROM genus) THEN 'unknown_genus' END, genus_name, species_name
+    FROM species_rows
+  UNION ALL SELECT 'species_organ',
+    CASE WHEN so.genus_name IS NULL OR so.species_name IS NULL OR so.organ_name IS NULL THEN 'missing_required'
+         WHEN so.genus_name NOT IN (SELECT name FROM genus) THEN 'unknown_genus'
+         WHEN NOT EXISTS (SELECT 1 FROM species s WHERE s.genus_name = so.genus_name AND s.species_name = so.species_name) THEN 'unknown_species'
+         WHEN so.organ_name NOT IN (SELECT name FROM organ) THEN 'unknown_organ' END, NULL, NULL
+    FROM species_organ_rows so
+  UNION ALL SELECT 'measurement',
+    CASE WHEN name IS NULL OR unit IS NULL THEN 'missing_required'
+         WHEN unit NOT IN (SELECT name FROM unit) THEN 'unknown_unit' END, NULL, NULL
+    FROM measurement_rows
+  UNION ALL SELECT 'publication', CASE WHEN doi IS NULL OR title IS NULL THEN 'missing_required' END, doi, NULL FROM publication_rows
+  UNION ALL SELECT 'website', CASE WHEN name IS NULL OR url IS NULL THEN 'missing_required' END, url, NULL FROM website_rows
+  UNION ALL SELECT 'vocabulary',
+    CASE WHEN type IS NULL OR value IS NULL THEN 'missing_required'
+         WHEN type NOT IN (SELECT name FROM seeded) THEN 'unknown_vocabulary_type' END, type, value
+    FROM vocabulary_rows),
+keyed AS (SELECT * FROM dim_errors WHERE target NOT IN ('tag_type', 'species_organ', 'measurement')),
+repeats AS (
+  SELECT target, 'duplicate_key' AS error, count(*) - 1 AS n FROM keyed
+  WHERE error IS NULL GROUP BY target, k1, k2 HAVING count(*) > 1),
+all_errors AS (
+  SELECT target, error, count(*) AS n FROM dim_errors WHERE error IS NOT NULL GROUP BY target, error
+  UNION ALL SELECT target, error, sum(n) FROM repeats GROUP BY target, error
+  UNION ALL SELECT 'observation', error, count(*) FROM verdicts WHERE error IS NOT NULL GROUP BY error)
+SELECT target, error, sum(n)::BIGINT AS "rows" FROM all_errors GROUP BY target, error
+"""
+)
