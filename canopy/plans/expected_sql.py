@@ -530,3 +530,23 @@ all_errors AS (
 SELECT target, error, sum(n)::BIGINT AS "rows" FROM all_errors GROUP BY target, error
 """
 )
+
+
+# Every sheet of a first import: one ledger row per (sheet, target), revision 1, with its row count.
+SOURCE_LEDGER_SQL = "\nUNION ALL\n".join(
+    f"SELECT source_name, '{target}' AS target, 1 AS revision, count(*)::BIGINT AS \"rows\" "
+    f"FROM {table} GROUP BY source_name"
+    for target, table in (
+        ("genus", "genus_rows"),
+        ("species", "species_rows"),
+        ("organ", "organ_rows"),
+        ("species_organ", "species_organ_rows"),
+        ("unit", "unit_rows"),
+        ("measurement", "measurement_rows"),
+        ("tag_type", "tag_type_rows"),
+        ("publication", "publication_rows"),
+        ("website", "website_rows"),
+        ("vocabulary", "vocabulary_rows"),
+        ("observation", "observation_rows"),
+    )
+)
