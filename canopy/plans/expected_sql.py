@@ -550,3 +550,16 @@ SOURCE_LEDGER_SQL = "\nUNION ALL\n".join(
         ("observation", "observation_rows"),
     )
 )
+
+
+# The first ten loaded species by genus name, then species name.
+SPECIES_PREVIEW_SQL = (
+    "WITH "
+    + LOADED_KEYS_CTE
+    + """
+SELECT s.genus_name, s.species_name, min(r.source_name) AS source_name
+FROM species s JOIN species_rows r ON r.genus_name = s.genus_name AND r.species_name = s.species_name
+GROUP BY s.genus_name, s.species_name
+ORDER BY s.genus_name, s.species_name LIMIT 10
+"""
+)
