@@ -563,3 +563,24 @@ GROUP BY s.genus_name, s.species_name
 ORDER BY s.genus_name, s.species_name LIMIT 10
 """
 )
+
+
+# Categorical and numeric facts in one long relation, with zone and cited source.
+PROPERTY_VIEW_SQL = (
+    "WITH "
+    + VERDICTS_CTE
+    + f""",
+acc AS (SELECT * FROM verdicts WHERE error IS NULL AND has_tokens AND kind IN ('vocabulary', 'measurement')),
+a AS (SELECT acc.*, unnest(acc.tokens) AS token FROM acc),
+c AS (SELECT a.*, {_CITATION} FROM a)
+SELECT genus_name, species_name,
+  CASE WHEN usda_zone IN (SELECT value FROM vocabulary WHERE type = 'usda_zone') THEN usda_zone END AS usda_zone,
+  CASE WHEN kind = 'vocabulary' THEN type END AS vocabulary_type,
+  CASE WHEN kind = 'vocabulary' THEN token END AS vocabulary_value,
+  CASE WHEN kind = 'measurement' THEN type END AS measurement_name,
+  CASE WHEN kind = 'measurement' THEN TRY_CAST(trim(token) AS DOUBLE) END AS measurement_value,
+  CASE WHEN kind = 'measurement' THEN unit END AS measurement_unit,
+  COALESCE(publication_doi, website_url) AS data_source
+FROM c
+"""
+)

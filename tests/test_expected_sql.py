@@ -36,6 +36,7 @@ CASES = {
     "reject_summary": (jobs.reject_summary, X.REJECT_SUMMARY_SQL),
     "source_ledger": (jobs.source_ledger, X.SOURCE_LEDGER_SQL),
     "species_preview": (jobs.species_preview, X.SPECIES_PREVIEW_SQL),
+    "property_view": (jobs.property_view, X.PROPERTY_VIEW_SQL),
     "duplicate_observations": (jobs.duplicate_observations, X.DUPLICATE_OBSERVATIONS_SQL),
     "website_url_variants": (jobs.website_url_variants, X.WEBSITE_URL_VARIANTS_SQL),
     "change_feed_latest": (jobs.change_feed_latest, X.CHANGE_FEED_LATEST_SQL),
