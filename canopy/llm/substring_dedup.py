@@ -172,7 +172,7 @@ def remove_repeats(docs: DataFrame, store: Store, length: int = 200) -> DataFram
 
     spans = found.filter("NOT open").select("key", "start", (F.col("start") + F.col("more") + length).alias("end"))
     spans = spans.union(repeated.select("key", "start", F.col("start") + length))
-    spans = store.write("spans", spans.groupBy("key").agg(F.array_distinct(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    spans = store.write("spans", spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     @F.pandas_udf("removed array<struct<start: bigint, end: bigint>>, kept binary")
     def cut(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
