@@ -88,8 +88,23 @@ def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype="uint8") if data else np.zeros(0, "uint8"), offsets
 
 
+def _gathered(gram: np.ndarray, stretch: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Grams and copies to sort by, once the stretches that repeat among these are settled.
+
+    The first of equal stretches stands for all of them.  The others repeat
+    for sure and need no partner, so each gets a gram of its own and a common
+    line does not pile up in one task.
+    """
+    _, first, which, count = np.unique(stretch, return_index=True, return_inverse=True, return_counts=True)
+    own = first[which] != np.arange(len(stretch))
+    return np.where(own, _name_pair(stretch, place), gram), count[which]
+
+
 def find_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """Stretches of all ``texts`` (key, bytes): gram, stretch, key, start and more (starts after the first)."""
+    """Stretches of all ``texts`` (key, bytes).
+
+    Returns gram, stretch, copies (known so far), key, start and more (starts after the first).
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,10 +118,11 @@ def find_anchors(texts: DataFrame, length: int) -> DataFrame:
                 text = np.searchsorted(offsets, starts, side="right") - 1
                 first, last, gram, stretch = stretches(piece, starts + length <= offsets[text + 1], length)
                 text = text[first]
-                columns = (gram.view("int64"), stretch.view("int64"), keys[text], first + at - offsets[text], (last - first).astype("int32"))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "stretch", "key", "start", "more"])
+                gram, copies = _gathered(gram, stretch, keys[text].view("uint64") + first.astype("uint64"))
+                columns = (gram.view("int64"), stretch.view("int64"), copies, keys[text], first + at - offsets[text], (last - first).astype("int32"))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "stretch", "copies", "key", "start", "more"])
 
-    return texts.mapInArrow(find, "gram bigint, stretch bigint, key bigint, start bigint, more int")
+    return texts.mapInArrow(find, "gram bigint, stretch bigint, copies bigint, key bigint, start bigint, more int")
 
 
 def name_starts(texts: DataFrame, length: int) -> DataFrame:
@@ -157,7 +173,7 @@ def remove_repeats(docs: DataFrame, store: Store, length: int = 200) -> DataFram
     gram = Window.partitionBy("gram")
     found = (
         find_anchors(long_texts, length)
-        .withColumn("copies", F.count(F.lit(1)).over(same))
+        .withColumn("copies", F.sum("copies").over(same))
         .withColumn("nth", F.row_number().over(same.orderBy("key", "start")))
         .withColumn("several", F.min("stretch").over(gram) != F.max("stretch").over(gram))
         .filter("copies > 1 OR several")
