@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from canopy.llm.prefilter import may_match
 from canopy.sources.store import Store
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies on disk.  A store takes only the space it fills, as there is one for each partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def fold_case(text: Column) -> Column:
@@ -48,8 +51,9 @@ def seen_texts(stream: DataFrame, store: Store, digest: Callable[[Column], Colum
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("copies"), F.max_by("locator", "doc_id").alias("locator"))
     )
     spark = stream.sparkSession
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             state.writeStream.outputMode("update")
@@ -60,7 +64,8 @@ def seen_texts(stream: DataFrame, store: Store, digest: Callable[[Column], Colum
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     if not store.exists_folder("seen"):
         return spark.createDataFrame([], "digest string, keep_id bigint, copies bigint, locator string")
     entry = F.max_by(F.struct("keep_id", "copies", "locator"), "copies")
