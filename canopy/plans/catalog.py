@@ -33,7 +33,7 @@ from canopy.operators.observations import (
 )
 from canopy.session import work_dir
 from canopy.sources.store import Store
-from canopy.sources.tables import read_table
+from canopy.sources.tables import read_table, table_path, table_version
 
 PARENTS = {
     "species": ("genus",),
@@ -41,7 +41,12 @@ PARENTS = {
     "measurement": ("unit",),
 }
 
-_SHARED: dict[tuple[str, str], Catalog] = {}
+_SHARED: dict[tuple[str, str, str], Catalog] = {}
+
+
+def sheets_version(spark: SparkSession, folder: str) -> str:
+    """Changes whenever a file of the sheet tables or of the change feed does."""
+    return table_version(spark, [table_path(folder, name) for name in (*S.SHEET_TABLES.values(), S.CHANGE_FEED_TABLE)])
 
 
 class Catalog:
@@ -59,8 +64,8 @@ class Catalog:
 
     @classmethod
     def shared(cls, spark: SparkSession, sheets_folder: str) -> Catalog:
-        """The one catalogue of this session for ``sheets_folder``."""
-        key = (spark.sparkContext.applicationId, sheets_folder.rstrip("/"))
+        """The one catalogue of this session for ``sheets_folder`` as its files are now."""
+        key = (spark.sparkContext.applicationId, sheets_folder.rstrip("/"), sheets_version(spark, sheets_folder))
         cat = _SHARED.get(key)
         if cat is None or cat.spark is not spark:
             cat = cls(spark, sheets_folder, job="catalog")

@@ -19,7 +19,9 @@ from canopy.operators.load import load_dimension, result_from_verdicts
 from canopy.operators import resolve as R
 from canopy.operators.observations import all_facts, facts_of_kind, ingest_summary
 from canopy.plans.catalog import Catalog
+from canopy.session import job_dir
 from canopy.sources.store import Store
+from canopy.sources.tables import table_path, table_version
 from canopy.streaming import feeds
 
 
@@ -628,22 +630,33 @@ def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 # --- streams ----------------------------------------------------------------------------
 
 
+def _stream_store(spark: SparkSession, folder: str, name: str) -> Store:
+    """Checkpoint and results of the stream over table ``name``, found again by every later session.
+
+    A folder of parts is one stream however many parts are added; a table that
+    is a single file is a new stream once the file is replaced.
+    """
+    path = table_path(folder, name)
+    version = "" if feeds.is_folder(spark, path) else table_version(spark, [path])
+    return Store(spark, job_dir(spark, "streams", path, version))
+
+
 def change_feed_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest change per edited row, from the change feed read as a stream."""
-    store = Store(spark, _catalog(spark, folder).store.path("streams"))
+    store = _stream_store(spark, folder, S.CHANGE_FEED_TABLE)
     return feeds.latest_changes(spark, folder, store).select("sheet", "target_id", "op", "change_seq", "changed_at")
 
 
 def change_feed_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct changes per hour of event time, sheet and op, from the change feed stream."""
-    store = Store(spark, _catalog(spark, folder).store.path("streams"))
+    store = _stream_store(spark, folder, S.CHANGE_FEED_TABLE)
     return feeds.hourly_changes(spark, folder, store).select("window_start", "sheet", "op", "changes")
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Observation rows ingested as a checkpointed stream; the per-sheet ingest summary."""
     cat = _catalog(spark, folder)
-    store = Store(spark, cat.store.path("streams"))
+    store = _stream_store(spark, folder, S.OBSERVATION_TABLE)
     verdicts = feeds.stream_ingest(spark, folder, store, cat.dimensions())
     return ingest_summary(verdicts)
 

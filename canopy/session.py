@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -17,13 +18,6 @@ SESSION_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session settings the jobs rely on."""
-    for key, value in SESSION_SETTINGS.items():
-        spark.conf.set(key, value)
-    return spark
-
-
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "canopy") -> SparkSession:
     """A local session for development and tests (UI off)."""
     builder = (
@@ -62,3 +56,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` inside the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder of ``job`` over ``inputs``: the same in every session, so a stopped job finds its work again.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names.  A session
+    without that setting has no place that outlives it and uses its own.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    name = hashlib.sha256("\n".join(i.rstrip("/") for i in inputs).encode("utf-8")).hexdigest()[:16]
+    return f"{root.rstrip('/')}/{job}/{name}"

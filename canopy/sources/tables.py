@@ -9,7 +9,9 @@ sees the same reference and so mints the same id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROW_REF = "row_ref"
@@ -19,21 +21,38 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def parquet_row_ref() -> Column:
-    """File name and zero-padded row position, so references sort in sheet order.
+def parquet_row_ref(name: str) -> Column:
+    """Path of the row's file within table ``name``, and its zero-padded position there.
 
-    Where a rule lets the first of several rows win, the smallest reference is
-    the earliest row of the sheet.
+    Files of different partition folders may share a name, so the reference
+    has the whole path below the table.  References sort in sheet order: where
+    a rule lets the first of several rows win, the smallest one is the
+    earliest row of the sheet.
     """
+    below = F.substring_index(F.col("_metadata.file_path"), f"/{name}.parquet", -1)
     position = F.lpad(F.col("_metadata.row_index").cast("string"), 19, "0")
-    return F.concat(F.col("_metadata.file_name"), F.lit(":"), position)
+    return F.concat(F.lit(f"{name}.parquet"), below, F.lit(":"), position)
+
+
+def table_version(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of all files under ``paths`` with their sizes and times; another one once any changes."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in paths:
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(conf)
+        files = fs.listFiles(root, True) if fs.exists(root) else None
+        while files is not None and files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
 def read_table(spark: SparkSession, folder: str, name: str, row_ref: bool = True) -> DataFrame:
     """Read the Parquet sheet table ``name`` from ``folder``."""
     df = spark.read.parquet(table_path(folder, name))
     if row_ref:
-        df = df.withColumn(ROW_REF, parquet_row_ref())
+        df = df.withColumn(ROW_REF, parquet_row_ref(name))
     return df
 
 
@@ -120,18 +139,15 @@ def read_sheet(
         for c in columns
         if c != "source_name"
     ]
-    sheet = F.lit(source_name) if source_name is not None else _sheet_name(F.col("_metadata.file_name"))
+    sheet = F.lit(source_name) if source_name is not None else _sheet_name(F.col("_file"))
     if "source_name" in present and source_name is None:
         sheet = F.coalesce(F.col("source_name"), sheet)
-    # CSV files carry no row index, so the reference is the file and the byte
-    # offset of the row's split plus its position inside the split.
-    ref = F.concat(
-        F.col("_metadata.file_name"),
-        F.lit(":"),
-        F.col("_metadata.file_block_start").cast("string"),
-        F.lit(":"),
-        F.monotonically_increasing_id().cast("string"),
-    )
+    # CSV files carry no row index, so the reference is the file, a digest of
+    # the cells and a count of equal rows: the same whatever is read beside it.
+    cells = F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in raw.columns])).cast("binary"))
+    raw = raw.withColumns({"_file": F.col("_metadata.file_name"), "_cells": cells})
+    equal = Window.partitionBy("_file", "_cells").orderBy(F.lit(0))
+    ref = F.concat_ws(":", "_file", "_cells", F.row_number().over(equal))
     return raw.select(*cols, sheet.alias("source_name"), ref.alias(ROW_REF))
 
 

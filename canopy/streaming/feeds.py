@@ -15,10 +15,8 @@ rewrites exactly the output it wrote before, so every row counts once.
 - ``stream_ingest``: observation rows ingested batch by batch against the
   stored dimensions; verdicts and facts are appended per batch.
 
-Without a ``lateness`` bound the de-duplication state keeps every change
-sequence number seen, which makes results exact however late an edit comes;
-with one, state older than the watermark is dropped (and so are edits later
-than the bound).
+The de-duplication state keeps every change sequence number seen, so results
+are exact however late an edit comes.
 """
 
 from __future__ import annotations
@@ -32,7 +30,7 @@ from canopy.sources.store import Store
 from canopy.sources.tables import ROW_REF, parquet_row_ref, table_path
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -51,11 +49,11 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if _is_folder(spark, path):
+    if is_folder(spark, path):
         df = reader.parquet(path)
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return df.withColumn(ROW_REF, parquet_row_ref())
+    return df.withColumn(ROW_REF, parquet_row_ref(name))
 
 
 def _run(query) -> None:
@@ -119,16 +117,12 @@ def latest_changes(spark: SparkSession, folder: str, store: Store) -> DataFrame:
     return store.read(version) if version else spark.createDataFrame([], schema)
 
 
-def hourly_changes(spark: SparkSession, folder: str, store: Store, lateness: str | None = None) -> DataFrame:
+def hourly_changes(spark: SparkSession, folder: str, store: Store) -> DataFrame:
     """Run the hourly-count stream to the end of the available input and return the table."""
     feed = read_stream(spark, folder, S.CHANGE_FEED_TABLE)
-    if lateness:
-        feed = feed.withWatermark("changed_at", lateness)
-        unique = feed.dropDuplicatesWithinWatermark(["change_seq"])
-    else:
-        unique = feed.dropDuplicates(["change_seq"])
     counts = (
-        unique.groupBy(F.window("changed_at", "1 hour").alias("w"), "sheet", "op")
+        feed.dropDuplicates(["change_seq"])
+        .groupBy(F.window("changed_at", "1 hour").alias("w"), "sheet", "op")
         .agg(F.count(F.lit(1)).alias("changes"))
         .select(F.col("w.start").alias("window_start"), "sheet", "op", "changes")
     )
