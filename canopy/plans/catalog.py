@@ -46,7 +46,8 @@ _SHARED: dict[tuple[str, str, str], Catalog] = {}
 
 def sheets_version(spark: SparkSession, folder: str) -> str:
     """Changes whenever a file of the sheet tables or of the change feed does."""
-    return table_version(spark, [table_path(folder, name) for name in (*S.SHEET_TABLES.values(), S.CHANGE_FEED_TABLE)])
+    names = (*S.SHEET_TABLES.values(), S.COMMON_NAME.table, S.SPECIES_LOCATION.table, S.CHANGE_FEED_TABLE)
+    return table_version(spark, [table_path(folder, name) for name in names])
 
 
 class Catalog:

@@ -7,6 +7,8 @@ directory, and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from canopy.operators.observations import all_facts, facts_of_kind, ingest_summa
 from canopy.plans.catalog import Catalog
 from canopy.session import job_dir
 from canopy.sources.store import Store
-from canopy.sources.tables import table_path, table_version
+from canopy.sources.tables import read_table, table_path, table_version
 from canopy.streaming import feeds
 
 
@@ -718,44 +720,79 @@ def update_website(spark: SparkSession, folder: str, edits: DataFrame | None = N
     )
 
 
-def _extra_load(spark: SparkSession, folder: str, spec: S.DimensionSpec, sheet: DataFrame) -> DataFrame:
-    """Load a sheet outside the import under the loaded species; table and rejects written."""
+def _species_sheet(spark: SparkSession, folder: str, spec: S.DimensionSpec) -> DataFrame:
+    """Load a sheet of names or places under the loaded species, once per catalogue.
+
+    Returns the loaded rows with the names of their species.
+    """
     cat = _catalog(spark, folder)
-    parents = {"genus": cat.table("genus"), "species": cat.table("species")}
-    result = load_dimension(spec, sheet, parents)
-    verdicts = cat.store.write(f"loads/{spec.target}", result.verdicts, partition_by="accepted")
-    return result_from_verdicts(verdicts).table
+    if spec.target not in cat.derived:
+        parents = {"genus": cat.table("genus"), "species": cat.table("species")}
+        result = load_dimension(spec, read_table(spark, folder, spec.table), parents)
+        verdicts = cat.store.write(f"loads/{spec.target}", result.verdicts, partition_by="accepted")
+        cat.derived[spec.target] = result_from_verdicts(verdicts).table
+    named = views.species_view(cat.table("species"), cat.table("genus")).select("species_id", "genus_name", "species_name")
+    return cat.derived[spec.target].join(named, "species_id")
 
 
-def load_common_name(spark: SparkSession, folder: str, sheet: DataFrame) -> DataFrame:
+def load_common_name(spark: SparkSession, folder: str) -> DataFrame:
     """Vernacular names, each unique across all species and belonging to one species.
 
-    ``sheet`` has genus_name, species_name, name, source_name and optionally
-    common_name_id.  Rows naming no loaded species are rejected, and of rows
-    sharing a name one is kept and the others are rejected as repeated keys.
+    Rows naming no loaded species are rejected, and of rows sharing a name one
+    is kept and the others are rejected as repeated keys.
     """
-    table = _extra_load(spark, folder, S.COMMON_NAME, sheet)
-    cat = _catalog(spark, folder)
-    named = views.species_view(cat.table("species"), cat.table("genus")).select("species_id", "genus_name", "species_name")
-    return table.join(named, "species_id", "left").select(
+    return _species_sheet(spark, folder, S.COMMON_NAME).select(
         "name", "genus_name", "species_name", "common_name_id", "source_name", "copies"
     )
 
 
-def load_species_location(spark: SparkSession, folder: str, sheet: DataFrame) -> DataFrame:
-    """One geometry per species and location type; the geometry is kept as opaque bytes.
-
-    ``sheet`` has genus_name, species_name, type, geom (binary), source_name
-    and optionally species_location_id.
-    """
-    table = _extra_load(spark, folder, S.SPECIES_LOCATION, sheet)
-    cat = _catalog(spark, folder)
-    named = views.species_view(cat.table("species"), cat.table("genus")).select("species_id", "genus_name", "species_name")
-    return table.join(named, "species_id", "left").select(
+def load_species_location(spark: SparkSession, folder: str) -> DataFrame:
+    """One geometry per species and location type; the geometry is kept as opaque bytes."""
+    return _species_sheet(spark, folder, S.SPECIES_LOCATION).select(
         "genus_name", "species_name", "type", "geom", "species_location_id", "source_name", "copies"
     )
 
 
+def common_name_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded vernacular names with their species and sheet; also the SQL view of that name."""
+    names = load_common_name(spark, folder).select("common_name_id", "genus_name", "species_name", "name", "source_name")
+    views.register_views(spark, {"common_name_view": names})
+    return names
+
+
+def species_location_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded locations with their species and sheet; also the SQL view of that name."""
+    places = load_species_location(spark, folder).select(
+        "species_location_id", "genus_name", "species_name", "type", "geom", "source_name"
+    )
+    views.register_views(spark, {"species_location_view": places})
+    return places
+
+
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Make every view of the catalogue answer SQL by name, and count its rows."""
+    published = {
+        "genus_view": genus_view,
+        "organ_view": organ_view,
+        "unit_view": unit_view,
+        "tag_type_view": tag_type_view,
+        "species_view": species_view,
+        "species_organ_view": species_organ_view,
+        "measurement_view": measurement_view,
+        "publication_view": publication_view,
+        "website_view": website_view,
+        "common_name_view": common_name_view,
+        "species_location_view": species_location_view,
+        "controlled_vocabulary_view": vocabulary_view,
+        "controlled_vocabulary_property_view": vocabulary_fact_view,
+        "cv_property_by_zone": trait_profile,
+    }
+    frames = {name: job(spark, folder) for name, job in published.items()}
+    views.register_views(spark, frames)
+    counts = [df.agg(F.lit(name).alias("view"), F.count(F.lit(1)).alias("rows")) for name, df in frames.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def check_qa_status(spark: SparkSession, folder: str, reviews: DataFrame, column: str = "qa_status") -> DataFrame:
     """Review rows whose status is set but not pending, approved or rejected.
 
