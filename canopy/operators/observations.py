@@ -7,17 +7,20 @@ rejected whole, and the first failing check names its error:
 1. ``precision`` / ``uncertainty`` not a number (invalid_number), ``accessed``
    not a date (invalid_date);
 2. genus, then species; if an organ is given, organ, then the species-organ
-   pair; the cited source; the kind of ``type``; for measurements the unit and
-   the measurement -- all skipped when ``values`` has no token;
-3. per token, left to right: the vocabulary term, or the number;
+   pair; the cited source; the kind of ``type``;
+3. for measurements the unit and the measurement; then per token, left to
+   right: the vocabulary term, or the number;
 4. NULL ``values`` or ``accessed`` (missing_required);
 5. a supplied ``property_input_id`` used twice (duplicate_key).
 
+A row whose ``values`` is the empty string says nothing yet: steps 2 to 4 are
+skipped and it is kept without facts.
+
 Plan shape: the row-level lookups run once per row, before the explode, as
 left joins against lookup tables that are unique on their keys.  Tokens come
-from a narrow ``posexplode``.  Only failing tokens are shuffled (to find each
-row's first failing token), and facts are the tokens minus the rows rejected
-at token level, an anti-join against a small side.
+from a narrow ``posexplode``.  Only references and errors of rows that fail a
+token or repeat an id are shuffled; whole rows meet them in one join, and facts
+of all kinds come from one pass over the tokens of the other rows.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy import schema as S
@@ -62,14 +65,30 @@ class Dimensions:
 
 @dataclass
 class IngestResult:
-    """Everything an ingest produces."""
+    """Every input row with its verdict, and the facts of all kinds."""
 
     verdicts: DataFrame
-    rows: DataFrame
-    rejects: DataFrame
-    vocabulary_facts: DataFrame
-    measurement_facts: DataFrame
-    tag_facts: DataFrame
+    facts: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return accepted_rows(self.verdicts)
+
+    @property
+    def rejects(self) -> DataFrame:
+        return rejected_rows(self.verdicts)
+
+    @property
+    def vocabulary_facts(self) -> DataFrame:
+        return facts_of_kind(self.facts, S.KIND_VOCABULARY)
+
+    @property
+    def measurement_facts(self) -> DataFrame:
+        return facts_of_kind(self.facts, S.KIND_MEASUREMENT)
+
+    @property
+    def tag_facts(self) -> DataFrame:
+        return facts_of_kind(self.facts, S.KIND_TAG)
 
 
 FACT_COMMON = (
@@ -118,7 +137,7 @@ def resolve_rows(spark: SparkSession, rows: DataFrame, dims: Dimensions) -> Data
     df = R.resolve_measurement(df, dims.unit, dims.measurement)
     df = R.lookup(df, R.tag_type_lookup(dims.tag_type), {"type": "name"}, {"tag_type_id": "tag_type_id"})
     df = R.lookup(df, R.zone_terms(dims.vocabulary), {"usda_zone": "zone"}, {"usda_zone_id": "zone_id"})
-    t = F.col("has_tokens")
+    t = F.col("values").isNull() | (F.col("values") != "")
     is_measurement = F.col("kind") == S.KIND_MEASUREMENT
     row_error = (
         F.when(F.col("precision").isNotNull() & ~is_number("precision"), S.INVALID_NUMBER)
@@ -128,9 +147,10 @@ def resolve_rows(spark: SparkSession, rows: DataFrame, dims: Dimensions) -> Data
         .when(t & F.col("organ_error").isNotNull(), F.col("organ_error"))
         .when(t & F.col("source_error").isNotNull(), F.col("source_error"))
         .when(t & F.col("kind_error").isNotNull(), F.col("kind_error"))
-        .when(t & is_measurement & F.col("measurement_error").isNotNull(), F.col("measurement_error"))
+        .when(F.col("has_tokens") & is_measurement & F.col("measurement_error").isNotNull(), F.col("measurement_error"))
     )
-    return df.withColumn("row_error", row_error)
+    missing = F.col("values").isNull() | (F.col("accessed").isNull() & (F.col("values") != ""))
+    return df.withColumn("row_error", row_error).withColumn("missing", missing)
 
 
 def explode_tokens(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -151,6 +171,7 @@ def explode_tokens(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame:
         "tag_type_id",
         "precision_value",
         "uncertainty_value",
+        "missing",
     ]
     tok = resolved.filter(F.col("row_error").isNull() & F.col("has_tokens")).select(
         *cols, F.posexplode("tokens").alias("pos", "token")
@@ -169,35 +190,28 @@ def explode_tokens(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return tok.withColumn("token_error", token_error)
 
 
-def judge_rows(resolved: DataFrame, tokens: DataFrame, unique_ids: bool = True) -> DataFrame:
-    """The verdict of every input row: ``error`` is NULL for accepted rows."""
+def late_failures(resolved: DataFrame, tokens: DataFrame, unique_ids: bool = True) -> DataFrame:
+    """``row_ref`` and ``late_error`` of rows that pass the row-level checks and fail on a token or a repeated id."""
     bad = (
         tokens.filter(F.col("token_error").isNotNull())
         .groupBy(ROW_REF)
-        .agg(F.min_by("token_error", "pos").alias("token_error"))
-    )
-    v = resolved.join(bad, ROW_REF, "left")
-    missing = F.col("values").isNull() | F.col("accessed").isNull()
-    v = v.withColumn(
-        "error",
-        F.coalesce(F.col("row_error"), F.col("token_error"), F.when(missing, F.lit(S.MISSING_REQUIRED))),
+        .agg(F.min_by("token_error", "pos").alias("late_error"))
     )
     if not unique_ids:
-        return v
-    # A supplied id may be stored once: among otherwise accepted rows, only the
-    # ids seen twice or more are shuffled back, each with its one winner.
-    supplied = v.filter(F.col("error").isNull() & F.col("property_input_id").isNotNull())
+        return bad
+    # A supplied id may be stored once: of the rows that pass all else, the first keeps it.
+    supplied = (
+        resolved.filter(F.col("row_error").isNull() & ~F.col("missing") & F.col("property_input_id").isNotNull())
+        .select(ROW_REF, "property_input_id")
+        .join(bad, ROW_REF, "left_anti")
+    )
     repeated = (
         supplied.groupBy("property_input_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.min(ROW_REF).alias("_winner"))
         .filter(F.col("_n") > 1)
-        .drop("_n")
     )
-    # Counting this side to bound it would recompute every token; a shared id
-    # held by many rows is left to AQE, which splits the skewed partition.
-    v = v.join(repeated, "property_input_id", "left")
-    loser = F.col("_winner").isNotNull() & (F.col(ROW_REF) != F.col("_winner")) & F.col("error").isNull()
-    return v.withColumn("error", F.when(loser, F.lit(S.DUPLICATE_KEY)).otherwise(F.col("error"))).drop("_winner")
+    losers = supplied.join(repeated, "property_input_id").filter(F.col(ROW_REF) != F.col("_winner"))
+    return bad.unionByName(losers.select(ROW_REF, F.lit(S.DUPLICATE_KEY).alias("late_error")))
 
 
 # Columns of each fact table beyond the common ones.
@@ -208,20 +222,20 @@ FACT_SPECIFIC = {
 }
 
 
-def all_facts(vocab: DataFrame, numeric: DataFrame, tags: DataFrame) -> DataFrame:
-    """The three fact tables as one, with a ``kind`` column (for one write)."""
-    out = vocab.withColumn("kind", F.lit(S.KIND_VOCABULARY))
-    out = out.unionByName(numeric.withColumn("kind", F.lit(S.KIND_MEASUREMENT)), allowMissingColumns=True)
-    return out.unionByName(tags.withColumn("kind", F.lit(S.KIND_TAG)), allowMissingColumns=True)
-
-
 def facts_of_kind(facts: DataFrame, kind: str) -> DataFrame:
     """One fact table out of the combined facts."""
     return facts.filter(F.col("kind") == kind).select(*FACT_COMMON, *FACT_SPECIFIC[kind])
 
 
-def _facts(tokens: DataFrame, kind: str, specific: list) -> DataFrame:
-    common = [
+def facts_from_tokens(tokens: DataFrame, failures: DataFrame) -> DataFrame:
+    """Facts of all kinds, one per token of an accepted row; columns of other kinds are NULL."""
+
+    def only(kind: str, value: Column | str, name: str) -> Column:
+        value = F.col(value) if isinstance(value, str) else value
+        return F.when(F.col("kind") == kind, value).alias(name)
+
+    return tokens.filter(~F.col("missing")).join(failures, ROW_REF, "left_anti").select(
+        "kind",
         mint_id("fact", "input_id", ROW_REF, "pos").alias("property_id"),
         F.col("input_id").alias("property_input_id"),
         "source_name",
@@ -233,29 +247,15 @@ def _facts(tokens: DataFrame, kind: str, specific: list) -> DataFrame:
         "usda_zone_id",
         "pos",
         ROW_REF,
-    ]
-    return tokens.filter(F.col("kind") == kind).select(*common, *specific)
-
-
-def facts_from_tokens(tokens: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three fact tables from the tokens of accepted rows."""
-    refused = verdicts.filter(
-        F.col("error").isNotNull() & F.col("row_error").isNull() & F.col("has_tokens")
-    ).select(ROW_REF)
-    ok = tokens.join(refused, ROW_REF, "left_anti")
-    vocab = _facts(ok, S.KIND_VOCABULARY, ["controlled_vocabulary_id", F.col("type").alias("property")])
-    numeric = _facts(
-        ok,
-        S.KIND_MEASUREMENT,
-        [
-            "measurement_id",
-            to_number("token").alias("measurement_value"),
-            F.col("precision_value").alias("precision"),
-            F.col("uncertainty_value").alias("uncertainty"),
-        ],
+        only(S.KIND_VOCABULARY, "controlled_vocabulary_id", "controlled_vocabulary_id"),
+        only(S.KIND_VOCABULARY, "type", "property"),
+        only(S.KIND_MEASUREMENT, "measurement_id", "measurement_id"),
+        only(S.KIND_MEASUREMENT, to_number("token"), "measurement_value"),
+        only(S.KIND_MEASUREMENT, "precision_value", "precision"),
+        only(S.KIND_MEASUREMENT, "uncertainty_value", "uncertainty"),
+        only(S.KIND_TAG, "tag_type_id", "tag_type_id"),
+        only(S.KIND_TAG, "token", "tag_value"),
     )
-    tags = _facts(ok, S.KIND_TAG, ["tag_type_id", F.col("token").alias("tag_value")])
-    return vocab, numeric, tags
 
 
 VERDICT_COLUMNS = (
@@ -299,13 +299,14 @@ def ingest(
     prepared = prepare_rows(obs, id_namespace)
     resolved = materialize("resolved", resolve_rows(spark, prepared, dims))
     tokens = explode_tokens(resolved, dims.vocabulary)
-    judged = judge_rows(resolved, tokens, unique_ids)
+    failures = materialize("failures", late_failures(resolved, tokens, unique_ids))
+    missing = F.when(F.col("missing"), F.lit(S.MISSING_REQUIRED))
+    judged = resolved.join(failures, ROW_REF, "left").withColumn("error", F.coalesce("row_error", "late_error", missing))
     verdicts = materialize(
         "verdicts",
         judged.select(*VERDICT_COLUMNS, *[c for c in S.OBSERVATION_COLUMNS if c not in VERDICT_COLUMNS]),
     )
-    vocab, numeric, tags = facts_from_tokens(tokens, verdicts)
-    return IngestResult(verdicts, accepted_rows(verdicts), rejected_rows(verdicts), vocab, numeric, tags)
+    return IngestResult(verdicts, facts_from_tokens(tokens, failures))
 
 
 def accepted_rows(verdicts: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql.window import Window
 from canopy import schema as S
 from canopy.functions.columns import url_form, zone_sort_key
 from canopy.operators.resolve import lookup
-from canopy.operators.views import species_view
+from canopy.operators.views import citation_names, named_vocabulary_facts, species_view
+from canopy.sources.tables import ROW_REF
 
 TOLERANCE_TRAITS = (
     ("shade_tolerance", "shade_tolerance", "shade_sources"),
@@ -42,8 +43,6 @@ def trait_profile(named_vocabulary_facts: DataFrame) -> DataFrame:
 
 def trait_profile_from_ids(vocabulary_facts: DataFrame, dims) -> DataFrame:
     """``trait_profile`` computed on ids first: distinct triples, then names."""
-    from canopy.operators.views import named_vocabulary_facts
-
     triples = vocabulary_facts.select("species_id", "species_organ_id", "controlled_vocabulary_id").distinct()
     return trait_profile(named_vocabulary_facts(triples, dims))
 
@@ -55,8 +54,6 @@ def trait_profile_by_zone(vocabulary_facts: DataFrame, dims) -> DataFrame:
     Distinct (species, pair, term, zone) ids are taken before any name is
     joined, so the name lookups see one row per combination.
     """
-    from canopy.operators.views import named_vocabulary_facts
-
     quads = vocabulary_facts.select(
         "species_id", "species_organ_id", "controlled_vocabulary_id", "usda_zone_id"
     ).distinct()
@@ -123,24 +120,32 @@ def species_zone_grid(species: DataFrame, genus: DataFrame, vocabulary: DataFram
     return sp.select("species_id", "genus_name", "species_name", F.explode(zone_list(vocabulary)).alias("usda_zone"))
 
 
-def species_tolerance_by_zone(
-    grid: DataFrame, named_vocabulary_facts: DataFrame, named_measurement_facts: DataFrame
-) -> DataFrame:
+def species_tolerance_by_zone(grid: DataFrame, facts: DataFrame, verdicts: DataFrame, dims) -> DataFrame:
     """Per species and zone: tolerance terms and sources, limits as (value, unit, source).
 
-    A fact applies to its own zone, or to every zone when it names none.  The
-    facts are aggregated once per (species, zone or none); each grid row then
+    A fact applies to the zone its row names, or to every zone when the row
+    names none; a row naming a zone that is not registered applies to no zone.
+    Only facts of the reported traits are read, made distinct on ids and then
+    named.  They are aggregated once per (species, zone or none); each grid row
     unions its zone's aggregate with the zone-free one, so no fact is copied
     across zones before aggregating.
     """
+    elsewhere = verdicts.filter(F.col("usda_zone").isNotNull() & F.col("usda_zone_id").isNull()).select(ROW_REF)
+    limits = dims.measurement.filter(F.col("name").isin(*LIMIT_TRAITS)).select("measurement_id")
+    ids = ("species_id", "usda_zone_id", "publication_id", "website_id")
+    terms = facts.filter(F.col("property").isin(*[t for t, _, _ in TOLERANCE_TRAITS])).join(elsewhere, ROW_REF, "left_anti")
+    numbers = facts.join(limits, "measurement_id", "left_semi").join(elsewhere, ROW_REF, "left_anti")
+    cited = (dims.publication, dims.website, dims.vocabulary)
+    terms = citation_names(terms.select(*ids, "property", "controlled_vocabulary_id").distinct(), *cited)
+    terms = lookup(terms, dims.vocabulary, {"controlled_vocabulary_id": "controlled_vocabulary_id"}, {"value": "value"})
+    numbers = citation_names(numbers.select(*ids, "measurement_id", "measurement_value").distinct(), *cited)
+    numbers = lookup(numbers, dims.measurement, {"measurement_id": "measurement_id"}, {"property": "name", "_unit": "unit_id"})
+    numbers = lookup(numbers, dims.unit, {"_unit": "unit_id"}, {"unit": "name"})
+
     source = fact_source()
-    cat = named_vocabulary_facts.select("species_id", "usda_zone", "property", "value", source.alias("source"))
-    num = named_measurement_facts.select(
-        "species_id",
-        "usda_zone",
-        F.col("measurement").alias("property"),
-        F.struct(F.col("value").alias("value"), F.col("unit").alias("unit"), source.alias("source")).alias("limit"),
-    )
+    cat = terms.select("species_id", "usda_zone", "property", "value", source.alias("source"))
+    limit = F.struct(F.col("measurement_value").alias("value"), "unit", source.alias("source"))
+    num = numbers.select("species_id", "usda_zone", "property", limit.alias("limit"))
     cat_aggs = []
     for trait, out_name, src_name in TOLERANCE_TRAITS:
         hit = F.col("property") == trait
@@ -149,9 +154,8 @@ def species_tolerance_by_zone(
             F.collect_set(F.when(hit, F.col("source"))).alias(src_name),
         ]
     num_aggs = [F.collect_set(F.when(F.col("property") == t, F.col("limit"))).alias(t) for t in LIMIT_TRAITS]
-    cat_traits = [t for t, _, _ in TOLERANCE_TRAITS]
-    cat_g = cat.filter(F.col("property").isin(cat_traits)).groupBy("species_id", "usda_zone").agg(*cat_aggs)
-    num_g = num.filter(F.col("property").isin(list(LIMIT_TRAITS))).groupBy("species_id", "usda_zone").agg(*num_aggs)
+    cat_g = cat.groupBy("species_id", "usda_zone").agg(*cat_aggs)
+    num_g = num.groupBy("species_id", "usda_zone").agg(*num_aggs)
     # Zone-free facts group under a NULL zone, so the keys are compared
     # null-safely: each (species, zone or none) appears once.
     n = num_g.select(F.col("species_id").alias("_s"), F.col("usda_zone").alias("_z"), *LIMIT_TRAITS)
@@ -179,73 +183,80 @@ def species_tolerance_by_zone(
     return out.select("genus_name", "species_name", "usda_zone", *cols)
 
 
-def _all_facts(vocab: DataFrame, numeric: DataFrame, tags: DataFrame) -> DataFrame:
-    """The three named fact tables in one relation of (kind, trait, species, source)."""
-    pick = ["genus_name", "species_name", "publication_doi", "website_url"]
-    return (
-        vocab.select(F.lit(S.KIND_VOCABULARY).alias("kind"), F.col("property").alias("trait"), *pick)
-        .unionByName(numeric.select(F.lit(S.KIND_MEASUREMENT).alias("kind"), F.col("measurement").alias("trait"), *pick))
-        .unionByName(tags.select(F.lit(S.KIND_TAG).alias("kind"), F.col("tag").alias("trait"), *pick))
-    )
+TRAIT_IDS = ("kind", "property", "measurement_id", "tag_type_id")
+
 
+def _trait_names(grouped: DataFrame, dims) -> DataFrame:
+    """Adds ``trait``, the name behind the trait ids of facts grouped on ``TRAIT_IDS``."""
+    out = lookup(grouped, dims.measurement, {"measurement_id": "measurement_id"}, {"_measurement": "name"})
+    out = lookup(out, dims.tag_type, {"tag_type_id": "tag_type_id"}, {"_tag": "name"})
+    return out.withColumn("trait", F.coalesce("property", "_measurement", "_tag"))
 
-def trait_coverage(vocab: DataFrame, numeric: DataFrame, tags: DataFrame) -> DataFrame:
+
+def trait_coverage(facts: DataFrame, dims) -> DataFrame:
     """Per kind and trait: distinct species, facts (repeats included), distinct sources."""
-    facts = _all_facts(vocab, numeric, tags)
-    return facts.groupBy("kind", "trait").agg(
-        F.count_distinct("genus_name", "species_name").alias("species"),
-        F.count(F.lit(1)).alias("facts"),
+    ids = ("species_id", "publication_id", "website_id")
+    counted = _trait_names(facts.groupBy(*TRAIT_IDS, *ids).agg(F.count(F.lit(1)).alias("n")), dims)
+    return citation_names(counted, dims.publication, dims.website, dims.vocabulary).groupBy("kind", "trait").agg(
+        F.count_distinct("species_id").alias("species"),
+        F.sum("n").alias("facts"),
         F.count_distinct(fact_source()).alias("sources"),
     )
 
 
-def approx_species_per_trait(vocab: DataFrame, numeric: DataFrame, tags: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per kind and trait: HyperLogLog++ estimate of distinct species."""
-    facts = _all_facts(vocab, numeric, tags)
-    species = F.concat_ws("\t", F.col("genus_name"), F.col("species_name"))
-    return facts.groupBy("kind", "trait").agg(F.approx_count_distinct(species, rsd).alias("species_estimate"))
+def approx_species_per_trait(facts: DataFrame, dims, log2_registers: int = 14) -> DataFrame:
+    """Per kind and trait: an estimate of distinct species, from sketches merged by trait name."""
+    sketches = facts.groupBy(*TRAIT_IDS).agg(F.hll_sketch_agg("species_id", log2_registers).alias("sketch"))
+    return _trait_names(sketches, dims).groupBy("kind", "trait").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("species_estimate")
+    )
 
 
-def citation_counts(vocab: DataFrame, numeric: DataFrame, tags: DataFrame) -> DataFrame:
+def citation_counts(facts: DataFrame, dims) -> DataFrame:
     """Per cited publication (by DOI) or website (by registered URL): facts and species."""
-    facts = _all_facts(vocab, numeric, tags)
+    counted = facts.groupBy("publication_id", "website_id").agg(
+        F.count(F.lit(1)).alias("facts"), F.count_distinct("species_id").alias("species")
+    )
+    named = citation_names(counted, dims.publication, dims.website, dims.vocabulary)
     kind = F.when(F.col("publication_doi").isNotNull(), "publication").otherwise("website")
-    return (
-        facts.filter(fact_source().isNotNull())
-        .groupBy(kind.alias("source_kind"), fact_source().alias("source"))
-        .agg(
-            F.count(F.lit(1)).alias("facts"),
-            F.count_distinct("genus_name", "species_name").alias("species"),
-        )
+    return named.filter(fact_source().isNotNull()).select(
+        kind.alias("source_kind"), fact_source().alias("source"), "facts", "species"
     )
 
 
-def numeric_trait_summary(numeric: DataFrame) -> DataFrame:
+def _measurement_names(grouped: DataFrame, dims) -> DataFrame:
+    """Adds measurement and unit names to facts grouped by measurement (an ingest uses one id per name and unit)."""
+    out = lookup(grouped, dims.measurement, {"measurement_id": "measurement_id"}, {"measurement": "name", "_unit": "unit_id"})
+    return lookup(out, dims.unit, {"_unit": "unit_id"}, {"unit": "name"})
+
+
+def numeric_trait_summary(measurement_facts: DataFrame, dims) -> DataFrame:
     """Per measurement and unit: facts, min, max and mean, NaN left out of the statistics."""
-    v = F.when(~F.isnan("value"), F.col("value"))
-    return numeric.groupBy("measurement", "unit").agg(
+    v = F.when(~F.isnan("measurement_value"), F.col("measurement_value"))
+    grouped = measurement_facts.groupBy("measurement_id").agg(
         F.count(F.lit(1)).alias("facts"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
         F.avg(v).alias("mean_value"),
     )
+    columns = ("measurement", "unit", "facts", "min_value", "max_value", "mean_value")
+    return _measurement_names(grouped, dims).select(*columns)
 
 
-def numeric_trait_quantiles(numeric: DataFrame, accuracy: int = 10000) -> DataFrame:
+def numeric_trait_quantiles(measurement_facts: DataFrame, dims, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles per measurement and unit (NaN left out)."""
-    q = F.percentile_approx("value", [0.1, 0.5, 0.9], accuracy)
-    return (
-        numeric.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-        .groupBy("measurement", "unit")
-        .agg(q.alias("_q"))
-        .select("measurement", "unit", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
+    q = F.percentile_approx("measurement_value", [0.1, 0.5, 0.9], accuracy).alias("_q")
+    grouped = measurement_facts.filter(~F.isnan("measurement_value")).groupBy("measurement_id").agg(q)
+    return _measurement_names(grouped, dims).select(
+        "measurement", "unit", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p10", "p50", "p90"))]
     )
 
 
-def conflicting_values(vocab: DataFrame) -> DataFrame:
+def conflicting_values(vocabulary_facts: DataFrame, dims) -> DataFrame:
     """Species, organ and trait groups where several sources report several values."""
+    ids = ("species_id", "species_organ_id", "controlled_vocabulary_id", "publication_id", "website_id")
     keys = ["genus_name", "species_name", "organ_name", "property"]
-    g = vocab.groupBy(*keys).agg(
+    g = named_vocabulary_facts(vocabulary_facts.select(*ids).distinct(), dims).groupBy(*keys).agg(
         F.array_sort(F.collect_set("value")).alias("values"),
         F.count_distinct(fact_source()).alias("sources"),
     )

@@ -4,20 +4,16 @@ Every function adds id and error columns to a whole DataFrame.  Lookup sides
 are first made unique on their join key (ties go to the smallest id), so a
 left join never adds or drops rows.
 
-A lookup side is broadcast only behind a size check: its rows are counted
-(cheap, as sides are built from written dimension tables) and multiplied by a
-generous width per column, and the side is broadcast when that bound is under
-the session's ``spark.sql.autoBroadcastJoinThreshold``.  A larger side is
-joined by shuffle, with AQE splitting skewed probe keys (one species may hold
-a third of all observation rows).  Spark's own planner cannot see that the
-name lookups are small, since it sizes a join of two tables as the product of
-their sizes, and would shuffle the whole probe side before AQE could react.
+Every lookup side is one stored table, or an aggregate of one, so Spark knows its
+size from the files and broadcasts it only under the session's
+``spark.sql.autoBroadcastJoinThreshold``.  A larger side is joined by shuffle,
+with AQE splitting skewed probe keys (one species may hold a third of all
+observation rows).  Names two tables away take two lookups instead of a joined
+side: Spark sizes a join of two tables as the product of their sizes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,40 +31,6 @@ def unique_lookup(dim: DataFrame, keys: list[str], id_col: str, **extra: str) ->
     )
 
 
-# Upper bounds of the in-memory width of one value, by type; text is taken
-# as 64 bytes, well above the ids and names these lookups hold.
-_WIDTH = {"string": 64, "boolean": 1, "int": 4, "date": 4, "bigint": 8, "double": 8, "timestamp": 8}
-_ROW_COUNTS: dict[tuple[str, int], int] = {}
-
-
-def _threshold_bytes(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes (-1 when broadcasting is off)."""
-    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
-            return int(text[: -len(suffix)]) * units[suffix]
-    return int(text)
-
-
-def size_bound(dim: DataFrame) -> int:
-    """An upper bound of the bytes ``dim`` takes: counted rows times widest row."""
-    spark = dim.sparkSession
-    key = (spark.sparkContext.applicationId, dim.semanticHash())
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = dim.count()
-    width = sum(_WIDTH.get(f.dataType.simpleString(), 256) for f in dim.schema.fields) + 16
-    return _ROW_COUNTS[key] * width
-
-
-def small_side(dim: DataFrame) -> DataFrame:
-    """``dim`` marked for broadcast when its size bound is under the threshold."""
-    limit = _threshold_bytes(dim.sparkSession)
-    if limit > 0 and size_bound(dim) <= limit:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup(
     df: DataFrame,
     dim: DataFrame,
@@ -79,13 +41,11 @@ def lookup(
 
     ``on`` maps columns of ``df`` to key columns of ``dim``; ``take`` maps new
     column names to the ``dim`` columns to bring along.  A NULL key never
-    matches.  ``dim`` is broadcast when it is provably small (``small_side``).
+    matches.
     """
-    right = small_side(
-        dim.select(
-            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(on.values())],
-            *[F.col(c).alias(a) for a, c in take.items()],
-        )
+    right = dim.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(on.values())],
+        *[F.col(c).alias(a) for a, c in take.items()],
     )
     cond = None
     for i, left_col in enumerate(on):
@@ -208,7 +168,8 @@ def resolve_data_source(
 
 def vocabulary_types(spark: SparkSession) -> DataFrame:
     """The seeded trait types of the controlled vocabulary, one row each."""
-    return spark.createDataFrame([(t,) for t in S.SEEDED_VOCABULARY_TYPES], "name string")
+    names = F.array(*[F.lit(t) for t in S.SEEDED_VOCABULARY_TYPES])
+    return spark.sql("SELECT 1").select(F.explode(names).alias("name"))
 
 
 def property_kinds(spark: SparkSession, measurement: DataFrame, tag_type: DataFrame) -> DataFrame:
@@ -234,13 +195,6 @@ def classify_property(
     return out.withColumn("kind_error", F.when(F.col("kind").isNull(), S.UNKNOWN_TYPE))
 
 
-def measurement_lookup(measurement: DataFrame, unit: DataFrame) -> DataFrame:
-    """Measurements unique on (name, unit name), the smallest id for repeats."""
-    u = unit.select(F.col("unit_id").alias("_uid"), F.col("name").alias("unit"))
-    named = measurement.join(u, measurement["unit_id"] == u["_uid"], "inner").select("name", "unit", "measurement_id")
-    return unique_lookup(named, ["name", "unit"], "measurement_id")
-
-
 def resolve_measurement(
     df: DataFrame,
     unit: DataFrame,
@@ -252,8 +206,8 @@ def resolve_measurement(
     out = lookup(df, unit.select("name", "unit_id"), {unit_col: "name"}, {"unit_id": "unit_id"})
     out = lookup(
         out,
-        measurement_lookup(measurement, unit),
-        {type_col: "name", unit_col: "unit"},
+        unique_lookup(measurement, ["name", "unit_id"], "measurement_id"),
+        {type_col: "name", "unit_id": "unit_id"},
         {"measurement_id": "measurement_id"},
     )
     return out.withColumn(
@@ -280,13 +234,3 @@ def zone_terms(vocabulary: DataFrame) -> DataFrame:
     return vocabulary.filter(F.col("type") == S.ZONE_TYPE).select(
         F.col("value").alias("zone"), F.col("controlled_vocabulary_id").alias("zone_id")
     )
-
-
-def resolve_names(df: DataFrame, column: str, dim: DataFrame, id_col: str, as_col: str) -> DataFrame:
-    """Generic name lookup against a dimension that is unique on ``name``."""
-    return lookup(df, dim.select("name", id_col), {column: "name"}, {as_col: id_col})
-
-
-def columns_except(df: DataFrame, drop: Iterable[str]) -> list[str]:
-    dropped = set(drop)
-    return [c for c in df.columns if c not in dropped]

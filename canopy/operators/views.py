@@ -120,13 +120,16 @@ def register_views(spark: SparkSession, views: dict[str, DataFrame], prefix: str
 
 
 def _subject_names(facts: DataFrame, species: DataFrame, genus: DataFrame, species_organ: DataFrame, organ: DataFrame) -> DataFrame:
-    sp = species_view(species, genus).select("species_id", "genus_name", "species_name")
-    out = lookup(facts, sp, {"species_id": "species_id"}, {"genus_name": "genus_name", "species_name": "species_name"})
-    pairs = lookup(species_organ.select("species_organ_id", "organ_id"), organ, {"organ_id": "organ_id"}, {"organ_name": "name"})
-    return lookup(out, pairs, {"species_organ_id": "species_organ_id"}, {"organ_name": "organ_name"})
+    out = lookup(facts, species, {"species_id": "species_id"}, {"species_name": "name", "_genus": "genus_id"})
+    out = lookup(out, genus, {"_genus": "genus_id"}, {"genus_name": "name"})
+    if "species_organ_id" not in facts.columns:
+        return out.drop("_genus")
+    out = lookup(out, species_organ, {"species_organ_id": "species_organ_id"}, {"_organ": "organ_id"})
+    return lookup(out, organ, {"_organ": "organ_id"}, {"organ_name": "name"}).drop("_genus", "_organ")
 
 
-def _citation_names(facts: DataFrame, publication: DataFrame, website: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def citation_names(facts: DataFrame, publication: DataFrame, website: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Adds what facts cite, and the hardiness zone their row names."""
     if "publication_id" not in facts.columns:
         return facts
     out = lookup(
@@ -136,6 +139,8 @@ def _citation_names(facts: DataFrame, publication: DataFrame, website: DataFrame
         {"publication_doi": "doi", "publication_title": "title"},
     )
     out = lookup(out, website, {"website_id": "website_id"}, {"website_url": "url"})
+    if "usda_zone_id" not in facts.columns:
+        return out
     zones = vocabulary.select("controlled_vocabulary_id", "value")
     return lookup(out, zones, {"usda_zone_id": "controlled_vocabulary_id"}, {"usda_zone": "value"})
 
@@ -145,15 +150,15 @@ def named_vocabulary_facts(facts: DataFrame, dims) -> DataFrame:
     out = _subject_names(facts.drop("property"), dims.species, dims.genus, dims.species_organ, dims.organ)
     terms = dims.vocabulary.select("controlled_vocabulary_id", "type", "value")
     out = lookup(out, terms, {"controlled_vocabulary_id": "controlled_vocabulary_id"}, {"property": "type", "value": "value"})
-    return _citation_names(out, dims.publication, dims.website, dims.vocabulary)
+    return citation_names(out, dims.publication, dims.website, dims.vocabulary)
 
 
 def named_measurement_facts(facts: DataFrame, dims) -> DataFrame:
     """Numeric facts with species, organ, measurement and unit names."""
     out = _subject_names(facts, dims.species, dims.genus, dims.species_organ, dims.organ)
-    m = measurement_view(dims.measurement, dims.unit).select("measurement_id", "name", "unit")
-    out = lookup(out, m, {"measurement_id": "measurement_id"}, {"measurement": "name", "unit": "unit"})
-    return _citation_names(out, dims.publication, dims.website, dims.vocabulary).withColumn(
+    out = lookup(out, dims.measurement, {"measurement_id": "measurement_id"}, {"measurement": "name", "_unit": "unit_id"})
+    out = lookup(out, dims.unit, {"_unit": "unit_id"}, {"unit": "name"}).drop("_unit")
+    return citation_names(out, dims.publication, dims.website, dims.vocabulary).withColumn(
         "value", F.col("measurement_value")
     )
 
@@ -163,7 +168,7 @@ def named_tag_facts(facts: DataFrame, dims) -> DataFrame:
     out = _subject_names(facts, dims.species, dims.genus, dims.species_organ, dims.organ)
     tags = dims.tag_type.select("tag_type_id", "name")
     out = lookup(out, tags, {"tag_type_id": "tag_type_id"}, {"tag": "name"})
-    return _citation_names(out, dims.publication, dims.website, dims.vocabulary).withColumn(
+    return citation_names(out, dims.publication, dims.website, dims.vocabulary).withColumn(
         "value", F.col("tag_value")
     )
 

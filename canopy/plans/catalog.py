@@ -22,15 +22,7 @@ from pyspark.sql import functions as F
 from canopy import schema as S
 from canopy.operators.ledger import register_sheets, sheet_counts
 from canopy.operators.load import LoadResult, load_dimension, result_from_verdicts
-from canopy.operators.observations import (
-    Dimensions,
-    IngestResult,
-    accepted_rows,
-    all_facts,
-    facts_of_kind,
-    ingest,
-    rejected_rows,
-)
+from canopy.operators.observations import Dimensions, IngestResult, ingest
 from canopy.session import work_dir
 from canopy.sources.store import Store
 from canopy.sources.tables import read_table, table_path, table_version
@@ -140,26 +132,16 @@ class Catalog:
                 self.dimensions(),
                 materialize=self.store.materializer("work/ingest"),
             )
-            facts = all_facts(result.vocabulary_facts, result.measurement_facts, result.tag_facts)
             # Files of each kind are ordered by species, so reads filtered on a
             # species skip row groups (what an index on species gives).
-            facts = facts.sortWithinPartitions("kind", "species_id")
+            facts = result.facts.sortWithinPartitions("kind", "species_id")
             self.store.write("tables/facts", facts, partition_by="kind")
             self.store.write_text("done/observation", "observation")
             self._ingest = self._stored_ingest()
         return self._ingest
 
     def _stored_ingest(self) -> IngestResult:
-        verdicts = self.store.read("work/ingest/verdicts")
-        facts = self.store.read("tables/facts")
-        return IngestResult(
-            verdicts=verdicts,
-            rows=accepted_rows(verdicts),
-            rejects=rejected_rows(verdicts),
-            vocabulary_facts=facts_of_kind(facts, S.KIND_VOCABULARY),
-            measurement_facts=facts_of_kind(facts, S.KIND_MEASUREMENT),
-            tag_facts=facts_of_kind(facts, S.KIND_TAG),
-        )
+        return IngestResult(self.store.read("work/ingest/verdicts"), self.store.read("tables/facts"))
 
     def ledger(self) -> DataFrame:
         """The sheet ledger of this import, written once."""

@@ -72,7 +72,7 @@ obs AS MATERIALIZED (
   FROM observation_rows o),
 res AS MATERIALIZED (
   SELECT o.*,
-    COALESCE(len(o.tokens), 0) > 0 AS has_tokens,
+    o."values" IS DISTINCT FROM '' AS says_something,
     {_date('o.accessed')} AS accessed_date,
     CASE WHEN o.genus_name IS NULL OR o.genus_name NOT IN (SELECT name FROM genus) THEN 'unknown_genus'
          WHEN NOT EXISTS (SELECT 1 FROM species s WHERE s.genus_name = o.genus_name AND s.species_name = o.species_name) THEN 'unknown_species'
@@ -83,14 +83,14 @@ res AS MATERIALIZED (
               OR regexp_extract(o.data_source, '^https?://[^/?#]+') IN (SELECT url FROM website)) THEN 'unknown_data_source'
          WHEN o.data_source IS NULL THEN 'unknown_data_source'
          WHEN k.kind IS NULL THEN 'unknown_type'
-         WHEN k.kind = 'measurement' AND (o.unit IS NULL OR o.unit NOT IN (SELECT name FROM unit)) THEN 'unknown_unit'
-         WHEN k.kind = 'measurement' AND NOT EXISTS (SELECT 1 FROM measurement m WHERE m.name = o.type AND m.unit = o.unit) THEN 'unknown_measurement'
+         WHEN o."values" IS NOT NULL AND k.kind = 'measurement' AND (o.unit IS NULL OR o.unit NOT IN (SELECT name FROM unit)) THEN 'unknown_unit'
+         WHEN o."values" IS NOT NULL AND k.kind = 'measurement' AND NOT EXISTS (SELECT 1 FROM measurement m WHERE m.name = o.type AND m.unit = o.unit) THEN 'unknown_measurement'
     END AS lookup_error,
     k.kind
   FROM obs o LEFT JOIN kinds k ON k.name = o.type),
 tok AS (
   SELECT rid, kind, type, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS pos
-  FROM res WHERE has_tokens),
+  FROM res WHERE says_something),
 bad_tok AS (
   SELECT t.rid, arg_min(CASE WHEN t.kind = 'vocabulary' THEN 'unknown_term' ELSE 'invalid_number' END, t.pos) AS token_error
   FROM tok t
@@ -102,9 +102,9 @@ judged AS (
     CASE WHEN r.precision IS NOT NULL AND NOT {_num('r.precision')} THEN 'invalid_number'
          WHEN r.uncertainty IS NOT NULL AND NOT {_num('r.uncertainty')} THEN 'invalid_number'
          WHEN r.accessed IS NOT NULL AND r.accessed_date IS NULL THEN 'invalid_date'
-         WHEN r.has_tokens AND r.lookup_error IS NOT NULL THEN r.lookup_error
-         WHEN r.has_tokens AND b.token_error IS NOT NULL THEN b.token_error
-         WHEN r."values" IS NULL OR r.accessed IS NULL THEN 'missing_required'
+         WHEN r.says_something AND r.lookup_error IS NOT NULL THEN r.lookup_error
+         WHEN r.says_something AND b.token_error IS NOT NULL THEN b.token_error
+         WHEN r.says_something AND (r."values" IS NULL OR r.accessed IS NULL) THEN 'missing_required'
     END AS pre_error
   FROM res r LEFT JOIN bad_tok b ON b.rid = r.rid),
 verdicts AS (
@@ -146,7 +146,7 @@ VOCABULARY_FACTS_SQL = (
     "WITH "
     + VERDICTS_CTE
     + """,
-acc AS (SELECT * FROM verdicts WHERE error IS NULL AND kind = 'vocabulary' AND has_tokens)
+acc AS (SELECT * FROM verdicts WHERE error IS NULL AND kind = 'vocabulary' AND says_something)
 SELECT a.genus_name, a.species_name, a.organ_name, a.type AS property, unnest(a.tokens) AS value,
   CASE WHEN a.data_source IN (SELECT doi FROM publication) THEN a.data_source END AS publication_doi,
   CASE WHEN a.data_source IN (SELECT doi FROM publication) THEN NULL
@@ -169,7 +169,7 @@ MEASUREMENT_FACTS_SQL = (
     "WITH "
     + VERDICTS_CTE
     + f""",
-acc AS (SELECT * FROM verdicts WHERE error IS NULL AND kind = 'measurement' AND has_tokens),
+acc AS (SELECT * FROM verdicts WHERE error IS NULL AND kind = 'measurement' AND says_something),
 a AS (SELECT acc.*, unnest(acc.tokens) AS token FROM acc)
 SELECT a.genus_name, a.species_name, a.organ_name, a.type AS measurement, a.unit,
   TRY_CAST(trim(a.token) AS DOUBLE) AS value,
@@ -186,7 +186,7 @@ TAG_FACTS_SQL = (
     "WITH "
     + VERDICTS_CTE
     + f""",
-acc AS (SELECT * FROM verdicts WHERE error IS NULL AND kind = 'tag' AND has_tokens),
+acc AS (SELECT * FROM verdicts WHERE error IS NULL AND kind = 'tag' AND says_something),
 a AS (SELECT acc.*, unnest(acc.tokens) AS token FROM acc)
 SELECT a.genus_name, a.species_name, a.organ_name, a.type AS tag, a.token AS value,
   CASE WHEN a.usda_zone IN (SELECT value FROM vocabulary WHERE type = 'usda_zone') THEN a.usda_zone END AS usda_zone,
@@ -224,7 +224,7 @@ TOP_SPECIES_BY_FACTS_SQL = (
     + """,
 n AS (
   SELECT genus_name, species_name, sum(len(tokens))::BIGINT AS facts
-  FROM verdicts WHERE error IS NULL AND has_tokens GROUP BY genus_name, species_name)
+  FROM verdicts WHERE error IS NULL AND says_something GROUP BY genus_name, species_name)
 SELECT (row_number() OVER (ORDER BY facts DESC, genus_name, species_name))::INTEGER AS rank,
   genus_name, species_name, facts
 FROM n ORDER BY facts DESC, genus_name, species_name LIMIT 20
@@ -236,7 +236,7 @@ TRAIT_COVERAGE_SQL = (
     "WITH "
     + VERDICTS_CTE
     + f""",
-acc AS (SELECT * FROM verdicts WHERE error IS NULL AND has_tokens),
+acc AS (SELECT * FROM verdicts WHERE error IS NULL AND says_something),
 a AS (SELECT acc.*, unnest(acc.tokens) AS token FROM acc),
 c AS (SELECT a.kind, a.type AS trait, a.genus_name, a.species_name, {_CITATION} FROM a)
 SELECT kind, trait, count(DISTINCT (genus_name, species_name))::BIGINT AS species,
@@ -248,7 +248,7 @@ FROM c GROUP BY kind, trait
 
 # Facts of all three kinds with their kind, trait and cited source.
 _ALL_FACTS_CTE = f""",
-acc_all AS (SELECT * FROM verdicts WHERE error IS NULL AND has_tokens),
+acc_all AS (SELECT * FROM verdicts WHERE error IS NULL AND says_something),
 a AS (SELECT acc_all.*, unnest(acc_all.tokens) AS token FROM acc_all),
 facts AS (SELECT a.kind, a.type AS trait, a.genus_name, a.species_name, a.organ_name, a.token, {_CITATION} FROM a)"""
 
@@ -296,7 +296,7 @@ ZONE_RANGE_BY_SPECIES_SQL = (
     + """,
 acc AS (SELECT * FROM verdicts WHERE error IS NULL),
 z AS (
-  SELECT genus_name, species_name, unnest(tokens) AS zone FROM acc WHERE type = 'usda_zone' AND has_tokens
+  SELECT genus_name, species_name, unnest(tokens) AS zone FROM acc WHERE type = 'usda_zone' AND says_something
   UNION ALL
   SELECT genus_name, species_name, usda_zone FROM acc
   WHERE usda_zone IN (SELECT value FROM vocabulary WHERE type = 'usda_zone')),
@@ -332,7 +332,7 @@ TRAIT_PROFILE_SQL = (
     "WITH "
     + VERDICTS_CTE
     + """,
-acc AS (SELECT * FROM verdicts WHERE error IS NULL AND kind = 'vocabulary' AND has_tokens),
+acc AS (SELECT * FROM verdicts WHERE error IS NULL AND kind = 'vocabulary' AND says_something),
 f AS (SELECT genus_name, species_name, organ_name, type AS property, unnest(tokens) AS value FROM acc)
 SELECT genus_name, species_name, organ_name, property, list_sort(list(DISTINCT value)) AS value
 FROM f GROUP BY genus_name, species_name, organ_name, property
@@ -570,7 +570,7 @@ PROPERTY_VIEW_SQL = (
     "WITH "
     + VERDICTS_CTE
     + f""",
-acc AS (SELECT * FROM verdicts WHERE error IS NULL AND has_tokens AND kind IN ('vocabulary', 'measurement')),
+acc AS (SELECT * FROM verdicts WHERE error IS NULL AND says_something AND kind IN ('vocabulary', 'measurement')),
 a AS (SELECT acc.*, unnest(acc.tokens) AS token FROM acc),
 c AS (SELECT a.*, {_CITATION} FROM a)
 SELECT genus_name, species_name,

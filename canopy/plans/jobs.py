@@ -19,7 +19,7 @@ from canopy.operators import observation_changes as obs_changes
 from canopy.operators.ledger import rename_target
 from canopy.operators.load import load_dimension, result_from_verdicts
 from canopy.operators import resolve as R
-from canopy.operators.observations import all_facts, facts_of_kind, ingest_summary
+from canopy.operators.observations import ingest_summary
 from canopy.plans.catalog import Catalog
 from canopy.session import job_dir
 from canopy.sources.store import Store
@@ -368,19 +368,13 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports over the facts -------------------------------------------------------
 
 
-def _named_facts(cat: Catalog) -> tuple[DataFrame, DataFrame, DataFrame]:
-    res, dims = cat.ingest(), cat.dimensions()
-    return (
-        views.named_vocabulary_facts(res.vocabulary_facts, dims),
-        views.named_measurement_facts(res.measurement_facts, dims),
-        views.named_tag_facts(res.tag_facts, dims),
-    )
-
-
 def property_view(spark: SparkSession, folder: str) -> DataFrame:
     """Categorical and numeric facts in one long relation by name."""
-    vocab, numeric, _ = _named_facts(_catalog(spark, folder))
-    return reports.property_view(vocab, numeric)
+    cat = _catalog(spark, folder)
+    res, dims = cat.ingest(), cat.dimensions()
+    return reports.property_view(
+        views.named_vocabulary_facts(res.vocabulary_facts, dims), views.named_measurement_facts(res.measurement_facts, dims)
+    )
 
 
 def species_zone_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,41 +388,44 @@ def species_tolerance_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Per species and zone: tolerance terms and sources, and limits, nested."""
     cat = _catalog(spark, folder)
     grid = reports.species_zone_grid(cat.table("species"), cat.table("genus"), cat.table("vocabulary"))
-    vocab, numeric, _ = _named_facts(cat)
-    return reports.species_tolerance_by_zone(grid, vocab, numeric)
+    res = cat.ingest()
+    return reports.species_tolerance_by_zone(grid, res.facts, res.verdicts, cat.dimensions())
 
 
 def trait_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per kind and trait: species, facts and distinct cited sources."""
-    return reports.trait_coverage(*_named_facts(_catalog(spark, folder)))
+    cat = _catalog(spark, folder)
+    return reports.trait_coverage(cat.ingest().facts, cat.dimensions())
 
 
 def approx_species_per_trait(spark: SparkSession, folder: str) -> DataFrame:
     """Per kind and trait: an approximate count of distinct species."""
-    return reports.approx_species_per_trait(*_named_facts(_catalog(spark, folder)))
+    cat = _catalog(spark, folder)
+    return reports.approx_species_per_trait(cat.ingest().facts, cat.dimensions())
 
 
 def citation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Facts and species supported by each cited publication or website."""
-    return reports.citation_counts(*_named_facts(_catalog(spark, folder)))
+    cat = _catalog(spark, folder)
+    return reports.citation_counts(cat.ingest().facts, cat.dimensions())
 
 
 def numeric_trait_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, min, max and mean of each numeric trait per unit."""
-    _, numeric, _ = _named_facts(_catalog(spark, folder))
-    return reports.numeric_trait_summary(numeric)
+    cat = _catalog(spark, folder)
+    return reports.numeric_trait_summary(cat.ingest().measurement_facts, cat.dimensions())
 
 
 def numeric_trait_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of each numeric trait per unit."""
-    _, numeric, _ = _named_facts(_catalog(spark, folder))
-    return reports.numeric_trait_quantiles(numeric)
+    cat = _catalog(spark, folder)
+    return reports.numeric_trait_quantiles(cat.ingest().measurement_facts, cat.dimensions())
 
 
 def conflicting_values(spark: SparkSession, folder: str) -> DataFrame:
     """Species, organ and trait groups where several sources report several values."""
-    vocab, _, _ = _named_facts(_catalog(spark, folder))
-    return reports.conflicting_values(vocab)
+    cat = _catalog(spark, folder)
+    return reports.conflicting_values(cat.ingest().vocabulary_facts, cat.dimensions())
 
 
 def sheet_freshness(spark: SparkSession, folder: str) -> DataFrame:
@@ -606,13 +603,9 @@ def _observation_changes(spark: SparkSession, folder: str):
             cat.dimensions(),
             materialize=store.materializer("changed/work"),
         )
-        facts = all_facts(res.vocabulary_facts, res.measurement_facts, res.tag_facts)
-        facts = store.write("changed/facts", facts, partition_by="kind")
         cat.derived["observation_changes"] = obs_changes.ChangeResult(
             rows=store.write("changed/observation", res.rows),
-            vocabulary_facts=facts_of_kind(facts, S.KIND_VOCABULARY),
-            measurement_facts=facts_of_kind(facts, S.KIND_MEASUREMENT),
-            tag_facts=facts_of_kind(facts, S.KIND_TAG),
+            facts=store.write("changed/facts", res.facts, partition_by="kind"),
             outcomes=store.write("changed/outcomes", res.outcomes),
             rejects=store.write("changed/rejects", res.rejects),
         )

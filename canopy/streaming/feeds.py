@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy import schema as S
-from canopy.operators.observations import Dimensions, all_facts, ingest
+from canopy.operators.observations import Dimensions, ingest
 from canopy.sources.store import Store
 from canopy.sources.tables import ROW_REF, parquet_row_ref, table_path
 
@@ -155,7 +155,7 @@ def stream_ingest(
     rows = read_stream(spark, folder, S.OBSERVATION_TABLE, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        res = ingest(spark, batch, dims)
+        res = ingest(spark, batch, dims, materialize=store.materializer(f"stream_ingest/work/batch={batch_id}"))
         verdicts = res.verdicts
         earlier = _earlier_ids(store, batch_id)
         if earlier is not None:
@@ -167,8 +167,7 @@ def stream_ingest(
             )
         verdicts = store.write(f"stream_ingest/verdicts/batch={batch_id}", verdicts)
         refused = verdicts.filter(F.col("error").isNotNull()).select(ROW_REF)
-        facts = all_facts(res.vocabulary_facts, res.measurement_facts, res.tag_facts).join(refused, ROW_REF, "left_anti")
-        store.write(f"stream_ingest/facts/batch={batch_id}", facts)
+        store.write(f"stream_ingest/facts/batch={batch_id}", res.facts.join(refused, ROW_REF, "left_anti"))
 
     query = (
         rows.writeStream.option("checkpointLocation", store.path("stream_ingest/_checkpoint"))
