@@ -47,6 +47,61 @@ def trait_profile_from_ids(vocabulary_facts: DataFrame, dims) -> DataFrame:
     return trait_profile(named_vocabulary_facts(triples, dims))
 
 
+def trait_profile_changes(before: DataFrame, after: DataFrame, dims) -> DataFrame:
+    """Trait profile values that appear or disappear between two sets of categorical facts.
+
+    Both sides are grouped together, so groups that one side lacks, and those
+    without an organ, need no outer join.
+    """
+    ids = ("species_id", "species_organ_id", "controlled_vocabulary_id")
+    sides = before.select(*ids, F.lit(True).alias("old")).unionByName(after.select(*ids, F.lit(False).alias("old")))
+    values = named_vocabulary_facts(sides.distinct(), dims).groupBy("genus_name", "species_name", "organ_name", "property").agg(
+        F.collect_set(F.when(F.col("old"), F.col("value"))).alias("was"),
+        F.collect_set(F.when(~F.col("old"), F.col("value"))).alias("now"),
+    )
+    return values.select(
+        "genus_name", "species_name", "organ_name", "property",
+        F.array_sort(F.array_except("now", "was")).alias("added"),
+        F.array_sort(F.array_except("was", "now")).alias("removed"),
+    ).filter((F.size("added") > 0) | (F.size("removed") > 0))
+
+
+def species_dossier(facts: DataFrame, common_names: DataFrame, dims) -> DataFrame:
+    """All that is recorded about each loaded species, one row each, with empty lists where nothing is.
+
+    ``common_names`` has species_id and name.  Facts are reduced on ids before
+    names are joined, so a row holds distinct traits and per-trait figures, not facts.
+    """
+    def listed(df: DataFrame, name: str, *columns: str) -> DataFrame:
+        item = F.struct(*columns) if len(columns) > 1 else F.col(columns[0])
+        return df.groupBy("species_id").agg(F.sort_array(F.collect_set(item)).alias(name))
+
+    organs = lookup(dims.species_organ, dims.organ, {"organ_id": "organ_id"}, {"organ_name": "name"})
+    terms = facts.filter(F.col("kind") == S.KIND_VOCABULARY)
+    terms = terms.select("species_id", "species_organ_id", "controlled_vocabulary_id").distinct()
+    traits = named_vocabulary_facts(terms, dims).groupBy("species_id", "organ_name", "property").agg(
+        F.array_sort(F.collect_set("value")).alias("value")
+    )
+    number = F.when(~F.isnan("measurement_value"), F.col("measurement_value"))
+    numeric = facts.filter(F.col("kind") == S.KIND_MEASUREMENT).groupBy("species_id", "species_organ_id", "measurement_id").agg(
+        F.count(F.lit(1)).alias("facts"), F.min(number).alias("min_value"), F.max(number).alias("max_value")
+    )
+    numeric = _measurement_names(lookup(numeric, organs, {"species_organ_id": "species_organ_id"}, {"organ_name": "organ_name"}), dims)
+    cited = facts.groupBy("species_id").agg(F.count_distinct(F.coalesce("publication_id", "website_id")).alias("sources"))
+    lists = (
+        listed(common_names, "common_names", "name"),
+        listed(organs, "organs", "organ_name"),
+        listed(traits, "traits", "organ_name", "property", "value"),
+        listed(numeric, "measurements", "organ_name", "measurement", "unit", "facts", "min_value", "max_value"),
+    )
+    out = species_view(dims.species, dims.genus).select("species_id", "genus_name", "species_name")
+    for df in lists:
+        name = df.columns[-1]
+        out = out.join(df, "species_id", "left").withColumn(name, F.coalesce(name, F.array().cast(df.schema[name].dataType)))
+    out = out.join(cited, "species_id", "left").withColumn("sources", F.coalesce("sources", F.lit(0).cast("bigint")))
+    return out.drop("species_id")
+
+
 def trait_profile_by_zone(vocabulary_facts: DataFrame, dims) -> DataFrame:
     """``trait_profile`` split by the hardiness zone an observation row names.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canopy import schema as S
 from canopy.functions.columns import value_tokens
-from canopy.operators import changes, quality, reports, views
+from canopy.operators import changes, quality, reports, suggestions, views
 from canopy.operators import observation_changes as obs_changes
 from canopy.operators.ledger import rename_target
 from canopy.operators.load import load_dimension, result_from_verdicts
@@ -327,6 +327,20 @@ def resolve_vocabulary_term(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("type", "token", F.coalesce("known", F.lit(False)).alias("known"))
 
 
+def suggest_species(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest loaded species, at most two edits away, for each cited name that matches none."""
+    cat = _catalog(spark, folder)
+    known = views.species_view(cat.table("species"), cat.table("genus")).select("genus_name", "species_name")
+    return suggestions.suggest_species(_observations(cat), known)
+
+
+def suggest_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The registered terms that each unknown trait value may mean."""
+    cat = _catalog(spark, folder)
+    rows = _observations(cat).filter(F.col("type").isin(*S.SEEDED_VOCABULARY_TYPES))
+    return suggestions.suggest_terms(rows, cat.table("vocabulary"))
+
+
 # --- data quality -------------------------------------------------------------------
 
 
@@ -622,6 +636,13 @@ def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return _observation_changes(spark, folder).outcomes.select("change_seq", "op", "outcome", "error")
 
 
+def trait_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Published trait values that appear or disappear once the observation changes are applied."""
+    cat = _catalog(spark, folder)
+    after = _observation_changes(spark, folder).vocabulary_facts
+    return reports.trait_profile_changes(cat.ingest().vocabulary_facts, after, cat.dimensions())
+
+
 # --- streams ----------------------------------------------------------------------------
 
 
@@ -753,6 +774,16 @@ def common_name_view(spark: SparkSession, folder: str) -> DataFrame:
     return names
 
 
+def species_dossier(spark: SparkSession, folder: str) -> DataFrame:
+    """All that is recorded about each species, written as one JSON document per species."""
+    cat = _catalog(spark, folder)
+    names = _species_sheet(spark, folder, S.COMMON_NAME).select("species_id", "name")
+    dossiers = reports.species_dossier(cat.ingest().facts, names, cat.dimensions())
+    path = cat.store.path("published/species_dossier")
+    dossiers.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    return spark.read.schema(dossiers.schema).json(path)
+
+
 def species_location_view(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded locations with their species and sheet; also the SQL view of that name."""
     places = load_species_location(spark, folder).select(
