@@ -190,7 +190,9 @@ def explode_tokens(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return tok.withColumn("token_error", token_error)
 
 
-def late_failures(resolved: DataFrame, tokens: DataFrame, unique_ids: bool = True) -> DataFrame:
+def late_failures(
+    resolved: DataFrame, tokens: DataFrame, unique_ids: bool = True, taken_ids: DataFrame | None = None
+) -> DataFrame:
     """``row_ref`` and ``late_error`` of rows that pass the row-level checks and fail on a token or a repeated id."""
     bad = (
         tokens.filter(F.col("token_error").isNotNull())
@@ -205,13 +207,17 @@ def late_failures(resolved: DataFrame, tokens: DataFrame, unique_ids: bool = Tru
         .select(ROW_REF, "property_input_id")
         .join(bad, ROW_REF, "left_anti")
     )
+    repeats = F.lit(S.DUPLICATE_KEY).alias("late_error")
+    if taken_ids is not None:
+        bad = bad.unionByName(supplied.join(taken_ids, "property_input_id", "left_semi").select(ROW_REF, repeats))
+        supplied = supplied.join(taken_ids, "property_input_id", "left_anti")
     repeated = (
         supplied.groupBy("property_input_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.min(ROW_REF).alias("_winner"))
         .filter(F.col("_n") > 1)
     )
     losers = supplied.join(repeated, "property_input_id").filter(F.col(ROW_REF) != F.col("_winner"))
-    return bad.unionByName(losers.select(ROW_REF, F.lit(S.DUPLICATE_KEY).alias("late_error")))
+    return bad.unionByName(losers.select(ROW_REF, repeats))
 
 
 # Columns of each fact table beyond the common ones.
@@ -286,11 +292,13 @@ def ingest(
     materialize: Materialize = _identity,
     id_namespace: str = "observation",
     unique_ids: bool = True,
+    taken_ids: DataFrame | None = None,
 ) -> IngestResult:
     """Normalise observation rows into facts and rejects.
 
     With ``unique_ids=False`` a supplied id may appear on several rows (as when
-    checking successive edits of one stored row).
+    checking successive edits of one stored row).  ``taken_ids`` holds the
+    ``property_input_id`` of rows stored before: they are not free for new rows.
 
     ``materialize(name, df)`` may write an intermediate and return it read back,
     which cuts the lineage and keeps the shared inputs from being recomputed
@@ -299,7 +307,7 @@ def ingest(
     prepared = prepare_rows(obs, id_namespace)
     resolved = materialize("resolved", resolve_rows(spark, prepared, dims))
     tokens = explode_tokens(resolved, dims.vocabulary)
-    failures = materialize("failures", late_failures(resolved, tokens, unique_ids))
+    failures = materialize("failures", late_failures(resolved, tokens, unique_ids, taken_ids))
     missing = F.when(F.col("missing"), F.lit(S.MISSING_REQUIRED))
     judged = resolved.join(failures, ROW_REF, "left").withColumn("error", F.coalesce("row_error", "late_error", missing))
     verdicts = materialize(

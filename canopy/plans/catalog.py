@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from canopy import schema as S
 from canopy.operators.ledger import register_sheets, sheet_counts
 from canopy.operators.load import LoadResult, load_dimension, result_from_verdicts
-from canopy.operators.observations import Dimensions, IngestResult, ingest
+from canopy.operators.observations import Dimensions, IngestResult, ingest, rejected_rows
 from canopy.session import work_dir
 from canopy.sources.store import Store
 from canopy.sources.tables import read_table, table_path, table_version
@@ -43,10 +43,26 @@ def sheets_version(spark: SparkSession, folder: str) -> str:
 
 
 class Catalog:
-    """Loads sheets from a folder of sheet tables into a store, on demand."""
-
-    def __init__(self, spark: SparkSession, sheets_folder: str, store: Store | None = None, job: str = "catalog"):
+    """Loads sheets from a folder of sheet tables into a store, on demand.
+
+    ``sheets`` gives frames (with a row reference) to load in place of the
+    folder's, by target.  With ``base``, an earlier catalogue, the sheets are
+    added to its tables: what it stores keeps its ids and values, and its keys
+    and ids are taken.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        sheets_folder: str,
+        store: Store | None = None,
+        job: str = "catalog",
+        sheets: dict[str, DataFrame] | None = None,
+        base: Catalog | None = None,
+    ):
         self.spark = spark
+        self.base = base
+        self._sheets = sheets or {}
         self.folder = sheets_folder
         self.store = store or Store(spark, work_dir(spark, job))
         self._loaded: dict[str, LoadResult] = {}
@@ -66,6 +82,8 @@ class Catalog:
         return cat
 
     def sheet(self, target: str) -> DataFrame:
+        if target in self._sheets:
+            return self._sheets[target]
         return read_table(self.spark, self.folder, S.SHEET_TABLES[target])
 
     def raw(self, name: str) -> DataFrame:
@@ -81,12 +99,13 @@ class Catalog:
         """
         if target in self._loaded:
             return self._loaded[target]
+        stored = self.base.table(target) if self.base else None
         if not self.store.has_marker(f"done/{target}"):
             parents = {p: self.table(p) for p in PARENTS.get(target, ())}
-            result = load_dimension(S.DIMENSIONS[target], self.sheet(target), parents)
+            result = load_dimension(S.DIMENSIONS[target], self.sheet(target), parents, stored)
             self.store.write(f"loads/{target}", result.verdicts, partition_by="accepted")
             self.store.write_text(f"done/{target}", target)
-        result = result_from_verdicts(self.store.read(f"loads/{target}"))
+        result = result_from_verdicts(self.store.read(f"loads/{target}"), stored)
         self._loaded[target] = result
         return result
 
@@ -131,6 +150,7 @@ class Catalog:
                 self.sheet("observation"),
                 self.dimensions(),
                 materialize=self.store.materializer("work/ingest"),
+                taken_ids=self.base.ingest().rows.select("property_input_id") if self.base else None,
             )
             # Files of each kind are ordered by species, so reads filtered on a
             # species skip row groups (what an index on species gives).
@@ -141,18 +161,29 @@ class Catalog:
         return self._ingest
 
     def _stored_ingest(self) -> IngestResult:
-        return IngestResult(self.store.read("work/ingest/verdicts"), self.store.read("tables/facts"))
+        verdicts, facts = self.store.read("work/ingest/verdicts"), self.store.read("tables/facts")
+        if self.base:
+            stored = self.base.ingest()
+            verdicts = stored.verdicts.filter(F.col("error").isNull()).unionByName(verdicts)
+            facts = stored.facts.unionByName(facts)
+        return IngestResult(verdicts, facts)
+
+    def observation_verdicts(self) -> DataFrame:
+        """Verdicts of this catalogue's own observation sheet, without those of its base."""
+        self.ingest()
+        return self.store.read("work/ingest/verdicts")
 
     def ledger(self) -> DataFrame:
         """The sheet ledger of this import, written once."""
         if self._ledger is None:
-            sheets = {t: self.raw(name).select("source_name") for t, name in S.SHEET_TABLES.items()}
-            self._ledger = self.store.write("tables/ledger", register_sheets(sheet_counts(sheets)))
+            sheets = {t: self.sheet(t).select("source_name") for t in S.SHEET_TABLES}
+            earlier = self.base.ledger() if self.base else None
+            self._ledger = self.store.write("tables/ledger", register_sheets(sheet_counts(sheets), earlier))
         return self._ledger
 
     def all_rejects(self) -> DataFrame:
         """Rejects of every dimension load and of the ingest, in one layout."""
-        obs = self.ingest().rejects.select(
+        obs = rejected_rows(self.observation_verdicts()).select(
             F.lit("observation").alias("target"),
             "source_name",
             "row_ref",

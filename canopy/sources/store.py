@@ -9,7 +9,10 @@ from a stopped run is never mistaken for a finished one.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Store:
@@ -39,16 +42,30 @@ class Store:
         """Write ``df`` as table ``name`` and return it read back from the files.
 
         ``partition_by`` splits the table into one folder per value of that
-        column, so a filter on it reads only the matching folders.
+        column, so a filter on it reads only the matching folders.  Such a table
+        has no file at all while it is empty, so its schema is kept beside it.
         """
         writer = df.write.mode(mode)
         if partition_by is not None:
             writer = writer.partitionBy(partition_by)
+            self.write_text(f"{name}.schema", df.schema.json())
         writer.parquet(self.path(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if self.has_marker(f"{name}.schema"):
+            reader = reader.schema(StructType.fromJson(json.loads(self._read_line(f"{name}.schema"))))
+        return reader.parquet(self.path(name))
+
+    def _read_line(self, name: str) -> str:
+        fs, p = self._fs_path(self.path(name))
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(p)
+        try:
+            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
 
     def materializer(self, prefix: str):
         """A ``materialize(name, df)`` callback writing under ``prefix``."""

@@ -155,19 +155,14 @@ def stream_ingest(
     rows = read_stream(spark, folder, S.OBSERVATION_TABLE, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        res = ingest(spark, batch, dims, materialize=store.materializer(f"stream_ingest/work/batch={batch_id}"))
-        verdicts = res.verdicts
-        earlier = _earlier_ids(store, batch_id)
-        if earlier is not None:
-            taken = F.col("_taken").isNotNull() & F.col("error").isNull()
-            verdicts = (
-                verdicts.join(earlier, "property_input_id", "left")
-                .withColumn("error", F.when(taken, F.lit(S.DUPLICATE_KEY)).otherwise(F.col("error")))
-                .drop("_taken")
-            )
-        verdicts = store.write(f"stream_ingest/verdicts/batch={batch_id}", verdicts)
-        refused = verdicts.filter(F.col("error").isNotNull()).select(ROW_REF)
-        store.write(f"stream_ingest/facts/batch={batch_id}", res.facts.join(refused, ROW_REF, "left_anti"))
+        res = ingest(
+            spark,
+            batch,
+            dims,
+            materialize=lambda name, df: store.write(f"stream_ingest/{name}/batch={batch_id}", df),
+            taken_ids=_earlier_ids(store, batch_id),
+        )
+        store.write(f"stream_ingest/facts/batch={batch_id}", res.facts)
 
     query = (
         rows.writeStream.option("checkpointLocation", store.path("stream_ingest/_checkpoint"))
@@ -181,14 +176,11 @@ def stream_ingest(
 
 def _earlier_ids(store: Store, batch_id: int) -> DataFrame | None:
     """Supplied ids accepted by batches before ``batch_id``."""
-    verdicts = _all_verdicts(store.spark, store)
-    if verdicts is None:
+    earlier = [n for i in range(batch_id) if store.exists(n := f"stream_ingest/verdicts/batch={i}")]
+    if not earlier:
         return None
-    return (
-        verdicts.filter((F.col("batch").cast("long") < batch_id) & F.col("error").isNull() & F.col("property_input_id").isNotNull())
-        .select("property_input_id", F.lit(True).alias("_taken"))
-        .distinct()
-    )
+    verdicts = store.spark.read.parquet(*[store.path(n) for n in earlier])
+    return verdicts.filter(F.col("error").isNull() & F.col("property_input_id").isNotNull()).select("property_input_id")
 
 
 def _all_verdicts(spark: SparkSession, store: Store) -> DataFrame | None:
