@@ -24,7 +24,7 @@ REQUIRED_COLUMNS = (
     ("publication", ("doi", "title")),
     ("website", ("name", "url")),
     ("vocabulary", ("type", "value")),
-    ("observation", ("source_name", "genus_name", "species_name", "values", "type", "data_source", "accessed")),
+    ("observation", S.OBSERVATION_REQUIRED),
 )
 
 # Unique keys per target table, checked within the sheet.

@@ -46,9 +46,9 @@ class Catalog:
     """Loads sheets from a folder of sheet tables into a store, on demand.
 
     ``sheets`` gives frames (with a row reference) to load in place of the
-    folder's, by target.  With ``base``, an earlier catalogue, the sheets are
-    added to its tables: what it stores keeps its ids and values, and its keys
-    and ids are taken.
+    folder's, by target.  With ``base``, an earlier catalogue, only those sheets
+    are added to its tables: what it stores keeps its ids and values, and its
+    keys and ids are taken.
     """
 
     def __init__(
@@ -99,6 +99,8 @@ class Catalog:
         """
         if target in self._loaded:
             return self._loaded[target]
+        if self.base and target not in self._sheets:
+            return self.base.load(target)
         stored = self.base.table(target) if self.base else None
         if not self.store.has_marker(f"done/{target}"):
             parents = {p: self.table(p) for p in PARENTS.get(target, ())}

@@ -84,6 +84,8 @@ OBSERVATION_COLUMNS = (
     "usda_zone",
 )
 
+OBSERVATION_REQUIRED = ("source_name", "genus_name", "species_name", "values", "type", "data_source", "accessed")
+
 
 @dataclass(frozen=True)
 class DimensionSpec:

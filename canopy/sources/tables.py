@@ -10,8 +10,10 @@ sees the same reference and so mints the same id.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW_REF = "row_ref"
@@ -59,7 +61,7 @@ def read_table(spark: SparkSession, folder: str, name: str, row_ref: bool = True
 def with_row_ref(df: DataFrame, prefix: str = "mem") -> DataFrame:
     """Attach ``row_ref`` to a frame that did not come from a file reader.
 
-    Frames read by ``read_table`` or ``read_sheet`` already carry one.  For
+    Frames read by ``read_table`` or ``read_sheet_files`` already carry one.  For
     other frames (built in memory) the partition-and-position id is used; it is
     stable for a fixed plan.
     """
@@ -93,8 +95,8 @@ def write_sheets(df: DataFrame, path: str, by: str = "source_name") -> None:
     """Write ``df`` as CSV sheets with a header, one folder per value of ``by``.
 
     Text is written as it is (surrounding spaces kept); NULL is an empty cell
-    and the empty string a quoted empty cell, so ``read_sheet`` gives the same
-    rows back.
+    and the empty string a quoted empty cell, so ``read_written_sheets`` gives
+    the same rows back.
     """
     (
         df.write.mode("overwrite")
@@ -113,84 +115,84 @@ def read_written_sheets(spark: SparkSession, path: str, columns: list[str], by:
     return _csv_reader(spark).schema(schema).csv(path)
 
 
-def _sheet_name(file_name: Column) -> Column:
+# Cells read per row of a sheet file; a column further to the right counts as absent.
+MAX_SHEET_COLUMNS = 64
+
+
+def _sheet_name(file_path: Column) -> Column:
     """The sheet name of a CSV file: its decoded file name without extension."""
-    decoded = F.url_decode(F.regexp_replace(file_name, r"\+", "%2B"))
-    return F.regexp_replace(decoded, r"\.[^.]*$", "")
+    name = F.regexp_replace(F.substring_index(file_path, "/", -1), r"\+", "%2B")
+    return F.regexp_replace(F.url_decode(name), r"\.[^.]*$", "")
 
 
-def read_sheet(
-    spark: SparkSession,
-    path: str | list[str],
-    columns: list[str] | tuple[str, ...],
-    source_name: str | None = None,
-) -> DataFrame:
-    """Read CSV sheet files in the shape of their target.
+@dataclass(frozen=True)
+class SheetFiles:
+    """The CSV sheets of one folder.
 
-    Columns are selected by header name, so their order in the file does not
-    matter; a column the file lacks is NULL.  Every value stays a string: the
-    loaders convert and check them.  ``source_name`` defaults to the file name.
-    """
-    paths = [path] if isinstance(path, str) else list(path)
-    raw = _csv_reader(spark).csv(paths)
-    present = set(raw.columns)
-    cols = [
-        (F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c)
-        for c in columns
-        if c != "source_name"
-    ]
-    sheet = F.lit(source_name) if source_name is not None else _sheet_name(F.col("_file"))
-    if "source_name" in present and source_name is None:
-        sheet = F.coalesce(F.col("source_name"), sheet)
-    # CSV files carry no row index, so the reference is the file, a digest of
-    # the cells and a count of equal rows: the same whatever is read beside it.
-    cells = F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in raw.columns])).cast("binary"))
-    raw = raw.withColumns({"_file": F.col("_metadata.file_name"), "_cells": cells})
-    equal = Window.partitionBy("_file", "_cells").orderBy(F.lit(0))
-    ref = F.concat_ws(":", "_file", "_cells", F.row_number().over(equal))
-    return raw.select(*cols, sheet.alias("source_name"), ref.alias(ROW_REF))
-
-
-def _csv_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Map each CSV header line in ``folder`` to the files that start with it.
-
-    Only the first line of each file is read, on the driver, as Spark itself
-    does when it lists and samples files.
+    ``rows`` has the rows of the usable files, ``files`` one row per file found
+    with its ``file`` path and, if it can't be used, the ``reason``.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    groups: dict[str, list[str]] = {}
-    for status in fs.listStatus(path):
-        name = str(status.getPath().getName())
-        if not status.isFile() or not name.lower().endswith(".csv"):
-            continue
-        stream = fs.open(status.getPath())
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            header = reader.readLine() or ""
-        finally:
-            stream.close()
-        groups.setdefault(header, []).append(str(status.getPath().toString()))
-    return {h: sorted(files) for h, files in sorted(groups.items())}
-
-
-def read_sheet_folder(
-    spark: SparkSession, folder: str, columns: list[str] | tuple[str, ...]
-) -> DataFrame:
-    """Read every CSV file of a folder as its own sheet and union them by name.
-
-    Files may order their columns differently: files are grouped by header line
-    and each group is read with its own header, so columns always bind by name.
-    Each file's name (without extension) is its sheet name.
+
+    rows: DataFrame
+    files: DataFrame
+
+
+def read_sheet_files(
+    spark: SparkSession,
+    folder: str,
+    columns: list[str] | tuple[str, ...],
+    required: tuple[str, ...] = (),
+    materialize: Callable[[str, DataFrame], DataFrame] = lambda _name, df: df,
+) -> SheetFiles:
+    """Read every CSV file below ``folder`` as its own sheet, binding columns by header name.
+
+    All values stay text and come back exactly, outer spaces included; an empty
+    cell is NULL, and so is a column that the file lacks.  A file that lacks a
+    ``required`` column, or has no header at all, gives no rows and a reason.
+    The sheet name is the ``source_name`` in the file, else the file's name.  A
+    folder that doesn't exist holds no sheets.
+
+    Files are read once without a header, so files with different headers share
+    one scan: the first row of each file names the cells of its other rows.  A
+    file with line breaks in its cells is read by one task from start to end, so
+    rows are numbered in file order, and references depend on that file only.
+    ``materialize`` writes the numbered cells, which keeps the numbers fixed.
     """
-    groups = _csv_headers(spark, folder)
-    if not groups:
-        schema = ", ".join(f"`{c}` string" for c in [*columns, "source_name", ROW_REF])
-        return spark.createDataFrame([], schema)
-    frames = [read_sheet(spark, files, columns) for files in groups.values()]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    cell_names = [f"_c{i}" for i in range(MAX_SHEET_COLUMNS)]
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
+        text = ", ".join(f"`{c}` string" for c in dict.fromkeys([*columns, "source_name", ROW_REF]))
+        return SheetFiles(spark.createDataFrame([], text), spark.createDataFrame([], "file string, reason string"))
+
+    def path(c: str) -> Column:
+        # Local paths come with one or three slashes after the scheme.
+        return F.regexp_replace(c, "^file:/+", "file:/").alias("file")
+
+    reader = _csv_reader(spark).options(header=False, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = reader.schema(", ".join(f"{c} string" for c in cell_names)).csv(folder)
+    # A scan leaves out files of no bytes; the list of its inputs has them.
+    found = spark.createDataFrame([(f,) for f in lines.inputFiles()], "file string").select(path("file"))
+    cells = F.transform(F.array(*cell_names), lambda c: F.when(c != "", c)).alias("cells")
+    numbered = materialize("cells", lines.select(path("_metadata.file_path"), F.monotonically_increasing_id().alias("line"), cells))
+
+    headers = numbered.groupBy("file").agg(F.min("line").alias("first"), F.min_by("cells", "line").alias("header"))
+    absent = F.array_except(F.array(*map(F.lit, required)).cast("array<string>"), "header")
+    reason = F.when(F.col("header").isNull(), "no header").when(
+        F.size(absent) > 0, F.concat(F.lit("lacks column "), F.array_join(absent, ", "))
+    )
+    files = found.join(headers, "file", "left").withColumn("reason", reason)
+
+    rows = numbered.join(files.filter("reason IS NULL").drop("reason"), "file").filter("line > first")
+    # A column named twice counts once, with its first cells.
+    named = [F.get("cells", F.array_position("header", c).cast("int") - 1).alias(c) for c in columns if c != "source_name"]
+    own_name = F.get("cells", F.array_position("header", "source_name").cast("int") - 1)
+    position = F.lpad((F.col("line") - F.col("first")).cast("string"), 19, "0")
+    below_folder = F.substring_index("file", f"{root.toUri().getRawPath()}/", -1)
+    return SheetFiles(
+        rows.select(
+            *named,
+            F.coalesce(own_name, _sheet_name(F.col("file"))).alias("source_name"),
+            F.concat_ws(":", F.lit(root.getName()), below_folder, position).alias(ROW_REF),
+        ),
+        files.select("file", "reason"),
+    )

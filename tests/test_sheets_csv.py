@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import os
 
-from canopy.sources.tables import read_sheet, read_sheet_folder, read_written_sheets, write_sheets
+import pandas as pd
+
+from canopy import schema as S
+from canopy.plans import imports
+from canopy.sources.tables import read_sheet_files, read_written_sheets, write_sheets
+
+from sheets import OBSERVATIONS, write_catalogue
 
 
 def test_written_sheets_read_back_exactly(spark, scratch):
@@ -31,16 +37,51 @@ def test_folder_of_sheets_binds_columns_by_header(spark, scratch):
         f.write("type,value,synonyms\nflower_color,red,\"crimson, scarlet\"\n")
     with open(os.path.join(folder, "shade tolerance.csv"), "w") as f:
         f.write("value,type\npartial,shade_tolerance\n")
-    got = read_sheet_folder(spark, folder, ["type", "value", "synonyms"]).collect()
+    got = read_sheet_files(spark, folder, ["type", "value", "synonyms"]).rows.collect()
     assert sorted((r.type, r.value, r.synonyms, r.source_name) for r in got) == [
         ("flower_color", "red", "crimson, scarlet", "flower_color"),
         ("shade_tolerance", "partial", None, "shade tolerance"),
     ]
 
 
-def test_read_sheet_names_the_sheet_after_the_file(spark, scratch):
-    path = os.path.join(scratch, "Acca sellowiana.csv")
-    with open(path, "w") as f:
+def test_sheet_is_named_after_its_file(spark, scratch):
+    with open(os.path.join(scratch, "Acca sellowiana.csv"), "w") as f:
         f.write("genus_name,species_name,values\nAcca,sellowiana,\"red, white\"\n")
-    row = read_sheet(spark, path, ["genus_name", "species_name", "values", "source_name"]).first()
+    row = read_sheet_files(spark, scratch, ["genus_name", "species_name", "values", "source_name"]).rows.first()
     assert (row.source_name, row["values"]) == ("Acca sellowiana", "red, white")
+
+
+def test_unusable_files_do_not_stop_the_others(spark, scratch):
+    # Made-up sheets: one good, one with a header only, one without names, one of no bytes.
+    texts = {
+        "good": 'source_name,name,genus_id\n"a/b=ü, %41","two\r\nlines ""x"" ",\n"",  Acca,g1\n',
+        "bare": "genus_id,name,source_name\n",
+        "nameless": "genus_id,source_name\ng2,nameless\n",
+        "void": "",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(scratch, f"{name}.csv"), "w", newline="") as f:
+            f.write(text)
+    got = read_sheet_files(spark, scratch, ["genus_id", "name"], required=("name",))
+    reasons = {os.path.basename(r.file): r.reason for r in got.files.collect()}
+    assert reasons == {"good.csv": None, "bare.csv": None, "nameless.csv": "lacks column name", "void.csv": "no header"}
+    rows = {(r.genus_id, r.name, r.source_name) for r in got.rows.collect()}
+    assert rows == {(None, 'two\r\nlines "x" ', "a/b=ü, %41"), ("g1", "  Acca", "good")}
+
+
+def test_import_of_csv_sheets(spark, scratch):
+    """The hand-made catalogue gives the same import from CSV files, and a bad file is only reported."""
+    folder = write_catalogue(os.path.join(scratch, "tables"), [row for row, _ in OBSERVATIONS])
+    sheets = os.path.join(scratch, "sheets")
+    for target, name in S.SHEET_TABLES.items():
+        os.makedirs(f"{sheets}/{target}")
+        pd.read_parquet(f"{folder}/{name}.parquet").to_csv(f"{sheets}/{target}/all.csv", index=False)
+    with open(f"{sheets}/organ/bad.csv", "w") as f:
+        f.write("organ_id\no-root\n")
+    got = {r.target: tuple(r)[1:] for r in imports.import_csv_sheets(spark, sheets).collect()}
+    want = {r.target: (1, 0, *tuple(r)[1:]) for r in imports.import_sheets(spark, folder).collect()}
+    want["organ"] = (2, 1, *want["organ"][2:])
+    # The row that says nothing yet has an empty cell, which is a missing value in a CSV file.
+    accepted, rejected = want["observation"][3:]
+    want["observation"] = (*want["observation"][:3], accepted - 1, rejected + 1)
+    assert got == want

@@ -9,7 +9,7 @@ import pytest
 
 from canopy.plans import imports, jobs
 from canopy.session import job_dir
-from canopy.sources.tables import ROW_REF, read_sheet, read_table
+from canopy.sources.tables import ROW_REF, read_sheet_files, read_table
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_csv_references_do_not_depend_on_other_files(spark, scratch):
         with open(f"{scratch}/{name}.csv", "w") as f:
             f.write("name\n" + "".join(f"{r}\n" for r in rows))
 
-    refs = lambda: {r[ROW_REF] for r in read_sheet(spark, scratch, ["name"]).collect() if r.source_name == "m"}
+    refs = lambda: {r[ROW_REF] for r in read_sheet_files(spark, scratch, ["name"]).rows.collect() if r.source_name == "m"}
     write("m", ["x", "x", "y"])
     before = refs()
     write("a", ["p", "q"])
