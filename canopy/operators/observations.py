@@ -107,12 +107,15 @@ FACT_COMMON = (
 
 
 def prepare_rows(obs: DataFrame, id_namespace: str = "observation") -> DataFrame:
-    """Observation rows with ``row_ref``, an id, tokens and typed columns."""
+    """Observation rows with ``row_ref``, an id, tokens and typed columns.
+
+    Tokens come from ``values`` unless the rows bring their own.
+    """
     df = with_row_ref(obs)
     for c in S.OBSERVATION_COLUMNS:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))
-    tokens = value_tokens("values")
+    tokens = F.col("tokens") if "tokens" in df.columns else value_tokens("values")
     return df.select(
         *S.OBSERVATION_COLUMNS,
         ROW_REF,

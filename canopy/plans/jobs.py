@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from canopy import schema as S
 from canopy.functions.columns import value_tokens
-from canopy.operators import changes, quality, reports, suggestions, views
+from canopy.operators import changes, quality, repairs, reports, suggestions, views
 from canopy.operators import observation_changes as obs_changes
 from canopy.operators.ledger import rename_target
 from canopy.operators.load import load_dimension, result_from_verdicts
 from canopy.operators import resolve as R
-from canopy.operators.observations import ingest_summary
+from canopy.operators.observations import ingest_summary, rejected_rows
 from canopy.plans.catalog import Catalog
-from canopy.session import job_dir
+from canopy.session import job_dir, work_dir
 from canopy.sources.store import Store
-from canopy.sources.tables import read_table, table_path, table_version
+from canopy.sources.tables import ROW_REF, read_table, table_path, table_version
 from canopy.streaming import feeds
 
 
@@ -341,6 +341,39 @@ def suggest_terms(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions.suggest_terms(rows, cat.table("vocabulary"))
 
 
+def repair_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct refused observations where one correction fits, and ingest them beside the stored ones.
+
+    Recovered rows and their facts are added to the stored tables, which keep
+    what they have.  Every replacement, and every row that stays refused with
+    its error, is written.  The report counts rows and new facts per sheet.
+    """
+    cat = _catalog(spark, folder)
+    rejects = cat.ingest().rejects
+    known = views.species_view(cat.table("species"), cat.table("genus")).select("genus_name", "species_name")
+    store = Store(spark, work_dir(spark, "repairs"))
+    found = repairs.correct_rows(rejects, known, cat.table("vocabulary"))
+    corrected = store.write("work/corrected", found.rows)
+    store.write("tables/replacements", found.replacements)
+
+    repaired = Catalog(spark, folder, store=store, sheets={"observation": corrected}, base=cat)
+    verdicts = repaired.observation_verdicts()
+    refused = rejected_rows(verdicts).unionByName(rejects.join(corrected, ROW_REF, "left_anti"))
+    store.write("tables/rejects", refused)
+
+    none = F.lit(0).cast("bigint")
+    before = rejects.groupBy("source_name").agg(F.count(F.lit(1)).alias("rejected")).select(
+        "*", none.alias("repaired"), none.alias("recovered_facts")
+    )
+    after = verdicts.filter("error IS NULL").groupBy("source_name").agg(
+        none.alias("rejected"), F.count(F.lit(1)).alias("repaired"), F.sum(F.size("tokens")).alias("recovered_facts")
+    )
+    counts = ("rejected", "repaired", "recovered_facts")
+    total = before.unionByName(after).groupBy("source_name").agg(*[F.sum(c).alias(c) for c in counts])
+    still = (F.col("rejected") - F.col("repaired")).alias("still_rejected")
+    return total.select("source_name", "rejected", "repaired", still, "recovered_facts")
+
+
 # --- data quality -------------------------------------------------------------------
 
 
