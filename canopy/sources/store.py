@@ -55,10 +55,16 @@ class Store:
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read
         if self.has_marker(f"{name}.schema"):
-            reader = reader.schema(StructType.fromJson(json.loads(self._read_line(f"{name}.schema"))))
+            reader = reader.schema(StructType.fromJson(json.loads(self.read_text(f"{name}.schema"))))
         return reader.parquet(self.path(name))
 
-    def _read_line(self, name: str) -> str:
+    def names(self, name: str) -> list[str]:
+        """Names of what lies in a folder; none if it doesn't exist."""
+        fs, p = self._fs_path(self.path(name))
+        return [str(s.getPath().getName()) for s in fs.listStatus(p)] if fs.exists(p) else []
+
+    def read_text(self, name: str) -> str:
+        """The one line of a marker file."""
         fs, p = self._fs_path(self.path(name))
         jvm = self.spark.sparkContext._jvm
         stream = fs.open(p)

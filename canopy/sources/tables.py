@@ -96,10 +96,12 @@ def write_sheets(df: DataFrame, path: str, by: str = "source_name") -> None:
 
     Text is written as it is (surrounding spaces kept); NULL is an empty cell
     and the empty string a quoted empty cell, so ``read_written_sheets`` gives
-    the same rows back.
+    the same rows back.  A sheet is one file unless it is large: rows are
+    gathered by sheet and only oversized ones are split.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", by)
+        .write.mode("overwrite")
         .partitionBy(by)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)

@@ -28,6 +28,7 @@ from canopy import schema as S
 from canopy.operators.observations import Dimensions, ingest
 from canopy.sources.store import Store
 from canopy.sources.tables import ROW_REF, parquet_row_ref, table_path
+from canopy.streaming.keyed import KeyedTable
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -62,38 +63,6 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _upsert(store: Store, name: str, keys: list[str]):
-    """A ``foreachBatch`` function replacing rows of table ``name`` by key.
-
-    Each batch writes a new version ``v<batch id>`` from the previous version
-    and the batch, then records it as done; a replayed batch rewrites the
-    same version.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(store, name, before=batch_id)
-        merged = batch
-        if prev is not None:
-            merged = store.read(prev).join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        store.write(f"{name}/v{batch_id:012d}", merged)
-        store.write_text(f"{name}/_done/v{batch_id:012d}", str(batch_id))
-
-    return write
-
-
-def latest_version(store: Store, name: str, before: int | None = None) -> str | None:
-    """The newest completed version of an upserted table (optionally older than a batch)."""
-    jvm = store.spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store.path(f"{name}/_done"))
-    fs = path.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = sorted(str(s.getPath().getName()) for s in fs.listStatus(path))
-    if before is not None:
-        done = [v for v in done if int(v[1:]) < before]
-    return f"{name}/{done[-1]}" if done else None
-
-
 def latest_changes(spark: SparkSession, folder: str, store: Store) -> DataFrame:
     """Run the latest-change stream to the end of the available input and return the table."""
     feed = read_stream(spark, folder, S.CHANGE_FEED_TABLE)
@@ -104,17 +73,17 @@ def latest_changes(spark: SparkSession, folder: str, store: Store) -> DataFrame:
         .agg(F.max_by(F.struct("op", "change_seq", "changed_at"), order).alias("_l"))
         .select("sheet", "target_id", "_l.op", "_l.change_seq", "_l.changed_at")
     )
+    schema = "sheet string, target_id string, op string, change_seq bigint, changed_at timestamp"
+    table = KeyedTable(store, "latest_changes", ["sheet", "target_id"], schema)
     query = (
         latest.writeStream.outputMode("update")
         .option("checkpointLocation", store.path("latest_changes/_checkpoint"))
-        .foreachBatch(_upsert(store, "latest_changes", ["sheet", "target_id"]))
+        .foreachBatch(table.put)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    version = latest_version(store, "latest_changes")
-    schema = "sheet string, target_id string, op string, change_seq bigint, changed_at timestamp"
-    return store.read(version) if version else spark.createDataFrame([], schema)
+    return table.rows()
 
 
 def hourly_changes(spark: SparkSession, folder: str, store: Store) -> DataFrame:
@@ -126,17 +95,17 @@ def hourly_changes(spark: SparkSession, folder: str, store: Store) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("changes"))
         .select(F.col("w.start").alias("window_start"), "sheet", "op", "changes")
     )
+    schema = "window_start timestamp, sheet string, op string, changes bigint"
+    table = KeyedTable(store, "hourly_changes", ["window_start", "sheet", "op"], schema)
     query = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", store.path("hourly_changes/_checkpoint"))
-        .foreachBatch(_upsert(store, "hourly_changes", ["window_start", "sheet", "op"]))
+        .foreachBatch(table.put)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    version = latest_version(store, "hourly_changes")
-    schema = "window_start timestamp, sheet string, op string, changes bigint"
-    return store.read(version) if version else spark.createDataFrame([], schema)
+    return table.rows()
 
 
 def stream_ingest(
@@ -150,8 +119,10 @@ def stream_ingest(
 
     Each micro-batch is ingested against the stored dimensions; its verdicts
     and facts are written under its batch id.  A supplied id accepted in an
-    earlier batch makes a later copy a repeated key, as in one batch ingest.
+    earlier batch makes a later copy a repeated key, as in one batch ingest;
+    only ids in the hash buckets of the batch are read for that.
     """
+    accepted = KeyedTable(store, "stream_ingest/accepted_ids", ["property_input_id"], "property_input_id string")
     rows = read_stream(spark, folder, S.OBSERVATION_TABLE, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -160,9 +131,11 @@ def stream_ingest(
             batch,
             dims,
             materialize=lambda name, df: store.write(f"stream_ingest/{name}/batch={batch_id}", df),
-            taken_ids=_earlier_ids(store, batch_id),
+            taken_ids=accepted.near(batch.dropna(subset=["property_input_id"]), batch_id),
         )
         store.write(f"stream_ingest/facts/batch={batch_id}", res.facts)
+        new = res.verdicts.filter("error IS NULL AND property_input_id IS NOT NULL")
+        accepted.put(new.select("property_input_id"), batch_id)
 
     query = (
         rows.writeStream.option("checkpointLocation", store.path("stream_ingest/_checkpoint"))
@@ -174,15 +147,6 @@ def stream_ingest(
     return _all_verdicts(spark, store)
 
 
-def _earlier_ids(store: Store, batch_id: int) -> DataFrame | None:
-    """Supplied ids accepted by batches before ``batch_id``."""
-    earlier = [n for i in range(batch_id) if store.exists(n := f"stream_ingest/verdicts/batch={i}")]
-    if not earlier:
-        return None
-    verdicts = store.spark.read.parquet(*[store.path(n) for n in earlier])
-    return verdicts.filter(F.col("error").isNull() & F.col("property_input_id").isNotNull()).select("property_input_id")
-
-
 def _all_verdicts(spark: SparkSession, store: Store) -> DataFrame | None:
     if not store.exists_folder("stream_ingest/verdicts"):
         return None

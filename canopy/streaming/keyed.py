@@ -1,0 +1,60 @@
+"""A stored table that a stream updates by key."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from canopy.sources.store import Store
+
+BUCKETS = 64
+
+
+class KeyedTable:
+    """Rows by key in hash buckets; a batch reads and writes only the buckets that its keys fall in.
+
+    Each batch writes its buckets anew under its own id, then a record of where
+    every bucket of the table lies.  A batch counts once that record exists; a
+    batch replayed after a crash starts from the record before it and writes
+    the same files again.
+    """
+
+    def __init__(self, store: Store, name: str, keys: list[str], schema: str):
+        self.store, self.name, self.keys, self.schema = store, name, keys, schema
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS)).cast("int")
+
+    def _touched(self, rows: DataFrame) -> list[str]:
+        return [str(r.bucket) for r in rows.select(self._bucket().alias("bucket")).distinct().collect()]
+
+    def _places(self, before: int | None = None) -> dict[str, str]:
+        """Bucket to folder, as of the newest batch (older than ``before``)."""
+        done = [n for n in self.store.names(f"{self.name}/_done") if before is None or int(n) < before]
+        return json.loads(self.store.read_text(f"{self.name}/_done/{max(done, key=int)}")) if done else {}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        spark = self.store.spark
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*[self.store.path(f) for f in folders])
+
+    def rows(self) -> DataFrame:
+        return self._read(list(self._places().values()))
+
+    def near(self, rows: DataFrame, before: int) -> DataFrame:
+        """Stored rows in the buckets that ``rows`` fall in, as of the batch before ``before``."""
+        places = self._places(before)
+        return self._read([places[b] for b in self._touched(rows) if b in places])
+
+    def put(self, batch: DataFrame, batch_id: int) -> None:
+        """Replace the rows that share a key with ``batch`` and add the others."""
+        batch = self.store.write(f"{self.name}/_batches/{batch_id}", batch)
+        old, new = self.near(batch, batch_id), batch.select(*[F.col(k).alias(f"new_{k}") for k in self.keys])
+        kept = old.join(new, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in self.keys], "left_anti")
+        merged = kept.unionByName(batch).withColumn("bucket", self._bucket())
+        self.store.write(f"{self.name}/{batch_id}", merged.repartition("bucket"), partition_by="bucket")
+        written = {b: f"{self.name}/{batch_id}/bucket={b}" for b in self._touched(batch)}
+        self.store.write_text(f"{self.name}/_done/{batch_id}", json.dumps({**self._places(batch_id), **written}))

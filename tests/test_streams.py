@@ -11,6 +11,7 @@ from canopy.operators.observations import ingest, ingest_summary
 from canopy.plans.catalog import Catalog
 from canopy.sources.store import Store
 from canopy.streaming import feeds
+from canopy.streaming.keyed import KeyedTable
 
 
 def _copy_with_parts(odd: str, folder: str, parts: int) -> list[str]:
@@ -52,3 +53,21 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, odd, scratch):
     assert got == want
     assert sorted(map(tuple, ingest_summary(final).collect())) == sorted(map(tuple, ingest_summary(batch).collect()))
     assert final.select("batch").distinct().count() == 3
+
+
+def test_keyed_table_replaces_rows_and_survives_a_replayed_batch(spark, scratch):
+    def table():
+        return KeyedTable(Store(spark, scratch), "latest", ["k"], "k string, n bigint")
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "k string, n bigint")
+
+    assert table().rows().isEmpty()
+    table().put(batch([(None, 0), *((f"k{i}", i) for i in range(300))]), 0)
+    for _ in range(2):  # the second time as after a crash
+        table().put(batch([("k7", -7), ("new", 1), (None, -1)]), 1)
+    want = {None: -1, "new": 1, **{f"k{i}": i for i in range(300)}, "k7": -7}
+    got = table().rows().collect()
+    assert len(got) == len(want) and {r.k: r.n for r in got} == want
+    near = table().near(batch([("k7", 0)]), 1).collect()
+    assert ("k7", 7) in {tuple(r) for r in near} and len(near) < 50
