@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from canopy.sources.store import Store
 
-BUCKETS = 64
+BUCKETS = 32
 
 
 class KeyedTable:
@@ -46,15 +46,19 @@ class KeyedTable:
 
     def near(self, rows: DataFrame, before: int) -> DataFrame:
         """Stored rows in the buckets that ``rows`` fall in, as of the batch before ``before``."""
+        return self._stored_in(self._touched(rows), before)
+
+    def _stored_in(self, buckets: list[str], before: int) -> DataFrame:
         places = self._places(before)
-        return self._read([places[b] for b in self._touched(rows) if b in places])
+        return self._read([places[b] for b in buckets if b in places])
 
     def put(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the rows that share a key with ``batch`` and add the others."""
         batch = self.store.write(f"{self.name}/_batches/{batch_id}", batch)
-        old, new = self.near(batch, batch_id), batch.select(*[F.col(k).alias(f"new_{k}") for k in self.keys])
+        touched = self._touched(batch)
+        old, new = self._stored_in(touched, batch_id), batch.select(*[F.col(k).alias(f"new_{k}") for k in self.keys])
         kept = old.join(new, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in self.keys], "left_anti")
         merged = kept.unionByName(batch).withColumn("bucket", self._bucket())
         self.store.write(f"{self.name}/{batch_id}", merged.repartition("bucket"), partition_by="bucket")
-        written = {b: f"{self.name}/{batch_id}/bucket={b}" for b in self._touched(batch)}
+        written = {b: f"{self.name}/{batch_id}/bucket={b}" for b in touched}
         self.store.write_text(f"{self.name}/_done/{batch_id}", json.dumps({**self._places(batch_id), **written}))
