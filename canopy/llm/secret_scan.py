@@ -34,10 +34,12 @@ CLASSES = (
     (re.compile(r"[A-Za-z]+"), 4.0),
     (re.compile(r".+"), 3.7),
 )
+# A word in ordinary case; letters that fill a window are judged by their entropy.
+WORD = rf"(?=[A-Za-z]{{1,{WINDOW - 1}}}(?![A-Za-z]))(?:[A-Z]?[a-z]+|[A-Z]+)"
 # Random-looking strings that are no secrets: UUIDs, words joined by signs, documented example keys.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"[A-Za-z]+([-_/+=]+[A-Za-z]+)*[-_/+=]*",
+    rf"{WORD}([-_/+=]+{WORD})*[-_/+=]*",
     r".*EXAMPLE.*",
 )
 FINDINGS = "doc_id bigint, findings array<struct<kind: string, start: int, end: int>>"
