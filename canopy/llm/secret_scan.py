@@ -27,12 +27,13 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}")
+SIGNS = "+/=_-"
 # Character classes, tried in order, and the entropy (bits a character) from which a window is random.
 CLASSES = (
     (re.compile(r"[0-9]+"), math.inf),
     (re.compile(r"[0-9a-fA-F]+"), 3.0),
     (re.compile(r"[A-Za-z]+"), 4.0),
-    (re.compile(r".+"), 3.7),
+    (re.compile(r".*"), 3.7),
 )
 # A word in ordinary case; letters that fill a window are judged by their entropy.
 WORD = rf"(?=[A-Za-z]{{1,{WINDOW - 1}}}(?![A-Za-z]))(?:[A-Z]?[a-z]+|[A-Z]+)"
@@ -68,6 +69,17 @@ def random_spans(token: str, limit: float) -> Iterator[tuple[int, int]]:
         yield span
 
 
+def blanked(text: str, spans: Sequence[tuple[int, int]]) -> str:
+    """``text`` with spaces in place of ``spans``, which may overlap."""
+    parts, at = [], 0
+    for start, end in sorted(spans):
+        if end > at:
+            start = max(start, at)
+            parts += [text[at:start], " " * (end - start)]
+            at = end
+    return "".join(parts) + text[at:]
+
+
 def find_in_text(text: str, allowed: Sequence[re.Pattern]) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every finding, in characters, by start and then kind."""
     found = []
@@ -76,12 +88,15 @@ def find_in_text(text: str, allowed: Sequence[re.Pattern]) -> list[tuple[str, in
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
-    for m in CANDIDATE.finditer(text):
+    rest = blanked(text, [(s, e) for _, s, e in found]) if found else text
+    for m in CANDIDATE.finditer(rest):
         token, at = m[0], m.start()
-        if any(s < m.end() and at < e for _, s, e in known) or any(a.fullmatch(token) for a in allowed):
+        # What a known finding was joined to is judged as it would be alone, without the joining signs.
+        word = token.lstrip(SIGNS) if rest[at - 1 : at] != text[at - 1 : at] else token
+        word = word.rstrip(SIGNS) if rest[m.end() : m.end() + 1] != text[m.end() : m.end() + 1] else word
+        if any(a.fullmatch(word) for a in allowed):
             continue
-        limit = next(limit for members, limit in CLASSES if members.fullmatch(token))
+        limit = next(limit for members, limit in CLASSES if members.fullmatch(word))
         found += [("entropy", at + s, at + e) for s, e in random_spans(token, limit)]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
@@ -90,9 +105,10 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
     """Findings in every whole text of ``docs`` (doc_id, text), one row per row.
 
     ``assign``, ``access`` and ``hex`` are known formats and always reported.
-    ``entropy`` marks random-looking strings outside them unless the whole
-    token fits one of the ``allowed`` patterns.  A null or empty text has no
-    findings.  Rows that repeat a doc_id, or have none, are searched each.
+    ``entropy`` marks random-looking strings outside them, also in what is left
+    of a token that holds one, unless the whole token or rest fits one of the
+    ``allowed`` patterns.  A null or empty text has no findings.
+    Rows that repeat a doc_id, or have none, are searched each.
     """
 
     @F.pandas_udf(FINDINGS.split(" ", 3)[3])
