@@ -24,8 +24,11 @@ from canopy.sources.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages; texts without a letter go."""
-    judged = language_id.language(F.col("text"), language_id.train(docs), spark)
+    """Documents in one of the labelled languages, or in any if none is labelled; texts without a letter go."""
+    trees = language_id.train(docs)
+    if not trees.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = language_id.language(F.col("text"), trees, spark)
     return docs.filter(judged["lang_pred"] != language_id.UNKNOWN)
 
 

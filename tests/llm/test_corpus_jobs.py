@@ -116,6 +116,11 @@ def test_code_lengths_are_exact(spark):
     assert first < second < 20
 
 
+def test_texts_stay_if_no_language_is_labelled(spark, scratch):
+    docs = spark.createDataFrame([(1, "one é", None), (2, "12 .!", None), (3, None, None)], "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()] == [1]
+
+
 @pytest.mark.parametrize("rows", ["docs", "none"])
 def test_pipeline_stages(spark, request, scratch, rows):
     docs = request.getfixturevalue(rows)
