@@ -74,7 +74,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
     stored = pages.filter(large).groupBy("digest").agg(F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     revisits = (
         pages.filter(large).select("page_id", "digest").join(stored, "digest").filter("page_id != stored_id")
-        .groupBy("page_id").agg(F.max("stored_id").alias("refers_to"))
+        .groupBy("page_id", "digest").agg(F.max("stored_id").alias("refers_to"))
     )
 
     @F.pandas_udf("binary")
@@ -84,7 +84,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
         return pd.Series([record_bytes(number(i), u, bytes(p), number(r), date)[:-1] for i, u, p, r in rows], dtype=object)
 
     page_id, refers_to = (F.col(c).cast("string") for c in ("page_id", "refers_to"))  # whole even beside nulls
-    records = pages.join(revisits, "page_id", "left").select(record(page_id, "url", "payload", refers_to).cast("string"))
+    records = pages.join(revisits, ["page_id", "digest"], "left").select(record(page_id, "url", "payload", refers_to).cast("string"))
     records.write.option("lineSep", "\0").option("maxRecordsPerFile", file_records).text(path)
 
 

@@ -49,6 +49,13 @@ def test_small_payloads_are_stored_each(spark, scratch):
     assert {r.record_type for r in read_archives(spark, f"{scratch}/warc").collect()} == {"response"}
 
 
+def test_each_html_of_a_repeated_page_is_stored(spark, scratch):
+    pages = spark.createDataFrame([(1, None, "copied"), (1, None, "unique"), (2, None, "copied")], "page_id bigint, url string, html string")
+    write_archives(pages, f"{scratch}/warc")
+    found = [(r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in read_archives(spark, f"{scratch}/warc").collect()]
+    assert sorted(found, key=str) == [(1, 2, None), (1, None, b"unique"), (2, None, b"copied")]
+
+
 URLS = {
     "http://x.example.com/de/1?q": ("example.com/de/", "block"),
     "https://EXAMPLE.com/de": (None, "allow"),
