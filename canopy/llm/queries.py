@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.llm.byte_pairs import decode_ids, encode_texts, read_vocabulary
 from canopy.llm.decontamination import contained_items
 from canopy.llm.exact_dedup import exact_duplicates
 from canopy.llm.language_id import identify, train
@@ -14,6 +20,7 @@ from canopy.llm.sharding import assign_shards
 from canopy.llm.simhash import near_duplicates
 from canopy.llm.substring_dedup import remove_repeats
 from canopy.llm.url_filter import judge_urls
+from canopy.llm.vector_codes import encode_vectors, fit_codebooks
 from canopy.llm.warc import read_archives, write_archives
 from canopy.session import work_dir
 from canopy.sources.store import Store
@@ -107,3 +114,33 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     trees = train(docs.filter(~held_out(F.col("doc_id"))))
     return identify(docs, trees).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of each document, with digests of their ids and of the text they decode to.
+
+    ``tokenizers`` is the folder with the vocabulary, by default what
+    ``TOKENIZER_DIR`` names.  Ids are digested as little-endian 32-bit numbers.
+    """
+    vocabulary = read_vocabulary(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+
+    @F.pandas_udf("string")
+    def digest(ids: pd.Series) -> pd.Series:
+        return pd.Series([hashlib.sha256(np.asarray(own, "<u4").tobytes()).hexdigest() for own in ids], dtype=object)
+
+    tokens = decode_ids(encode_texts(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256")
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as four bytes, with the error of that and the errors of its label together."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector"))
+    books = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.entries.reshape(-1).tolist())).encode()).hexdigest()
+    coded = _store(spark, "vector-codes").write("codes", encode_vectors(vectors, books))
+    by_label = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

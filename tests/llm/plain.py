@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -110,3 +111,34 @@ def word_total(text: str | None) -> int:
 
 def crc(text: str | None) -> int:
     return zlib.crc32((text or "").encode())
+
+
+def vector_codes(vectors: list[tuple], parts: int, entries: int, rounds: int, scale: int) -> tuple[dict, list]:
+    """vec_id -> (entries, error) for (vec_id, vector) by vec_id, and the codebooks."""
+    cut = lambda v: [tuple(v[i : i + len(v) // parts]) for i in range(0, len(v), len(v) // parts)]
+    rows = {i: cut([math.floor(x * scale) for x in v]) for i, v in vectors}
+    books = [[row[p] for row in list(rows.values())[:entries]] for p in range(parts)]
+    gap = lambda a, b: sum((x - y) ** 2 for x, y in zip(a, b))
+    nearest = lambda book, part: min((gap(part, e), i) for i, e in enumerate(book))
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            got = defaultdict(list)
+            for row in rows.values():
+                got[nearest(book, row[p])[1]].append(row[p])
+            books[p] = [tuple(sum(c) // len(c) for c in zip(*got[i])) if i in got else e for i, e in enumerate(book)]
+    found = {i: [nearest(book, part) for book, part in zip(books, row)] for i, row in rows.items()}
+    return {i: (bytes(e for _, e in own), sum(d for d, _ in own)) for i, own in found.items()}, books
+
+
+def hard_negatives(rows: list[tuple], every: int, positives: int, negatives: int, scale: int) -> set[tuple]:
+    """Rows of the result for (vec_id, label, vector), each anchor compared with every row."""
+    whole = {i: (label, [math.floor(x * scale) for x in v]) for i, label, v in rows}
+    out = set()
+    for anchor, (label, vector) in whole.items():
+        if anchor % every:
+            continue
+        scored = sorted((-sum(x * y for x, y in zip(vector, v)), i, own) for i, (own, v) in whole.items() if i != anchor)
+        for top, positive, _ in [s for s in scored if s[2] == label][:positives]:
+            fits = [(s, i) for s, i, own in scored if own != label and 80 * -top <= 100 * -s <= 100 * -top]
+            out |= {(anchor, positive, n + 1, i, -top, -s) for n, (s, i) in enumerate(fits[:negatives])}
+    return out
