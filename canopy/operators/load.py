@@ -7,7 +7,10 @@ checks, in order: required columns (missing_required), parent names
 
 A supplied id used by two rows stays with one of them; the others are
 rejected (duplicate_key), or, for tables whose rows are not keyed and whose
-repeats are all kept (species-organ pairs, measurements), get a new id.
+repeats are all kept (species-organ pairs, measurements), get a new id.  A row is
+rejected as a repeat only if an accepted row has its key or its id: where the
+row chosen for a key loses its id to another key, the choice is repeated among the
+rows still free.
 
 Uniqueness is settled without a window over the key: a partial aggregate picks
 one winner per key (rows that bring their own id first, then the smallest row
@@ -18,7 +21,9 @@ is unique per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +33,8 @@ from canopy.functions.columns import mint_id, split_synonyms, to_digits_int
 from canopy.operators.resolve import first_error, lookup, species_lookup, vocabulary_types
 from canopy.sources.tables import ROW_REF, with_row_ref
 
+Materialize = Callable[[str, DataFrame], DataFrame]
+
 
 @dataclass
 class LoadResult:
@@ -119,18 +126,52 @@ def _stored_columns(spec: S.DimensionSpec) -> list[Column]:
     return [F.col(c) for c in spec.columns]
 
 
+def _id_holders(rows: DataFrame, id_column: str) -> DataFrame:
+    """Of the ``rows`` that share a supplied id, the first in sheet order."""
+    return rows.filter("_shared").groupBy(id_column).agg(F.min(ROW_REF).alias(ROW_REF)).select(ROW_REF)
+
+
+def _unique_rows(valid: DataFrame, id_column: str, key: list[str], ids_repeat: bool, materialize: Materialize) -> DataFrame:
+    """Rows of ``valid`` with distinct keys and ids, such that no other row could be added.
+
+    Per key a row with its own unshared id wins, else a row without id, else
+    one whose id is shared; then the smallest row reference.
+    """
+    has_id = F.col(id_column).isNotNull()
+    tier = F.when(has_id & ~F.col("_shared"), 0).when(~has_id, 1).otherwise(2)
+    pick = F.struct(tier.alias("tier"), F.col(ROW_REF).alias("ref"))
+
+    def winners(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy(*key).agg(F.min(pick).alias("_w")).select(F.col("_w.ref").alias(ROW_REF))
+        return rows.join(best, ROW_REF, "left_semi")
+
+    if not ids_repeat:
+        return winners(valid)
+    free, accepted, number = materialize("free0", valid), [], 0
+    while not free.isEmpty():
+        won = winners(free)
+        won = won.filter("NOT _shared").unionByName(won.join(_id_holders(won, id_column), ROW_REF, "left_semi"))
+        accepted.append(materialize(f"accepted{number}", won))
+        number += 1
+        free = free.join(accepted[-1].select(*key), key, "left_anti")
+        free = materialize(f"free{number}", free.join(accepted[-1].filter(has_id).select(id_column), id_column, "left_anti"))
+    return reduce(DataFrame.unionByName, accepted, valid.limit(0))
+
+
 def load_dimension(
     spec: S.DimensionSpec,
     sheet: DataFrame,
     parents: dict[str, DataFrame] | None = None,
     stored: DataFrame | None = None,
+    materialize: Materialize = lambda _name, df: df,
 ) -> LoadResult:
     """Load one dimension sheet.
 
     ``sheet`` has the sheet's columns, ``source_name`` and optionally the id
     column.  ``parents`` holds loaded parent tables by target name.  When
     ``stored`` is given, its keys and ids count as taken and the result is the
-    stored table plus the new rows.
+    stored table plus the new rows.  ``materialize(name, df)`` may write the
+    rows of each choice among repeated ids and return them read back.
     """
     parents = parents or {}
     df = _ensure_columns(with_row_ref(sheet), [spec.id_column, *spec.columns, "source_name"])
@@ -146,48 +187,37 @@ def load_dimension(
     valid = df.filter(F.col("error").isNull())
     has_id = F.col(spec.id_column).isNotNull()
 
-    # Supplied ids used by two or more valid rows (or already stored).  Only
-    # these few ids travel through the shuffle back onto the rows.
+    # Supplied ids used by two or more valid rows.
     id_counts = valid.filter(has_id).groupBy(spec.id_column).agg(F.count(F.lit(1)).alias("_n"))
     shared = id_counts.filter(F.col("_n") > 1).select(spec.id_column, F.lit(True).alias("_shared"))
+    ids_repeat = not shared.isEmpty()
     if stored is not None:
         taken_ids = stored.select(spec.id_column, F.lit(True).alias("_taken"))
         valid = valid.join(taken_ids, spec.id_column, "left").filter(F.col("_taken").isNull()).drop("_taken")
-    valid = valid.join(shared, spec.id_column, "left").withColumn(
-        "_shared", F.coalesce(F.col("_shared"), F.lit(False))
-    )
+    if ids_repeat:  # only these few ids travel through the shuffle back onto the rows
+        valid = valid.join(shared, spec.id_column, "left").withColumn("_shared", F.coalesce("_shared", F.lit(False)))
+    else:
+        valid = valid.withColumn("_shared", F.lit(False))
 
     copies = None
     if spec.key:
         key_cols = list(spec.key)
         if stored is not None:
             valid = valid.join(_stored_keys(spec, stored, parents), key_cols, "left_anti")
-        # Winner per key: a row with its own unshared id, else a row without
-        # id, else a row whose id is shared; then the smallest row reference.
-        tier = F.when(has_id & ~F.col("_shared"), 0).when(~has_id, 1).otherwise(2)
-        pick = F.struct(tier.alias("tier"), F.col(ROW_REF).alias("ref"))
-        winners = valid.groupBy(*key_cols).agg(F.min(pick).alias("_w"))
-        keep = winners.select(F.col("_w.ref").alias(ROW_REF), F.lit(True).alias("_key_ok"))
-        valid = valid.join(keep, ROW_REF, "left").filter(F.col("_key_ok")).drop("_key_ok")
+        accepted = _unique_rows(valid, spec.id_column, key_cols, ids_repeat, materialize).withColumn("_remint", F.lit(False))
         key_present = None
         for k in key_cols:
             cond = F.col(k).isNotNull()
             key_present = cond if key_present is None else key_present & cond
         copies = df.filter(key_present).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("copies"))
-
-    # Of the rows still sharing a supplied id, the smallest reference keeps it.
-    id_winners = (
-        valid.filter(F.col("_shared"))
-        .groupBy(spec.id_column)
-        .agg(F.min(ROW_REF).alias(ROW_REF))
-        .select(ROW_REF, F.lit(True).alias("_id_ok"))
-    )
-    with_winners = valid.join(id_winners, ROW_REF, "left")
-    remint = F.col("_shared") & F.col("_id_ok").isNull()
-    if spec.reject_shared_ids:
-        accepted = with_winners.filter(~remint).withColumn("_remint", F.lit(False))
     else:
-        accepted = with_winners.withColumn("_remint", remint)
+        keep = _id_holders(valid, spec.id_column).select(ROW_REF, F.lit(True).alias("_id_ok"))
+        held = valid.join(keep, ROW_REF, "left")
+        remint = F.col("_shared") & F.col("_id_ok").isNull()
+        if spec.reject_shared_ids:
+            accepted = held.filter(~remint).withColumn("_remint", F.lit(False))
+        else:
+            accepted = held.withColumn("_remint", remint)
 
     accepted_refs = accepted.select(ROW_REF, F.lit(True).alias("_acc"), "_remint")
     verdict = df.join(accepted_refs, ROW_REF, "left")

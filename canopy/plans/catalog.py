@@ -104,7 +104,8 @@ class Catalog:
         stored = self.base.table(target) if self.base else None
         if not self.store.has_marker(f"done/{target}"):
             parents = {p: self.table(p) for p in PARENTS.get(target, ())}
-            result = load_dimension(S.DIMENSIONS[target], self.sheet(target), parents, stored)
+            materialize = self.store.materializer(f"work/{target}")
+            result = load_dimension(S.DIMENSIONS[target], self.sheet(target), parents, stored, materialize)
             self.store.write(f"loads/{target}", result.verdicts, partition_by="accepted")
             self.store.write_text(f"done/{target}", target)
         result = result_from_verdicts(self.store.read(f"loads/{target}"), stored)

@@ -679,15 +679,16 @@ def trait_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
 # --- streams ----------------------------------------------------------------------------
 
 
-def _stream_store(spark: SparkSession, folder: str, name: str) -> Store:
+def _stream_store(spark: SparkSession, folder: str, name: str, fixed: tuple[str, ...] = ()) -> Store:
     """Checkpoint and results of the stream over table ``name``, found again by every later session.
 
     A folder of parts is one stream however many parts are added; a table that
-    is a single file is a new stream once the file is replaced.
+    is a single file is a new stream once the file is replaced.  So is any
+    stream once one of the ``fixed`` tables changes that its results rest on.
     """
     path = table_path(folder, name)
-    version = "" if feeds.is_folder(spark, path) else table_version(spark, [path])
-    return Store(spark, job_dir(spark, "streams", path, version))
+    settled = [table_path(folder, t) for t in fixed] + ([] if feeds.is_folder(spark, path) else [path])
+    return Store(spark, job_dir(spark, "streams", path, table_version(spark, settled)))
 
 
 def change_feed_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -705,7 +706,7 @@ def change_feed_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Observation rows ingested as a checkpointed stream; the per-sheet ingest summary."""
     cat = _catalog(spark, folder)
-    store = _stream_store(spark, folder, S.OBSERVATION_TABLE)
+    store = _stream_store(spark, folder, S.OBSERVATION_TABLE, tuple(spec.table for spec in S.DIMENSIONS.values()))
     verdicts = feeds.stream_ingest(spark, folder, store, cat.dimensions())
     return ingest_summary(verdicts)
 
@@ -775,7 +776,9 @@ def _species_sheet(spark: SparkSession, folder: str, spec: S.DimensionSpec) -> D
     cat = _catalog(spark, folder)
     if spec.target not in cat.derived:
         parents = {"genus": cat.table("genus"), "species": cat.table("species")}
-        result = load_dimension(spec, read_table(spark, folder, spec.table), parents)
+        result = load_dimension(
+            spec, read_table(spark, folder, spec.table), parents, materialize=cat.store.materializer(f"work/{spec.target}")
+        )
         verdicts = cat.store.write(f"loads/{spec.target}", result.verdicts, partition_by="accepted")
         cat.derived[spec.target] = result_from_verdicts(verdicts).table
     named = views.species_view(cat.table("species"), cat.table("genus")).select("species_id", "genus_name", "species_name")

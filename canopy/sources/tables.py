@@ -117,8 +117,8 @@ def read_written_sheets(spark: SparkSession, path: str, columns: list[str], by:
     return _csv_reader(spark).schema(schema).csv(path)
 
 
-# Cells read per row of a sheet file; a column further to the right counts as absent.
-MAX_SHEET_COLUMNS = 64
+# Cells read per row of a sheet file at first; wider sheets are read again.
+SHEET_CELLS = 64
 
 
 def _sheet_name(file_path: Column) -> Column:
@@ -159,8 +159,10 @@ def read_sheet_files(
     file with line breaks in its cells is read by one task from start to end, so
     rows are numbered in file order, and references depend on that file only.
     ``materialize`` writes the numbered cells, which keeps the numbers fixed.
+
+    How many cells a row has shows only once it is read.  So while a header
+    reaches into the second half of what was read, all is read again twice as wide.
     """
-    cell_names = [f"_c{i}" for i in range(MAX_SHEET_COLUMNS)]
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
         text = ", ".join(f"`{c}` string" for c in dict.fromkeys([*columns, "source_name", ROW_REF]))
@@ -171,13 +173,19 @@ def read_sheet_files(
         return F.regexp_replace(c, "^file:/+", "file:/").alias("file")
 
     reader = _csv_reader(spark).options(header=False, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = reader.schema(", ".join(f"{c} string" for c in cell_names)).csv(folder)
+    width = SHEET_CELLS
+    while True:
+        cell_names = [f"_c{i}" for i in range(width)]
+        lines = reader.schema(", ".join(f"{c} string" for c in cell_names)).csv(folder)
+        cells = F.transform(F.array(*cell_names), lambda c: F.when(c != "", c)).alias("cells")
+        numbered = lines.select(path("_metadata.file_path"), F.monotonically_increasing_id().alias("line"), cells)
+        numbered = materialize(f"cells{width}", numbered)
+        headers = numbered.groupBy("file").agg(F.min("line").alias("first"), F.min_by("cells", "line").alias("header"))
+        if headers.filter(F.exists(F.slice("header", width // 2 + 1, width), lambda c: c.isNotNull())).isEmpty():
+            break
+        width *= 2
     # A scan leaves out files of no bytes; the list of its inputs has them.
     found = spark.createDataFrame([(f,) for f in lines.inputFiles()], "file string").select(path("file"))
-    cells = F.transform(F.array(*cell_names), lambda c: F.when(c != "", c)).alias("cells")
-    numbered = materialize("cells", lines.select(path("_metadata.file_path"), F.monotonically_increasing_id().alias("line"), cells))
-
-    headers = numbered.groupBy("file").agg(F.min("line").alias("first"), F.min_by("cells", "line").alias("header"))
     absent = F.array_except(F.array(*map(F.lit, required)).cast("array<string>"), "header")
     reason = F.when(F.col("header").isNull(), "no header").when(
         F.size(absent) > 0, F.concat(F.lit("lacks column "), F.array_join(absent, ", "))

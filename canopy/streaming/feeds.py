@@ -2,14 +2,14 @@
 
 Every stream reads a sheet table as a file stream (new files arriving in the
 folder are picked up on the next trigger) and keeps its progress and state in
-a checkpoint folder, so a stopped job restarts where it left off.  Results are
-written by ``foreachBatch`` keyed by batch id: a batch replayed after a crash
-rewrites exactly the output it wrote before, so every row counts once.
+a checkpoint folder, so a stopped job restarts where it left off.  Each batch
+writes its own rows as Parquet under its batch id: a batch replayed after a crash
+rewrites exactly the output it wrote before, so every row counts once.  Where
+batches update a row, the reader takes the last of its states.
 
 - ``latest_changes``: the latest change per (sheet, target_id), by event time
   then sequence number, kept with a streaming ``max_by`` aggregate (a late
-  edit that arrives after a newer one never replaces it) and upserted into a
-  table of one row per edited row.
+  edit that arrives after a newer one never replaces it).
 - ``hourly_changes``: distinct changes per hour of event time, sheet and op;
   redeliveries are dropped by a streaming de-duplication on ``change_seq``.
 - ``stream_ingest``: observation rows ingested batch by batch against the
@@ -28,7 +28,6 @@ from canopy import schema as S
 from canopy.operators.observations import Dimensions, ingest
 from canopy.sources.store import Store
 from canopy.sources.tables import ROW_REF, parquet_row_ref, table_path
-from canopy.streaming.keyed import KeyedTable
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -63,27 +62,44 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def latest_changes(spark: SparkSession, folder: str, store: Store) -> DataFrame:
-    """Run the latest-change stream to the end of the available input and return the table."""
-    feed = read_stream(spark, folder, S.CHANGE_FEED_TABLE)
-    order = F.struct("changed_at", "change_seq")
-    latest = (
-        feed.filter(F.col("target_id").isNotNull())
-        .groupBy("sheet", "target_id")
-        .agg(F.max_by(F.struct("op", "change_seq", "changed_at"), order).alias("_l"))
-        .select("sheet", "target_id", "_l.op", "_l.change_seq", "_l.changed_at")
-    )
-    schema = "sheet string, target_id string, op string, change_seq bigint, changed_at timestamp"
-    table = KeyedTable(store, "latest_changes", ["sheet", "target_id"], schema)
+def _batch(name: str, batch_id: int) -> str:
+    return f"{name}/batch={batch_id}"
+
+
+def _written(store: Store, name: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of all batches written to ``name`` so far, or of those before batch ``before``."""
+    done = [int(n.removeprefix("batch=")) for n in store.names(name) if n.startswith("batch=")]
+    paths = [store.path(_batch(name, n)) for n in done if before is None or n < before]
+    if not paths:
+        return store.spark.createDataFrame([], schema)
+    return store.spark.read.option("basePath", store.path(name)).parquet(*paths)
+
+
+def _keep_updates(updates: DataFrame, store: Store, name: str) -> None:
+    """Run a stream of updated rows to the end of the available input, each batch written to ``name``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write(_batch(name, batch_id), batch)
+
     query = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", store.path("latest_changes/_checkpoint"))
-        .foreachBatch(table.put)
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", store.path(f"{name}_checkpoint"))
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return table.rows()
+
+
+def latest_changes(spark: SparkSession, folder: str, store: Store) -> DataFrame:
+    """Run the latest-change stream to the end of the available input and return the table."""
+    feed = read_stream(spark, folder, S.CHANGE_FEED_TABLE)
+    last = F.max_by(F.struct("op", "change_seq", "changed_at"), F.struct("changed_at", "change_seq")).alias("last")
+    columns = ("sheet", "target_id", "last.op", "last.change_seq", "last.changed_at")
+    latest = feed.filter(F.col("target_id").isNotNull()).groupBy("sheet", "target_id").agg(last).select(*columns)
+    _keep_updates(latest, store, "latest_changes")
+    schema = "sheet string, target_id string, op string, change_seq bigint, changed_at timestamp"
+    return _written(store, "latest_changes", schema).groupBy("sheet", "target_id").agg(last).select(*columns)
 
 
 def hourly_changes(spark: SparkSession, folder: str, store: Store) -> DataFrame:
@@ -95,17 +111,9 @@ def hourly_changes(spark: SparkSession, folder: str, store: Store) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("changes"))
         .select(F.col("w.start").alias("window_start"), "sheet", "op", "changes")
     )
-    schema = "window_start timestamp, sheet string, op string, changes bigint"
-    table = KeyedTable(store, "hourly_changes", ["window_start", "sheet", "op"], schema)
-    query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", store.path("hourly_changes/_checkpoint"))
-        .foreachBatch(table.put)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return table.rows()
+    _keep_updates(counts, store, "hourly_changes")
+    written = _written(store, "hourly_changes", "window_start timestamp, sheet string, op string, changes bigint")
+    return written.groupBy("window_start", "sheet", "op").agg(F.max("changes").alias("changes"))  # counts only grow
 
 
 def stream_ingest(
@@ -119,23 +127,20 @@ def stream_ingest(
 
     Each micro-batch is ingested against the stored dimensions; its verdicts
     and facts are written under its batch id.  A supplied id accepted in an
-    earlier batch makes a later copy a repeated key, as in one batch ingest;
-    only ids in the hash buckets of the batch are read for that.
+    earlier batch makes a later copy a repeated key, as in one batch ingest.
     """
-    accepted = KeyedTable(store, "stream_ingest/accepted_ids", ["property_input_id"], "property_input_id string")
     rows = read_stream(spark, folder, S.OBSERVATION_TABLE, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = _written(store, "stream_ingest/verdicts", "property_input_id string, error string", before=batch_id)
         res = ingest(
             spark,
             batch,
             dims,
-            materialize=lambda name, df: store.write(f"stream_ingest/{name}/batch={batch_id}", df),
-            taken_ids=accepted.near(batch.dropna(subset=["property_input_id"]), batch_id),
+            materialize=lambda name, df: store.write(_batch(f"stream_ingest/{name}", batch_id), df),
+            taken_ids=earlier.filter("error IS NULL AND property_input_id IS NOT NULL").select("property_input_id"),
         )
-        store.write(f"stream_ingest/facts/batch={batch_id}", res.facts)
-        new = res.verdicts.filter("error IS NULL AND property_input_id IS NOT NULL")
-        accepted.put(new.select("property_input_id"), batch_id)
+        store.write(_batch("stream_ingest/facts", batch_id), res.facts)
 
     query = (
         rows.writeStream.option("checkpointLocation", store.path("stream_ingest/_checkpoint"))
@@ -144,12 +149,4 @@ def stream_ingest(
         .start()
     )
     _run(query)
-    return _all_verdicts(spark, store)
-
-
-def _all_verdicts(spark: SparkSession, store: Store) -> DataFrame | None:
-    if not store.exists_folder("stream_ingest/verdicts"):
-        return None
-    return spark.read.option("basePath", store.path("stream_ingest/verdicts")).parquet(
-        store.path("stream_ingest/verdicts/batch=*")
-    )
+    return _written(store, "stream_ingest/verdicts", f"{ROW_REF} string, source_name string, error string, kind string, tokens array<string>")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from canopy import schema as S
+from canopy.operators.load import load_dimension
 from canopy.plans.catalog import Catalog
 
 TARGETS = ["genus", "organ", "unit", "tag_type", "species", "species_organ", "measurement", "publication", "website", "vocabulary"]
@@ -55,10 +57,31 @@ def test_keyed_loads_keep_one_row_per_key_with_its_copies(catalogue, odd, target
         and (target != "vocabulary" or r["type"] in S.SEEDED_VOCABULARY_TYPES)
     }
     assert set(got) <= valid
-    # A key can be missing only when every row of it carries an id another row kept.
-    shared = {i for i, n in Counter(r[spec.id_column] for r in rows if r[spec.id_column]).items() if n > 1}
+    # A key can be missing only when the ids of all its rows went to other keys.
+    held = {r[spec.id_column] for r in table}
     for k in valid - set(got):
-        assert all(r[spec.id_column] in shared for r, rk in zip(rows, keys) if rk == k)
+        assert all(r[spec.id_column] in held for r, rk in zip(rows, keys) if rk == k)
+
+
+# Made-up genus rows, (name, id) each, and how many of them can be loaded together by every order of choice.
+REPEATED_IDS = [
+    ([("A", "1"), ("A", "2"), ("B", "1"), ("B", "2")], {2}),
+    ([("A", "1"), ("B", "1"), ("B", "2"), ("C", "2"), ("C", "3"), ("D", "3"), ("D", "1")], {3}),
+    ([("A", "1"), ("B", "1"), ("A", None)], {2}),
+    ([("A", "1"), ("A", "1"), ("B", "1")], {1}),
+]
+
+
+@pytest.mark.parametrize("rows, sizes", REPEATED_IDS)
+def test_a_row_is_refused_only_for_an_accepted_one(spark, rows, sizes):
+    sheet = spark.createDataFrame([(n, i, "s", f"r{k}") for k, (n, i) in enumerate(rows)], "name string, genus_id string, source_name string, row_ref string")
+    result = load_dimension(S.GENUS, sheet)
+    loaded = [(r.name, r.genus_id) for r in result.table.collect()]
+    names, ids = {n for n, _ in loaded}, {i for _, i in loaded}
+    assert len(loaded) == len(names) == len(ids) and len(loaded) in sizes
+    refused = [(json.loads(r.row)["name"], r.supplied_id) for r in result.rejects.collect()]
+    assert len(refused) == len(rows) - len(loaded)
+    assert all(n in names or i in ids for n, i in refused)
 
 
 def test_species_resolve_their_genus_and_pairs_their_species(catalogue):

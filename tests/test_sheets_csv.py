@@ -69,6 +69,19 @@ def test_unusable_files_do_not_stop_the_others(spark, scratch):
     assert rows == {(None, 'two\r\nlines "x" ', "a/b=ü, %41"), ("g1", "  Acca", "good")}
 
 
+def test_columns_of_wide_sheets_are_found(spark, scratch):
+    """Required and optional columns beyond what is read at first, in one file of several."""
+    names = [f"extra{i}" for i in range(300)]
+    names[99], names[270] = "name", "genus_id"
+    with open(os.path.join(scratch, "wide.csv"), "w") as f:
+        f.write(",".join(names) + "\n" + ",".join("Acca" if n == "name" else "g1" if n == "genus_id" else "x" for n in names) + "\n")
+    with open(os.path.join(scratch, "narrow.csv"), "w") as f:
+        f.write("name\nFicus\n")
+    got = read_sheet_files(spark, scratch, ["genus_id", "name"], required=("name",))
+    assert {(r.genus_id, r.name, r.source_name) for r in got.rows.collect()} == {("g1", "Acca", "wide"), (None, "Ficus", "narrow")}
+    assert {r.reason for r in got.files.collect()} == {None}
+
+
 def test_import_of_csv_sheets(spark, scratch):
     """The hand-made catalogue gives the same import from CSV files, and a bad file is only reported."""
     folder = write_catalogue(os.path.join(scratch, "tables"), [row for row, _ in OBSERVATIONS])

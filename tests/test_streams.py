@@ -8,10 +8,10 @@ import shutil
 import pyarrow.parquet as pq
 
 from canopy.operators.observations import ingest, ingest_summary
+from canopy.plans import jobs
 from canopy.plans.catalog import Catalog
 from canopy.sources.store import Store
 from canopy.streaming import feeds
-from canopy.streaming.keyed import KeyedTable
 
 
 def _copy_with_parts(odd: str, folder: str, parts: int) -> list[str]:
@@ -55,19 +55,32 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, odd, scratch):
     assert final.select("batch").distinct().count() == 3
 
 
-def test_keyed_table_replaces_rows_and_survives_a_replayed_batch(spark, scratch):
-    def table():
-        return KeyedTable(Store(spark, scratch), "latest", ["k"], "k string, n bigint")
+def _parts_of(table, folder: str, path: str) -> None:
+    os.makedirs(f"{folder}/change_feed.parquet", exist_ok=True)
+    pq.write_table(table, f"{folder}/change_feed.parquet/{path}")
 
-    def batch(rows):
-        return spark.createDataFrame(rows, "k string, n bigint")
 
-    assert table().rows().isEmpty()
-    table().put(batch([(None, 0), *((f"k{i}", i) for i in range(300))]), 0)
-    for _ in range(2):  # the second time as after a crash
-        table().put(batch([("k7", -7), ("new", 1), (None, -1)]), 1)
-    want = {None: -1, "new": 1, **{f"k{i}": i for i in range(300)}, "k7": -7}
-    got = table().rows().collect()
-    assert len(got) == len(want) and {r.k: r.n for r in got} == want
-    near = table().near(batch([("k7", 0)]), 1).collect()
-    assert ("k7", 7) in {tuple(r) for r in near} and len(near) < 50
+def test_feed_streams_go_on_with_new_parts(spark, odd, scratch):
+    """A late part updates what is stored, each batch has only its own rows, and the end equals one run."""
+    feed = pq.read_table(os.path.join(odd, "change_feed.parquet"))
+    half, whole, store = f"{scratch}/half", f"{scratch}/whole", Store(spark, f"{scratch}/store")
+    _parts_of(feed.slice(feed.num_rows // 2), half, "late.parquet")
+    first = feeds.latest_changes(spark, half, store).count()
+    feeds.hourly_changes(spark, half, store)
+    _parts_of(feed.slice(0, feed.num_rows // 2), half, "early.parquet")
+    _parts_of(feed, whole, "all.parquet")
+    once = Store(spark, f"{scratch}/once")
+    for run in (feeds.latest_changes, feeds.hourly_changes):
+        assert sorted(map(tuple, run(spark, half, store).collect())) == sorted(map(tuple, run(spark, whole, once).collect()))
+    sizes = [spark.read.parquet(store.path(f"latest_changes/{n}")).count() for n in store.names("latest_changes")]
+    assert first in sizes and feeds.latest_changes(spark, half, store).count() < sum(sizes)
+
+
+def test_ingest_starts_anew_once_a_dimension_changes(spark, small, scratch):
+    folder = f"{scratch}/sheets"
+    shutil.copytree(small, folder, copy_function=shutil.copyfile)
+    for _ in range(2):
+        got, want = (sorted(map(tuple, job(spark, folder).collect())) for job in (jobs.incremental_ingest, jobs.ingest_observations))
+        assert got == want
+        genus = pq.read_table(f"{folder}/genus_rows.parquet")
+        pq.write_table(genus.slice(0, genus.num_rows // 2), f"{folder}/genus_rows.parquet")
