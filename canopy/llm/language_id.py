@@ -98,15 +98,17 @@ def train(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> Trees:
 
     Counts come from about ``docs_per_language`` documents of each language,
     chosen by a hash of doc_id, so the trees stay the same size however large
-    the corpus is.  Null languages and null texts teach nothing.
+    the corpus is.  Null languages and null texts teach nothing, and a language
+    with no other texts is not learned.  With little text the trees stay
+    shallow, down to counts of single bytes without any context.
     """
-    labelled = labelled.filter("lang IS NOT NULL")
+    labelled = labelled.filter("lang IS NOT NULL AND text != ''")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return Trees([], np.zeros(256, dtype="uint8"), np.zeros(1, dtype="int32"), np.zeros((1, 0), dtype="float32"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     keep = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, docs_per_language / n)]), F.col("lang"))
-    counted = gram_counts(labelled.filter((draw < keep) & F.col("text").isNotNull())).toPandas()
+    counted = gram_counts(labelled.filter(draw < keep)).toPandas()
 
     grams = counted["gram"].to_numpy("int64")
     present = np.unique(np.concatenate([*(grams >> s & 255 for s in (0, 8, 16, 24)), [ord("\n")]]))
@@ -119,11 +121,14 @@ def train(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> Trees:
     nodes = [np.zeros(1, dtype="int64")]
     for depth in range(1, ORDER + 1):
         keys, which = np.unique(spelled // base % base**depth, return_inverse=True)
-        nodes.append(keys[np.bincount(which, counted["n"]) >= MIN_SEEN])
+        keys = keys[np.bincount(which, counted["n"]) >= MIN_SEEN]
+        if not len(keys):  # nor is any longer context seen often enough
+            break
+        nodes.append(keys)
 
     contexts = np.zeros(base**ORDER, dtype="int32")
     first = 1
-    for depth in range(1, ORDER + 1):  # longer contexts overwrite shorter ones
+    for depth in range(1, len(nodes)):  # longer contexts overwrite shorter ones
         longer = base ** (ORDER - depth)
         every = (np.arange(longer)[:, None] * base**depth + nodes[depth][None, :]).reshape(-1)
         contexts[every] = np.tile(np.arange(first, first + len(nodes[depth])), longer)

@@ -55,15 +55,21 @@ def _time_of(given: Column, slope: Column) -> Column:
     return F.when(given <= 1, within).otherwise(1 + (given - 1) / (1 + slope))
 
 
-def mix(
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """Training positions of ``docs`` as ``reading_turns`` gives them, sorted by the first one."""
+    return reading_turns(docs, **options).repartitionByRange("position").sortWithinPartitions("position", "doc_id")
+
+
+def reading_turns(
     docs: DataFrame,
     weights: Sequence[float] = (1, 2, 3),
     slopes: Sequence[float] = (-0.5, 0.0, 0.5),
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 7,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Training positions of ``docs`` (doc_id, text, source), sorted by the first one.
+    """When and how often a training mix reads each of ``docs`` (doc_id, text, source).
 
     A source's schedule runs from ``1 - slope`` to ``1 + slope`` times its
     weight; ``slopes`` lie between -1 and 1 (exclusive) and are dealt like the weights.  Returns per row: doc_id, source,
@@ -72,6 +78,7 @@ def mix(
     before it) and turns, an array of (position, words) with one entry for
     each time the document is read.  The turn during which the source reaches
     its target is cut there, so the words taken meet the target to the word.
+    Columns named in ``keep`` follow.
 
     Null, empty and blank texts have no words and get no turn.  Null sources form one source.  Rows
     that repeat a doc_id count each.  The order within a source is a hash of
@@ -80,7 +87,7 @@ def mix(
     total = docs.count()
     cells = max(1, math.isqrt(total))
     place = F.xxhash64("doc_id", F.lit(seed))
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn("place", place).withColumn("cell", F.pmod("place", F.lit(cells)))
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *keep).withColumn("place", place).withColumn("cell", F.pmod("place", F.lit(cells)))
 
     # Words before each row of its source: whole cells first, then rows within the cell.
     per_cell = rows.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))
@@ -109,6 +116,6 @@ def mix(
         return F.struct(_time_of(before / F.greatest("target", F.lit(1.0)), F.col("slope")).alias("position"), words.alias("words"))
 
     turns = F.filter(F.array(*map(turn, range(max_repeats))), lambda t: t["words"] > 0)
-    mixed = rows.select("doc_id", "source", "size", "source_size", "target", turns.alias("turns"), _time_of(first, F.col("slope")).alias("position"))
+    mixed = rows.select("doc_id", "source", "size", "source_size", "target", turns.alias("turns"), _time_of(first, F.col("slope")).alias("position"), *keep)
     taken = F.aggregate("turns", F.lit(0).cast("long"), lambda total, t: total + t["words"])
-    return mixed.withColumn("taken", taken).repartitionByRange("position").sortWithinPartitions("position", "doc_id")
+    return mixed.withColumn("taken", taken)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Hash buckets a key list is reduced to before it is broadcast: at most this
 # many numbers (16 MB) reach an executor, however long the list is.
 KEY_BUCKETS = 1 << 20
+# No table has a column of this name.
+BUCKET = "(bucket of the key)"
 
 
 def _bucket(key: Column) -> Column:
@@ -15,12 +17,12 @@ def _bucket(key: Column) -> Column:
 
 
 def _marked(keys: DataFrame, column: str) -> DataFrame:
-    return F.broadcast(keys.select(_bucket(F.col(column)).alias("_bucket")).distinct())
+    return F.broadcast(keys.select(_bucket(F.col(column)).alias(BUCKET)).distinct())
 
 
 def may_match(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` may occur in ``keys``: all that do, and few others while the list is short."""
-    return rows.withColumn("_bucket", _bucket(F.col(column))).join(_marked(keys, column), "_bucket", "left_semi").drop("_bucket")
+    return rows.withColumn(BUCKET, _bucket(F.col(column))).join(_marked(keys, column), BUCKET, "left_semi").drop(BUCKET)
 
 
 def split_matches(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
@@ -28,8 +30,8 @@ def split_matches(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFr
 
     The first part can stay where it is, so only the second has to be shuffled.
     """
-    marked, bucketed = _marked(keys, column), rows.withColumn("_bucket", _bucket(F.col(column)))
-    return (bucketed.join(marked, "_bucket", "left_anti").drop("_bucket"), bucketed.join(marked, "_bucket", "left_semi").drop("_bucket"))
+    marked, bucketed = _marked(keys, column), rows.withColumn(BUCKET, _bucket(F.col(column)))
+    return (bucketed.join(marked, BUCKET, "left_anti").drop(BUCKET), bucketed.join(marked, BUCKET, "left_semi").drop(BUCKET))
 
 
 def without(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:

@@ -3,8 +3,10 @@
 Two fingerprints at most ``r`` bits apart have a point half-way between them.
 So each distinct fingerprint emits every variant within ``r // 2`` flipped
 bits, and two that meet on a variant are compared.  For an odd ``r`` the last
-bit is covered by leaving out half of the fingerprint: whichever half holds
-one of the differing bits, the rest differs by one bit less.
+bit is covered by leaving out a quarter of the fingerprint at a time: whichever
+quarter holds one of the differing bits, the rest differs by one bit less.
+Variants then keep 48 bits, so fingerprints with nothing in common seldom meet
+however many there are.
 """
 
 from __future__ import annotations
@@ -55,8 +57,8 @@ def _signed(value: int) -> int:
 
 def _variants(max_distance: int) -> list[tuple[int, int, int]]:
     """(part, bits kept, bits flipped) of every variant a fingerprint emits."""
-    half = (1 << BITS // 2) - 1
-    kept = [half, half << BITS // 2] if max_distance % 2 else [(1 << BITS) - 1]
+    whole, quarter = (1 << BITS) - 1, (1 << BITS // 4) - 1
+    kept = [whole ^ quarter << at for at in range(0, BITS, BITS // 4)] if max_distance % 2 else [whole]
     out = []
     for part, mask in enumerate(kept):
         bits = [1 << i for i in range(BITS) if mask >> i & 1]

@@ -128,6 +128,53 @@ def test_texts_stay_if_no_language_is_labelled(spark, scratch):
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()] == [1]
 
 
+@pytest.mark.parametrize("rows", [[(1, "ab", "x"), (2, "cd", "y")], [(1, None, "x"), (2, "", "x"), (3, "abab", "y")], [(1, None, "x")]])
+def test_little_text_teaches_little(spark, scratch, rows):
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    trees = language_id.train(docs)
+    assert trees.languages == sorted({lang for _, text, lang in rows if text})
+    known = {r.doc_id: r.lang_pred for r in language_id.identify(docs, trees).collect()}
+    assert known == {i: lang if text else "und" for i, text, lang in rows}
+    assert corpus_pipeline.keep_known_languages(spark, docs, scratch).count() == sum(bool(text) for _, text, _ in rows)
+
+
+def _written(spark, rows, path, order=None):
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _bucket int")
+    (df.orderBy(order) if order else df.repartition(3)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_near_copies_leave_row_by_row(spark, scratch):
+    """Rows that share a doc_id or have none stay if their text is their own."""
+    rows = [(1, "a b c d e", "s", 1), (1, "f g h i j", "s", 2), (None, "k l m n o", "s", 3), (None, "p q r s t", "s", 4), (2, "A b c d e", "s", 5), (3, "a b c d e", "s", 6)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, _written(spark, rows, f"{scratch}/docs"), scratch)
+    assert sorted(r._bucket for r in kept.collect()) == [1, 2, 3, 4]
+
+
+def test_shards_keep_the_training_order(spark, scratch, monkeypatch):
+    """Slots follow the mix's positions, and the copies of a document lie apart."""
+    monkeypatch.setattr(corpus_pipeline, "STRETCH_ROWS", 100)
+    rows = [(i, f"w{i} x y", "ab"[i % 10 == 0], i) for i in range(1200)]
+    docs = _written(spark, rows, f"{scratch}/docs")
+    turns = corpus_pipeline.reading_turns(docs).collect()
+    positions = sorted((t.position, r.doc_id) for r in turns for t in r.turns if t.words * 2 >= r.size)
+    corpus_pipeline.mix_sources(spark, docs, scratch).write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    sharded = corpus_pipeline.shard(spark, mixed, scratch).collect()
+    assert sorted(r.doc_id for r in sharded) == sorted(i for _, i in positions)
+    places = {}
+    for n in range(8):
+        own = [r for r in sorted(sharded, key=lambda r: r.slot) if r.shard == n]
+        assert [r.slot for r in own] == list(range(len(own)))
+        order = iter(positions)  # the shard is a subsequence of the training order
+        assert all(any(i == r.doc_id for _, i in order) for r in own)
+        for r in own:
+            places.setdefault(r.doc_id, []).append((n, r.slot))
+    repeated = [p for p in places.values() if len(p) > 1]
+    assert len(repeated) > 50 and all(abs(a[1] - b[1]) > 5 for p in repeated for a in p for b in p if a < b and a[0] == b[0])
+    assert sum(len({n for n, _ in p}) > 1 for p in repeated) > len(repeated) / 2
+
+
 @pytest.mark.parametrize("rows", ["docs", "none"])
 def test_pipeline_stages(spark, request, scratch, rows):
     docs = request.getfixturevalue(rows)
