@@ -4,8 +4,12 @@ Every stage takes the documents its predecessor kept and returns those it
 keeps, with all their columns.  Stages are written as Parquet and read again,
 so a failure costs the running stage only.
 
-Rows without a doc_id cannot be told apart and leave in near-duplicate
-removal; an empty table passes every stage.
+Documents are told apart by where they are stored, not by doc_id, so rows that
+repeat a doc_id or have none are documents like any other.  That also carries
+the training order: mixing writes documents in the order in which they are to
+be read, and sharding numbers them in the order in which they are stored.  All
+stages but the first need documents that were read from files.  An empty table
+passes every stage.
 """
 
 from __future__ import annotations
@@ -15,13 +19,16 @@ from pyspark.sql import functions as F
 
 from canopy.llm import language_id
 from canopy.llm.decontamination import contained_items
-from canopy.llm.mixing import mix
-from canopy.llm.prefilter import split_matches, without
+from canopy.llm.mixing import reading_turns
+from canopy.llm.prefilter import without
 from canopy.llm.sharding import assign_shards
 from canopy.llm.simhash import near_duplicates
 from canopy.session import work_dir
 from canopy.sources.store import Store
 
+# Documents in a row whose slots are numbered together.
+STRETCH_ROWS = 100_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the labelled languages, or in any if none is labelled; texts without a letter go."""
@@ -32,20 +39,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.filter(judged["lang_pred"] != language_id.UNKNOWN)
 
 
+def _stored(docs: DataFrame) -> DataFrame:
+    """Each document whole as ``row``, with its file and its place in it as ``at``."""
+    return docs.select(F.struct("*").alias("row"), F.struct("_metadata.file_name", "_metadata.row_index").alias("at"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id."""
-    groups = near_duplicates(docs, Store(spark, work_dir(spark, "pipeline-near-copies")))
-    kept = without(docs.filter("doc_id IS NOT NULL"), groups.filter("doc_id != component_id"), "doc_id")
-    repeated = docs.groupBy("doc_id").count().filter("count > 1")
-    once, others = split_matches(kept, repeated, "doc_id")
-    return once.unionByName(others.dropDuplicates(["doc_id"]))
+    rows = _stored(docs).withColumn("key", F.struct("row.doc_id", "at"))
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), Store(spark, work_dir(spark, "pipeline-near-copies")))
+    dropped = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("key"))
+    return without(rows, dropped, "key").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = contained_items(docs, benchmark, Store(spark, work_dir(spark, "pipeline-leaks")))
-    return without(docs, leaks, "doc_id")
+    rows = _stored(docs)
+    leaks = contained_items(rows.select(F.col("at").alias("doc_id"), "row.text"), benchmark, Store(spark, work_dir(spark, "pipeline-leaks")))
+    return without(rows, leaks.select(F.col("doc_id").alias("at")), "at").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,22 +66,33 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The last turn of a source ends where its target is met; that document
     stays whole if at least half of its words are taken.
     """
-    turns = mix(docs).select("doc_id", "size", F.explode("turns").alias("turn")).filter("turn.words * 2 >= size")
-    turns = turns.groupBy("doc_id").agg(F.array_distinct(F.collect_list("turn.position")).alias("positions"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"))
-    dealt = rows.join(turns, F.col("row_id") == F.col("doc_id")).select("row", F.explode("positions").alias("position"))
-    return dealt.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
+    turns = reading_turns(rows, keep=["row"]).select("doc_id", "size", "row", F.explode("turns").alias("turn")).filter("turn.words * 2 >= size")
+    order = ("turn.position", "doc_id")
+    return turns.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All rows with the shard and the slot in it that each is written to."""
-    places = F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places")
-    assigned = assign_shards(docs).groupBy(F.col("doc_id").alias("place_id")).agg(places)
-    nth = F.row_number().over(Window.partitionBy("row_id").orderBy("row_id"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id")).withColumn("nth", nth)
-    placed = rows.join(assigned, F.col("row_id") == F.col("place_id")).withColumn("place", F.element_at("places", F.col("nth")))
+    """All rows with the shard and the slot in it that each is written to.
+
+    Slots follow the order in which the documents are stored.  The copies of a
+    document have places of their own on the ring.
+    """
+    rows, earlier = _stored(docs), Window.rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("at.file_name").count()
+    files = files.select("file_name", F.coalesce(F.sum("count").over(earlier.orderBy("file_name")), F.lit(0)).alias("before"))
+    rows = rows.join(files, F.col("at.file_name") == F.col("file_name")).select("row", (F.col("before") + F.col("at.row_index")).alias("nth"))
+
+    placed = assign_shards(rows.select(F.col("nth").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("nth"), "shard")
+    placed = Store(spark, work_dir(spark, "pipeline-shards")).write("shards", placed.withColumn("stretch", F.floor(F.col("nth") / STRETCH_ROWS)))
+    stretches = placed.groupBy("shard", "stretch").count()
+    before = F.coalesce(F.sum("count").over(earlier.partitionBy("shard").orderBy("stretch")), F.lit(0)).alias("before")
+    within = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("nth")) - 1
+    slots = placed.withColumn("within", within).join(stretches.select("shard", "stretch", before), ["shard", "stretch"])
+    slots = slots.select("nth", F.struct("shard", (F.col("before") + F.col("within")).alias("slot")).alias("place"))
+
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
-    return placed.select(*others, "place.shard", "place.slot")
+    return rows.join(slots, "nth").select(*others, "place.*").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
 
 
 STAGES = [
