@@ -77,4 +77,4 @@ def rename_target(ledger: DataFrame, config: DataFrame | None, old: str, new: st
         joined = df.join(F.broadcast(mapping), df[column] == F.col("_old"), "left")
         return joined.withColumn(column, F.coalesce(F.col("_new"), F.col(column))).drop("_old", "_new")
 
-    return follow(ledger, "target"), (follow(config, "table_name") if config is not None else None)
+    return follow(ledger, "target"), (follow(config, "target") if config is not None else None)

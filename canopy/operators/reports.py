@@ -259,6 +259,42 @@ def trait_coverage(facts: DataFrame, dims) -> DataFrame:
     )
 
 
+def coverage_by_level(facts: DataFrame, dims) -> DataFrame:
+    """Loaded species, those with a fact, facts and sources, per genus and trait and for every level above.
+
+    ``genus_name``, ``kind`` and ``trait`` are null where a row sums over them.
+    A genus has a row for every kind and trait recorded anywhere.
+    """
+    ids = ("species_id", "publication_id", "website_id")
+    counted = _trait_names(facts.groupBy(*TRAIT_IDS, *ids).agg(F.count(F.lit(1)).alias("n")), dims)
+    counted = citation_names(counted, dims.publication, dims.website, dims.vocabulary)
+    species = species_view(dims.species, dims.genus).select("species_id", "genus_name")
+    levels = ([], ["kind"], ["kind", "trait"])
+    sets = [[*genus, *level] for genus in ([], ["genus_name"]) for level in levels]
+    recorded = lookup(counted, species, {"species_id": "species_id"}, {"genus_name": "genus_name"}).groupingSets(
+        [[F.col(c) for c in columns] for columns in sets], "genus_name", "kind", "trait"
+    ).agg(
+        F.count_distinct("species_id").alias("recorded"), F.sum("n").alias("facts"), F.count_distinct(fact_source()).alias("sources")
+    )
+    # No longer than the list of traits that the catalogue defines.
+    traits = _trait_names(facts.select(*TRAIT_IDS).distinct(), dims).select("kind", "trait")
+    every = F.array_distinct(
+        F.concat(
+            F.array(F.struct(F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("trait"))),
+            F.collect_set(F.struct("kind", F.lit(None).cast("string").alias("trait"))),
+            F.collect_set(F.struct("kind", "trait")),
+        )
+    )
+    listed = F.explode(traits.agg(every.alias("levels")).scalar()).alias("level")
+    genera = species.groupBy("genus_name").agg(F.count(F.lit(1)).alias("species"))
+    everywhere = species.agg(F.lit(None).cast("string").alias("genus_name"), F.count(F.lit(1)).alias("species"))
+    grid = genera.unionByName(everywhere).select("genus_name", "species", listed).select("genus_name", "species", "level.*")
+    keys = ("genus_name", "kind", "trait")
+    figures = recorded.select(*[F.col(c).alias(f"_{c}") for c in keys], "recorded", "facts", "sources")
+    joined = grid.join(figures, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "left")
+    return joined.select(*keys, "species", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("recorded", "facts", "sources")])
+
+
 def approx_species_per_trait(facts: DataFrame, dims, log2_registers: int = 14) -> DataFrame:
     """Per kind and trait: an estimate of distinct species, from sketches merged by trait name."""
     sketches = facts.groupBy(*TRAIT_IDS).agg(F.hll_sketch_agg("species_id", log2_registers).alias("sketch"))

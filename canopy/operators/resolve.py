@@ -166,6 +166,16 @@ def resolve_data_source(
     )
 
 
+def resolve_source(df: DataFrame, ledger: DataFrame, name_col: str = "source_name") -> DataFrame:
+    """Adds ``source_id`` and ``sheet_error`` (unknown_source) by the sheet's name.
+
+    A name that several targets have a sheet of resolves to the smallest id.
+    """
+    sheets = unique_lookup(ledger, ["source_name"], "source_id").withColumnRenamed("source_name", "name")
+    out = lookup(df, sheets, {name_col: "name"}, {"source_id": "source_id"})
+    return out.withColumn("sheet_error", F.when(F.col("source_id").isNull(), S.UNKNOWN_SOURCE))
+
+
 def vocabulary_types(spark: SparkSession) -> DataFrame:
     """The seeded trait types of the controlled vocabulary, one row each."""
     names = F.array(*[F.lit(t) for t in S.SEEDED_VOCABULARY_TYPES])

@@ -297,6 +297,14 @@ def resolve_data_source(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("data_source", "publication_doi", "website_url", F.col("source_match").alias("match"))
 
 
+def resolve_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct sheet that observation changes name: its id in the ledger, or unknown_source."""
+    cat = _catalog(spark, folder)
+    feed = cat.raw(S.CHANGE_FEED_TABLE).filter(F.col("op").isin("insert", "update", "delete_sheet"))
+    named = feed.filter(F.col("sheet") == "observation").select("source_name").distinct()
+    return R.resolve_source(named, cat.ledger()).select("source_name", F.col("sheet_error").alias("error"), "source_id")
+
+
 def classify_property(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct observation type: vocabulary, measurement, tag, or NULL when unknown."""
     cat = _catalog(spark, folder)
@@ -629,16 +637,23 @@ def restricted_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cascade_rename(spark: SparkSession, folder: str, old: str = "vocabulary", new: str = "controlled_vocabulary") -> DataFrame:
-    """The sheet ledger after renaming load target ``old`` to ``new``; its sheets follow."""
-    ledger = _catalog(spark, folder).ledger()
-    renamed, _ = rename_target(ledger, None, old, new)
-    return renamed.select("source_name", "target", "revision", "rows")
+    """The sheet ledger and the settings of load targets after renaming target ``old`` to ``new``.
+
+    Both are written.  A row is either a sheet with its revision and rows, or
+    a setting with its value.
+    """
+    cat = _catalog(spark, folder)
+    settings = spark.createDataFrame(list(S.TARGET_SETTINGS), "target string, setting string, value string")
+    ledger, settings = rename_target(cat.ledger(), settings, old, new)
+    ledger = cat.store.write("renamed/ledger", ledger)
+    settings = cat.store.write("renamed/settings", settings)
+    return ledger.select("target", "source_name", "revision", "rows").unionByName(settings, allowMissingColumns=True)
 
 
 # --- observation changes ---------------------------------------------------------------
 
 
-def _observation_changes(spark: SparkSession, folder: str):
+def observation_changes(spark: SparkSession, folder: str):
     """Apply the feed's observation changes once per catalogue; outputs are written."""
     cat = _catalog(spark, folder)
     if "observation_changes" not in cat.derived:
@@ -655,31 +670,33 @@ def _observation_changes(spark: SparkSession, folder: str):
             facts=store.write("changed/facts", res.facts, partition_by="kind"),
             outcomes=store.write("changed/outcomes", res.outcomes),
             rejects=store.write("changed/rejects", res.rejects),
+            versions=res.versions,
+            image_facts=res.image_facts,
         )
     return cat.derived["observation_changes"]
 
 
 def apply_observation_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Observation edits, deletes, inserts and sheet deletes carried to rows and facts."""
-    return obs_changes.change_summary(_observation_changes(spark, folder))
+    return obs_changes.change_summary(observation_changes(spark, folder))
 
 
 def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each observation change: applied, rejected (with error) or not found."""
-    return _observation_changes(spark, folder).outcomes.select("change_seq", "op", "outcome", "error")
+    return observation_changes(spark, folder).outcomes.select("change_seq", "op", "outcome", "error")
 
 
 def trait_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Published trait values that appear or disappear once the observation changes are applied."""
     cat = _catalog(spark, folder)
-    after = _observation_changes(spark, folder).vocabulary_facts
+    after = observation_changes(spark, folder).vocabulary_facts
     return reports.trait_profile_changes(cat.ingest().vocabulary_facts, after, cat.dimensions())
 
 
 # --- streams ----------------------------------------------------------------------------
 
 
-def _stream_store(spark: SparkSession, folder: str, name: str, fixed: tuple[str, ...] = ()) -> Store:
+def stream_store(spark: SparkSession, folder: str, name: str, fixed: tuple[str, ...] = ()) -> Store:
     """Checkpoint and results of the stream over table ``name``, found again by every later session.
 
     A folder of parts is one stream however many parts are added; a table that
@@ -693,20 +710,20 @@ def _stream_store(spark: SparkSession, folder: str, name: str, fixed: tuple[str,
 
 def change_feed_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest change per edited row, from the change feed read as a stream."""
-    store = _stream_store(spark, folder, S.CHANGE_FEED_TABLE)
+    store = stream_store(spark, folder, S.CHANGE_FEED_TABLE)
     return feeds.latest_changes(spark, folder, store).select("sheet", "target_id", "op", "change_seq", "changed_at")
 
 
 def change_feed_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct changes per hour of event time, sheet and op, from the change feed stream."""
-    store = _stream_store(spark, folder, S.CHANGE_FEED_TABLE)
+    store = stream_store(spark, folder, S.CHANGE_FEED_TABLE)
     return feeds.hourly_changes(spark, folder, store).select("window_start", "sheet", "op", "changes")
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Observation rows ingested as a checkpointed stream; the per-sheet ingest summary."""
     cat = _catalog(spark, folder)
-    store = _stream_store(spark, folder, S.OBSERVATION_TABLE, tuple(spec.table for spec in S.DIMENSIONS.values()))
+    store = stream_store(spark, folder, S.OBSERVATION_TABLE, tuple(spec.table for spec in S.DIMENSIONS.values()))
     verdicts = feeds.stream_ingest(spark, folder, store, cat.dimensions())
     return ingest_summary(verdicts)
 
@@ -768,21 +785,23 @@ def update_website(spark: SparkSession, folder: str, edits: DataFrame | None = N
     )
 
 
-def _species_sheet(spark: SparkSession, folder: str, spec: S.DimensionSpec) -> DataFrame:
-    """Load a sheet of names or places under the loaded species, once per catalogue.
-
-    Returns the loaded rows with the names of their species.
-    """
+def species_sheet_verdicts(spark: SparkSession, folder: str, spec: S.DimensionSpec) -> DataFrame:
+    """Every row of a sheet of names or places under the loaded species with its verdict; loaded once per catalogue."""
     cat = _catalog(spark, folder)
     if spec.target not in cat.derived:
         parents = {"genus": cat.table("genus"), "species": cat.table("species")}
-        result = load_dimension(
-            spec, read_table(spark, folder, spec.table), parents, materialize=cat.store.materializer(f"work/{spec.target}")
-        )
-        verdicts = cat.store.write(f"loads/{spec.target}", result.verdicts, partition_by="accepted")
-        cat.derived[spec.target] = result_from_verdicts(verdicts).table
+        materialize = cat.store.materializer(f"work/{spec.target}")
+        result = load_dimension(spec, read_table(spark, folder, spec.table), parents, materialize=materialize)
+        cat.derived[spec.target] = cat.store.write(f"loads/{spec.target}", result.verdicts, partition_by="accepted")
+    return cat.derived[spec.target]
+
+
+def _species_sheet(spark: SparkSession, folder: str, spec: S.DimensionSpec) -> DataFrame:
+    """The loaded rows of such a sheet with the names of their species."""
+    cat = _catalog(spark, folder)
+    table = result_from_verdicts(species_sheet_verdicts(spark, folder, spec)).table
     named = views.species_view(cat.table("species"), cat.table("genus")).select("species_id", "genus_name", "species_name")
-    return cat.derived[spec.target].join(named, "species_id")
+    return table.join(named, "species_id")
 
 
 def load_common_name(spark: SparkSession, folder: str) -> DataFrame:

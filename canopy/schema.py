@@ -61,6 +61,7 @@ UNKNOWN_VOCABULARY_TYPE = "unknown_vocabulary_type"
 UNKNOWN_TERM = "unknown_term"
 UNKNOWN_DATA_SOURCE = "unknown_data_source"
 UNKNOWN_TYPE = "unknown_type"
+UNKNOWN_SOURCE = "unknown_source"
 
 # Kinds of observation type.
 KIND_VOCABULARY = "vocabulary"
@@ -211,6 +212,13 @@ DIMENSIONS = {
     )
 }
 
+# Settings of load targets: (target, key, value).  A delivery of observations replaces the rows of its sheet.
+TARGET_SETTINGS = (
+    ("observation", "delete_column", "source_name"),
+    ("observation", "delete_column_type", "name"),
+    *((target, "id_column", spec.id_column) for target, spec in DIMENSIONS.items()),
+)
+
 OBSERVATION_TABLE = "observation_rows"
 CHANGE_FEED_TABLE = "change_feed"
 

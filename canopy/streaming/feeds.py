@@ -12,6 +12,10 @@ batches update a row, the reader takes the last of its states.
   edit that arrives after a newer one never replaces it).
 - ``hourly_changes``: distinct changes per hour of event time, sheet and op;
   redeliveries are dropped by a streaming de-duplication on ``change_seq``.
+- ``editing_sessions``: changes of a sheet with gaps under 30 minutes, kept as
+  session windows in the state.
+- ``undone_edits``: each change is stored once; the history of a row is put in
+  order on reading, so late edits take their place.
 - ``stream_ingest``: observation rows ingested batch by batch against the
   stored dimensions; verdicts and facts are appended per batch.
 
@@ -21,8 +25,9 @@ are exact however late an edit comes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from canopy import schema as S
 from canopy.operators.observations import Dimensions, ingest
@@ -66,7 +71,7 @@ def _batch(name: str, batch_id: int) -> str:
     return f"{name}/batch={batch_id}"
 
 
-def _written(store: Store, name: str, schema: str, before: int | None = None) -> DataFrame:
+def _written(store: Store, name: str, schema: str | StructType, before: int | None = None) -> DataFrame:
     """Rows of all batches written to ``name`` so far, or of those before batch ``before``."""
     done = [int(n.removeprefix("batch=")) for n in store.names(name) if n.startswith("batch=")]
     paths = [store.path(_batch(name, n)) for n in done if before is None or n < before]
@@ -75,14 +80,14 @@ def _written(store: Store, name: str, schema: str, before: int | None = None) ->
     return store.spark.read.option("basePath", store.path(name)).parquet(*paths)
 
 
-def _keep_updates(updates: DataFrame, store: Store, name: str) -> None:
-    """Run a stream of updated rows to the end of the available input, each batch written to ``name``."""
+def _keep_updates(updates: DataFrame, store: Store, name: str, mode: str = "update") -> None:
+    """Run a stream to the end of the available input, what each batch puts out written to ``name``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.write(_batch(name, batch_id), batch)
 
     query = (
-        updates.writeStream.outputMode("update")
+        updates.writeStream.outputMode(mode)
         .option("checkpointLocation", store.path(f"{name}_checkpoint"))
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -116,6 +121,50 @@ def hourly_changes(spark: SparkSession, folder: str, store: Store) -> DataFrame:
     return written.groupBy("window_start", "sheet", "op").agg(F.max("changes").alias("changes"))  # counts only grow
 
 
+def editing_sessions(spark: SparkSession, folder: str, store: Store, gap_minutes: int = 30) -> DataFrame:
+    """Run the session stream to the end of the available input and return all sessions.
+
+    A late edit may join two sessions into one, so every batch writes the whole
+    list and the newest one counts.  There is no watermark: no edit comes too late.
+    A change exactly ``gap_minutes`` after the last begins a new session; Spark
+    would join it to the old one, so its gap is a microsecond shorter.
+    """
+    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
+    feed = read_stream(spark, folder, S.CHANGE_FEED_TABLE).dropDuplicates(["change_seq"])
+    sessions = feed.groupBy(F.session_window("changed_at", gap), "sheet").agg(
+        F.min("changed_at").alias("session_start"), F.max("changed_at").alias("session_end"), F.count(F.lit(1)).alias("changes")
+    )
+    columns = ("sheet", "session_start", "session_end", "changes")
+    _keep_updates(sessions.select(*columns), store, "editing_sessions", mode="complete")
+    written = _written(store, "editing_sessions", "sheet string, session_start timestamp, session_end timestamp, changes bigint, batch int")
+    newest = written.agg(F.max("batch")).scalar()
+    return written.filter(F.col("batch") == newest).select(*columns)
+
+
+def undone_edits(spark: SparkSession, folder: str, store: Store, within: str = "INTERVAL 30 DAYS") -> DataFrame:
+    """Run the change stream to the end of the available input and return the edits taken back ``within`` that time.
+
+    An insert or update is undone by the next change of its row if that deletes
+    the row, or restores what the change before the edit had set.
+    """
+    feed = read_stream(spark, folder, S.CHANGE_FEED_TABLE).drop(ROW_REF)
+    _keep_updates(feed.filter("target_id IS NOT NULL").dropDuplicates(["change_seq"]), store, "feed_changes", mode="append")
+    schema = spark.read.parquet(table_path(folder, S.CHANGE_FEED_TABLE)).schema
+    values = [c for c in schema.names if c not in ("change_seq", "changed_at", "op", "sheet", "target_id")]
+    edits = _written(store, "feed_changes", schema).select("change_seq", "changed_at", "op", "sheet", "target_id", F.struct(*values).alias("image"))
+    history = Window.partitionBy("sheet", "target_id").orderBy("changed_at", "change_seq")
+    change = F.struct("change_seq", "changed_at", "op", "image")
+    edits = edits.withColumns({"last": F.lag(change).over(history), "next": F.lead(change).over(history)})
+    sets = lambda op: op.isin("insert", "update")
+    restored = (
+        (F.col("next.op") == "update") & sets(F.col("last.op"))
+        & ~F.col("next.image").eqNullSafe(F.col("image")) & F.col("next.image").eqNullSafe(F.col("last.image"))
+    )
+    how = F.when(F.col("next.op") == "delete", "deleted").when(restored, "restored")
+    undone = edits.filter(sets(F.col("op")) & (F.col("next.changed_at") <= F.col("changed_at") + F.expr(within))).withColumn("how", how)
+    return undone.filter("how IS NOT NULL").select("change_seq", "sheet", "target_id", "how", F.col("next.change_seq").alias("undone_by"))
+
+
 def stream_ingest(
     spark: SparkSession,
     folder: str,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from canopy import schema as S
 from canopy.operators.changes import UPDATES, apply_updates
+from canopy.operators.observation_changes import next_sheet_deletes
 from canopy.plans import jobs
 from canopy.plans.catalog import Catalog
 
@@ -74,3 +75,39 @@ def test_species_moves_compare_genus_and_name(spark):
     res = apply_updates(UPDATES["species"], table, feed, {"genus": genus})
     assert sorted(res.table.collect()) == [("1", "b", "g1"), ("2", "a", "g1")]
     assert [r.change_seq for r in res.rejects.collect()] == [3]
+
+
+def test_tag_types_take_name_and_description_together(spark):
+    table = spark.createDataFrame([("1", "note", "old"), ("2", "note", None)], "tag_type_id string, name string, description string")
+    feed = _feed(spark, [(1, 1, "1", "remark"), (2, 2, "2", None), (3, 3, "9", "x")], "tag_type").withColumn("comments", F.lit(None).cast("string"))
+    res = apply_updates(UPDATES["tag_type"], table, feed)
+    assert sorted(res.table.collect()) == [("1", "remark", None), ("2", "note", None)]
+    assert [(r.change_seq, r.error) for r in res.rejects.collect()] == [(2, S.MISSING_REQUIRED)]
+
+
+def test_species_organ_pairs_are_repointed_by_name(spark):
+    table = spark.createDataFrame([("1", "s1", "o1"), ("2", "s1", "o1")], "species_organ_id string, species_id string, organ_id string")
+    parents = {
+        "genus": spark.createDataFrame([("g1", "G")], "genus_id string, name string"),
+        "species": spark.createDataFrame([("s1", "g1", "a"), ("s2", "g1", "b")], "species_id string, genus_id string, name string"),
+        "organ": spark.createDataFrame([("o1", "leaf"), ("o2", "root")], "organ_id string, name string"),
+    }
+    wanted = {1: ("G", "b", "leaf"), 2: ("G", "b", "root"), 3: ("H", "b", "leaf"), 4: ("G", "c", "leaf"), 5: ("G", "a", "stem"), 6: ("G", None, "leaf")}
+    names = spark.createDataFrame([(seq, *n) for seq, n in wanted.items()], "change_seq bigint, genus_name string, species_name string, organ_name string")
+    feed = _feed(spark, [(seq, seq, "1", None) for seq in wanted], "species_organ").join(names, "change_seq")
+    res = apply_updates(UPDATES["species_organ"], table, feed, parents)
+    assert sorted(res.table.collect()) == [("1", "s2", "o2"), ("2", "s1", "o1")]
+    errors = {3: S.UNKNOWN_GENUS, 4: S.UNKNOWN_SPECIES, 5: S.UNKNOWN_ORGAN, 6: S.MISSING_REQUIRED}
+    assert {r.change_seq: r.error for r in res.rejects.collect()} == errors
+
+
+def test_a_stay_meets_only_the_next_delete_of_its_sheet(spark):
+    start = datetime(2026, 1, 1)
+    at = lambda t: None if t is None else (start + timedelta(hours=t), t)
+    deletes = [(t, start + timedelta(hours=t), "delete_sheet", sheet) for t, sheet in [(2, "s"), (4, "s"), (6, "s"), (5, "t")]]
+    stays = [("a", "s", None), ("b", "s", 2), ("c", "s", 3), ("d", "s", 7), ("e", "t", 1), ("f", "u", None), ("a", "s", 5), ("a", "s", 1)]
+    found = next_sheet_deletes(
+        spark.createDataFrame([(r, s, at(t)) for r, s, t in stays], "row_id string, sheet string, since struct<changed_at: timestamp, change_seq: bigint>"),
+        spark.createDataFrame(deletes, "change_seq bigint, changed_at timestamp, op string, deleted_sheet string"),
+    )
+    assert sorted((r.row_id, r.change_seq) for r in found.collect()) == [("a", 2), ("a", 6), ("b", 4), ("c", 4), ("e", 5)]

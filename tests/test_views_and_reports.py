@@ -122,7 +122,7 @@ def test_deletes_succeed_once_nothing_refers_to_the_row(spark, folder):
 
 def test_settings_follow_a_renamed_target(spark):
     counts = spark.createDataFrame([("a", "organ", 2), ("b", "unit", 1)], "source_name string, target string, rows int")
-    config = spark.createDataFrame([("organ", "x"), ("unit", "y")], "table_name string, setting string")
+    config = spark.createDataFrame([("organ", "x"), ("unit", "y")], "target string, setting string")
     ledger, config = rename_target(register_sheets(counts), config, "organ", "plant_part")
     assert {(r.source_name, r.target) for r in ledger.collect()} == {("a", "plant_part"), ("b", "unit")}
-    assert {(r.table_name, r.setting) for r in config.collect()} == {("plant_part", "x"), ("unit", "y")}
+    assert {(r.target, r.setting) for r in config.collect()} == {("plant_part", "x"), ("unit", "y")}
