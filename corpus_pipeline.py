@@ -39,14 +39,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.filter(judged["lang_pred"] != language_id.UNKNOWN)
 
 
-def _stored(docs: DataFrame) -> DataFrame:
-    """Each document whole as ``row``, with its file and its place in it as ``at``."""
-    return docs.select(F.struct("*").alias("row"), F.struct("_metadata.file_name", "_metadata.row_index").alias("at"))
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document whole as ``row``, with its number in the order in which they are stored as ``nth``."""
+    rows = docs.select(F.struct("*").alias("row"), "_metadata.file_name", "_metadata.row_index")
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file_name").count().select("file_name", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    return rows.join(files, "file_name").select("row", (F.col("before") + F.col("row_index")).alias("nth"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id."""
-    rows = _stored(docs).withColumn("key", F.struct("row.doc_id", "at"))
+    rows = _numbered(docs).withColumn("key", F.struct("row.doc_id", "nth"))
     groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), Store(spark, work_dir(spark, "pipeline-near-copies")))
     dropped = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("key"))
     return without(rows, dropped, "key").select("row.*")
@@ -55,9 +58,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    rows = _stored(docs)
-    leaks = contained_items(rows.select(F.col("at").alias("doc_id"), "row.text"), benchmark, Store(spark, work_dir(spark, "pipeline-leaks")))
-    return without(rows, leaks.select(F.col("doc_id").alias("at")), "at").select("row.*")
+    rows = _numbered(docs)
+    leaks = contained_items(rows.select(F.col("nth").alias("doc_id"), "row.text"), benchmark, Store(spark, work_dir(spark, "pipeline-leaks")))
+    return without(rows, leaks.select(F.col("doc_id").alias("nth")), "nth").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,15 +81,12 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Slots follow the order in which the documents are stored.  The copies of a
     document have places of their own on the ring.
     """
-    rows, earlier = _stored(docs), Window.rowsBetween(Window.unboundedPreceding, -1)
-    files = rows.groupBy("at.file_name").count()
-    files = files.select("file_name", F.coalesce(F.sum("count").over(earlier.orderBy("file_name")), F.lit(0)).alias("before"))
-    rows = rows.join(files, F.col("at.file_name") == F.col("file_name")).select("row", (F.col("before") + F.col("at.row_index")).alias("nth"))
-
+    rows = _numbered(docs)
     placed = assign_shards(rows.select(F.col("nth").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("nth"), "shard")
     placed = Store(spark, work_dir(spark, "pipeline-shards")).write("shards", placed.withColumn("stretch", F.floor(F.col("nth") / STRETCH_ROWS)))
     stretches = placed.groupBy("shard", "stretch").count()
-    before = F.coalesce(F.sum("count").over(earlier.partitionBy("shard").orderBy("stretch")), F.lit(0)).alias("before")
+    earlier = Window.partitionBy("shard").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
     within = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("nth")) - 1
     slots = placed.withColumn("within", within).join(stretches.select("shard", "stretch", before), ["shard", "stretch"])
     slots = slots.select("nth", F.struct("shard", (F.col("before") + F.col("within")).alias("slot")).alias("place"))
