@@ -11,12 +11,12 @@ and bitmaps over the buckets lead to the lowest one in a few steps.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from heapq import heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,6 +117,12 @@ def read_vocabulary(path: str, pattern: str = PATTERN) -> Vocabulary:
     return Vocabulary(ranks, pattern)
 
 
+def id_arrays(ids: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each row as a numpy array, none for a null."""
+    for row in ids:
+        yield row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0, dtype="int32")
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Token ids of every whole text of ``docs`` (doc_id, text): doc_id and ids (array).
 
@@ -127,9 +133,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array(shared.value.encode(t or ""), dtype="int32") for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = [np.array(shared.value.encode(t.as_py() or ""), dtype="int32") for t in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype="int32")
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, dtype="int32"), *ids]))
 
     # Spark repeats a deterministic function for every column that uses its result.
     return docs.select("doc_id", encode.asNondeterministic()("text").alias("ids"))
@@ -142,8 +150,8 @@ def decode_ids(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([b"" if own is None else shared.value.decode(own) for own in ids], dtype=object)
+    @F.arrow_udf("binary")
+    def decode(ids: pa.Array) -> pa.Array:
+        return pa.array([shared.value.decode(own.tolist()) for own in id_arrays(ids)], pa.binary())
 
     return tokens.withColumn("bytes", decode("ids"))

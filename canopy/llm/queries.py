@@ -5,12 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm.byte_pairs import decode_ids, encode_texts, read_vocabulary
+from canopy.llm.byte_pairs import decode_ids, encode_texts, id_arrays, read_vocabulary
 from canopy.llm.decontamination import contained_items
 from canopy.llm.exact_dedup import exact_duplicates
 from canopy.llm.language_id import identify, train
@@ -124,9 +123,9 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
     """
     vocabulary = read_vocabulary(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
 
-    @F.pandas_udf("string")
-    def digest(ids: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(np.asarray(own, "<u4").tobytes()).hexdigest() for own in ids], dtype=object)
+    @F.arrow_udf("string")
+    def digest(ids: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(own.astype("<u4").tobytes()).hexdigest() for own in id_arrays(ids)], pa.string())
 
     tokens = decode_ids(encode_texts(_table(spark, folder, "documents"), vocabulary), vocabulary)
     return tokens.select(
