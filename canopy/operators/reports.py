@@ -316,7 +316,7 @@ def citation_counts(facts: DataFrame, dims) -> DataFrame:
 
 
 def _measurement_names(grouped: DataFrame, dims) -> DataFrame:
-    """Adds measurement and unit names to facts grouped by measurement (an ingest uses one id per name and unit)."""
+    """Adds measurement and unit names; after several deliveries more than one id may stand for the same two."""
     out = lookup(grouped, dims.measurement, {"measurement_id": "measurement_id"}, {"measurement": "name", "_unit": "unit_id"})
     return lookup(out, dims.unit, {"_unit": "unit_id"}, {"unit": "name"})
 
@@ -324,21 +324,19 @@ def _measurement_names(grouped: DataFrame, dims) -> DataFrame:
 def numeric_trait_summary(measurement_facts: DataFrame, dims) -> DataFrame:
     """Per measurement and unit: facts, min, max and mean, NaN left out of the statistics."""
     v = F.when(~F.isnan("measurement_value"), F.col("measurement_value"))
-    grouped = measurement_facts.groupBy("measurement_id").agg(
+    return _measurement_names(measurement_facts, dims).groupBy("measurement", "unit").agg(
         F.count(F.lit(1)).alias("facts"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
         F.avg(v).alias("mean_value"),
     )
-    columns = ("measurement", "unit", "facts", "min_value", "max_value", "mean_value")
-    return _measurement_names(grouped, dims).select(*columns)
 
 
 def numeric_trait_quantiles(measurement_facts: DataFrame, dims, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles per measurement and unit (NaN left out)."""
     q = F.percentile_approx("measurement_value", [0.1, 0.5, 0.9], accuracy).alias("_q")
-    grouped = measurement_facts.filter(~F.isnan("measurement_value")).groupBy("measurement_id").agg(q)
-    return _measurement_names(grouped, dims).select(
+    named = _measurement_names(measurement_facts.filter(~F.isnan("measurement_value")), dims)
+    return named.groupBy("measurement", "unit").agg(q).select(
         "measurement", "unit", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p10", "p50", "p90"))]
     )
 
