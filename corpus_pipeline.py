@@ -44,7 +44,8 @@ def _numbered(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), "_metadata.file_name", "_metadata.row_index")
     earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("file_name").count().select("file_name", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    return rows.join(files, "file_name").select("row", (F.col("before") + F.col("row_index")).alias("nth"))
+    # One row per file: no more than Spark's driver lists to read them.
+    return rows.join(F.broadcast(files), "file_name").select("row", (F.col("before") + F.col("row_index")).alias("nth"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
