@@ -5,15 +5,18 @@ together have the lowest rank are merged until none can be; of equal ranks the
 leftmost pair goes first.  Looking for that pair by scanning takes time that
 grows with the square of the piece, which hurts where a piece is a line of
 thousands of letters.  So the pairs wait in a queue with one bucket per rank,
-and bitmaps over the buckets lead to the lowest one in a few steps.
+and bitmaps over the buckets lead to the lowest one in a few steps.  Pieces
+don't affect each other, so all new pieces of a batch share one queue, and
+numpy merges what a bucket holds at once.
 """
 
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from heapq import heappop, heappush
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,86 +28,143 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Ranks that one word of the lower bitmap covers.
 WORD = 256
-# Pieces up to this many characters are remembered with their ids, so many at most.
-KEPT_LENGTH, KEPT_PIECES = 32, 1 << 19
+# A queue takes pieces until they have so many bytes.
+QUEUE_BYTES = 1 << 21
+# Pieces are remembered with their ids until they are so many, or have so many ids.
+KEPT_PIECES, KEPT_IDS = 1 << 19, 1 << 22
+
+
+class _Numbers(dict):
+    """Numbers pieces from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        number = self[piece] = len(self)
+        return number
+
+
+class _Pieces:
+    """Pieces met so far: those of number n have the ``ids`` from ``ends[n]`` to ``ends[n + 1]``."""
+
+    def __init__(self):
+        self.numbers = _Numbers()
+        self.ids, self.ends = np.zeros(0, dtype="int32"), np.zeros(1, dtype="int64")
 
 
 @dataclass
 class Vocabulary:
-    """Tokens by rank; a token's id is its rank."""
+    """Tokens by rank; a token's id is its rank.  Every single byte must be a token."""
 
     ranks: dict[bytes, int]
     pattern: str = PATTERN
-    _kept: dict[str, list[int]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        ranks = self.ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.cut = regex.compile(self.pattern).findall
-
-    def merged(self, piece: bytes) -> list[int]:
-        """Ids of one piece of text.
-
-        Tokens are a linked list: each start knows the ``end`` of its token and
-        the start ``before`` it.  ``waiting`` has the rank of the pair that begins
-        at a start, ``buckets`` the starts by rank.  A bit of ``words`` tells whether
-        a bucket holds anything, a bit of ``top`` whether a word has a bit, so
-        the first set bit of each leads to the lowest rank.
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype="int64")
+        self.gap = max(self.tokens) + 1  # stands between pieces and merges with nothing
+        pairs = {}
+        for token, rank in ranks.items():
+            for at in range(1, len(token)):
+                left, right = ranks.get(token[:at]), ranks.get(token[at:])
+                if left is not None and right is not None:
+                    pairs[left * (self.gap + 1) + right] = rank
+        self.pairs = np.array(sorted(pairs), dtype="int64")
+        self.pair_ranks = np.array([pairs[p] for p in self.pairs.tolist()], dtype="int64")
+        self.met = _Pieces()
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of what each pair of neighbours merges into, -1 if that is no token."""
+        pair = left * (self.gap + 1) + right
+        at = np.minimum(self.pairs.searchsorted(pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], -1)
+
+    def merged(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces, one after the other, and how many each has.
+
+        Tokens are a linked list: each start knows its ``token`` and the starts
+        ``before`` and ``after`` it.  ``waiting`` has the rank of the pair that
+        begins at a start, ``buckets`` the starts by rank.  A bit of ``words`` tells
+        whether a bucket holds anything, a bit of ``top`` whether a word has a
+        bit, so the first set bit of each leads to the lowest rank.
+
+        In a trained vocabulary a merge never makes a pair of a lower rank than
+        its own, so a bucket can be emptied at once.
         """
-        ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        size = len(piece)
-        end, before, waiting = list(range(1, size + 1)), list(range(-1, size - 1)), [-1] * size
-        buckets: dict[int, list[int]] = {}
+        sizes = np.fromiter(map(len, pieces), dtype="int64", count=len(pieces))
+        size = int(sizes.sum()) + len(pieces) + 1
+        token = np.full(size, self.gap, dtype="int64")
+        piece = np.repeat(np.arange(len(pieces)), sizes)
+        token[np.arange(1, len(piece) + 1) + piece] = self.byte_ids[np.frombuffer(b"".join(pieces), dtype="uint8")]
+        before, after = np.arange(-1, size - 1), np.arange(1, size + 1)
+        waiting = np.append(self._rank(token[:-1], token[1:]), -1)
+
+        order = np.argsort(waiting, kind="stable").astype("int32")
+        order = order[np.count_nonzero(waiting < 0) :]
+        present, firsts = np.unique(waiting[order], return_index=True)
+        buckets = {r: array("i", own.tobytes()) for r, own in zip(present.tolist(), np.split(order, firsts[1:]))}
         words: dict[int, int] = {}
-        top, asked = 0, range(size - 1)
-        while True:
-            for start in asked:
-                second = end[start]
-                rank = waiting[start] = ranks.get(piece[start : end[second]], -1) if second < size else -1
-                if rank < 0:
-                    continue
-                if buckets.get(rank):
-                    heappush(buckets[rank], start)
-                else:
-                    buckets[rank], word = [start], rank // WORD
-                    words[word] = words.get(word, 0) | 1 << rank % WORD
-                    top |= 1 << word
-            if not top:
-                break
+        for rank in buckets:
+            words[rank // WORD] = words.get(rank // WORD, 0) | 1 << rank % WORD
+        top = sum(1 << word for word in words)
+        while top:
             word = (top & -top).bit_length() - 1
             bits = words[word]
             rank = word * WORD + (bits & -bits).bit_length() - 1
-            start = heappop(buckets[rank])
-            if not buckets[rank]:
-                words[word] = bits & (bits - 1)
-                if not words[word]:
-                    top &= top - 1
-            if waiting[start] != rank:  # a neighbour was merged meanwhile
-                asked = ()
-                continue
-            second = end[start]
-            end[start], waiting[second] = end[second], -1
-            if end[start] < size:
-                before[end[start]] = start
-            asked = (before[start], start) if start else (start,)
-        ids, at = [], 0
-        while at < size:
-            ids.append(ranks[piece[at : end[at]]])
-            at = end[at]
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        kept = self._kept
-        for piece in self.cut(text):
-            own = kept.get(piece)
-            if own is None:
-                own = self.merged(piece.encode("utf-8", "replace"))
-                if len(piece) <= KEPT_LENGTH and len(kept) < KEPT_PIECES:
-                    kept[piece] = own
-            ids += own
-        return ids
+            words[word] = bits & (bits - 1)
+            if not words[word]:
+                top &= top - 1
+            first = np.unique(np.frombuffer(buckets.pop(rank), dtype="int32"))
+            first = first[waiting[first] == rank]  # of the others, a neighbour was merged meanwhile
+            chained = after[first[:-1]] == first[1:]
+            if chained.any():  # as in a row of equal letters: every other pair, from the left
+                at = np.arange(len(first))
+                first = first[(at - np.maximum.accumulate(np.where(np.append(False, chained), 0, at))) % 2 == 0]
+            second = after[first]
+            end = after[second]
+            token[first], token[second], waiting[second] = rank, -1, -1
+            after[first], before[end] = end, first
+            asked = np.concatenate((before[first], first))
+            waiting[asked] = ranks = self._rank(token[asked], token[after[asked]])
+            for new, start in zip(ranks.tolist(), asked.tolist()):
+                if new < 0:
+                    continue
+                if new not in buckets:
+                    if new < rank:
+                        raise ValueError(f"token {new} is made of token {rank}, which ranks after it")
+                    buckets[new], word = array("i"), new // WORD
+                    words[word] = words.get(word, 0) | 1 << new % WORD
+                    top |= 1 << word
+                buckets[new].append(start)
+        left = token[token >= 0]
+        return left[left < self.gap].astype("int32"), np.diff(np.flatnonzero(left == self.gap)) - 1
+
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts, one after the other, and where those of each begin and end."""
+        if len(self.met.numbers) > KEPT_PIECES or len(self.met.ids) > KEPT_IDS:
+            self.met = _Pieces()
+        met = self.met
+        numbers = [np.fromiter(map(met.numbers.__getitem__, self.cut(text)), dtype="int32") for text in texts]
+        ids, counts, queue, queued = [met.ids], [np.diff(met.ends)], [], 0
+        for piece in [*islice(met.numbers, len(met.ends) - 1, None), None]:
+            if queue and (piece is None or queued > QUEUE_BYTES):
+                own, count = self.merged(queue)
+                ids.append(own)
+                counts.append(count)
+                queue, queued = [], 0
+            if piece is not None:
+                queue.append(piece.encode("utf-8", "replace"))
+                queued += len(queue[-1])
+        met.ids, met.ends = np.concatenate(ids), np.cumsum(np.append(0, np.concatenate(counts)))
+
+        found, ends = [np.zeros(0, dtype="int32")], [0]
+        for own in numbers:
+            begin, size = met.ends[own], met.ends[own + 1] - met.ends[own]
+            end = np.cumsum(size)
+            total = int(end[-1]) if len(end) else 0
+            found.append(met.ids[np.repeat(begin - end + size, size) + np.arange(total)])
+            ends.append(ends[-1] + total)
+        return np.concatenate(found), np.array(ends)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join([self.tokens[i] for i in ids])
@@ -135,9 +195,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [np.array(shared.value.encode(t.as_py() or ""), dtype="int32") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype="int32")
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, dtype="int32"), *ids]))
+        ids, ends = shared.value.encode(t.as_py() or "" for t in texts)
+        return pa.ListArray.from_arrays(ends.astype("int32"), ids)
 
     # Spark repeats a deterministic function for every column that uses its result.
     return docs.select("doc_id", encode.asNondeterministic()("text").alias("ids"))
