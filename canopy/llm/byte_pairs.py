@@ -16,7 +16,7 @@ import base64
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Ranks that one word of the lower bitmap covers.
 WORD = 256
 # A queue takes pieces until they have so many bytes.
-QUEUE_BYTES = 1 << 21
+QUEUE_BYTES = 1 << 20
+# Texts are encoded together until they have so many characters.
+BLOCK_LENGTH = 1 << 22
 # Pieces are remembered with their ids until they are so many, or have so many ids.
-KEPT_PIECES, KEPT_IDS = 1 << 19, 1 << 22
+KEPT_PIECES, KEPT_IDS = 1 << 18, 1 << 22
 
 
 class _Numbers(dict):
@@ -49,6 +51,12 @@ class _Pieces:
         self.numbers = _Numbers()
         self.ids, self.ends = np.zeros(0, dtype="int32"), np.zeros(1, dtype="int64")
 
+    def ids_of(self, numbers: np.ndarray) -> np.ndarray:
+        """Ids of the pieces with these numbers, one after the other."""
+        begin, size = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        shift = begin - np.cumsum(size) + size
+        return self.ids[np.repeat(shift, size) + np.arange(size.sum())]
+
 
 @dataclass
 class Vocabulary:
@@ -141,12 +149,26 @@ class Vocabulary:
 
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts, one after the other, and where those of each begin and end."""
-        if len(self.met.numbers) > KEPT_PIECES or len(self.met.ids) > KEPT_IDS:
-            self.met = _Pieces()
-        met = self.met
-        numbers = [np.fromiter(map(met.numbers.__getitem__, self.cut(text)), dtype="int32") for text in texts]
-        ids, counts, queue, queued = [met.ids], [np.diff(met.ends)], [], 0
-        for piece in [*islice(met.numbers, len(met.ends) - 1, None), None]:
+        ids, sizes, block, length = [np.zeros(0, dtype="int32")], [0], [], 0
+        for text in chain(texts, [None]):
+            if text is not None:
+                block.append(np.fromiter(map(self.met.numbers.__getitem__, self.cut(text)), dtype="int32"))
+                length += len(text)
+            if text is None or length > BLOCK_LENGTH:
+                self._merge_new()
+                for numbers in block:
+                    ids.append(self.met.ids_of(numbers))
+                    sizes.append(len(ids[-1]))
+                block, length = [], 0
+                if len(self.met.numbers) > KEPT_PIECES or len(self.met.ids) > KEPT_IDS:
+                    self.met = _Pieces()
+        return np.concatenate(ids), np.cumsum(sizes)
+
+    def _merge_new(self) -> None:
+        """Find the ids of pieces that have a number but no ids yet."""
+        met, queue, queued = self.met, [], 0
+        ids, counts = [met.ids], [np.diff(met.ends)]
+        for piece in chain(islice(met.numbers, len(met.ends) - 1, None), [None]):
             if queue and (piece is None or queued > QUEUE_BYTES):
                 own, count = self.merged(queue)
                 ids.append(own)
@@ -157,15 +179,6 @@ class Vocabulary:
                 queued += len(queue[-1])
         met.ids, met.ends = np.concatenate(ids), np.cumsum(np.append(0, np.concatenate(counts)))
 
-        found, ends = [np.zeros(0, dtype="int32")], [0]
-        for own in numbers:
-            begin, size = met.ends[own], met.ends[own + 1] - met.ends[own]
-            end = np.cumsum(size)
-            total = int(end[-1]) if len(end) else 0
-            found.append(met.ids[np.repeat(begin - end + size, size) + np.arange(total)])
-            ends.append(ends[-1] + total)
-        return np.concatenate(found), np.array(ends)
-
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join([self.tokens[i] for i in ids])
 
