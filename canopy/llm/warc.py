@@ -102,29 +102,43 @@ def inflated(content: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def header_fields(head: bytes) -> dict[str, str]:
+    """The fields below the first line of a header, by lower-case name."""
+    lines = [line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:]]
+    return {name.strip().lower(): value.strip() for name, _, value in lines}
+
+
 def parse_record(record: bytes) -> tuple:
     """One record as a row of ``RECORD_COLUMNS``; the block is framed by its content length."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    length = int(fields["Content-Length"])
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    stated = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
-    size, digest = int(stated["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    name = lambda field: int(n) if (n := fields.get(field, "").strip("<>").removeprefix(RECORD_ID)).lstrip("-").isdigit() else None
-    problem, revisit = None, fields["WARC-Type"] == "revisit"
-    if rest[length:] != b"\r\n\r\n":
+    fields = header_fields(head)
+    number = lambda text: int(text) if text.isascii() and text.isdigit() else None
+    page = lambda field: int(n) if (n := fields.get(field, "").strip("<>").removeprefix(RECORD_ID)).lstrip("-").isdigit() else None
+    kind, length = fields.get("warc-type"), number(fields.get("content-length", ""))
+    revisit, payload, stated_size = kind == "revisit", rest[:length] if length is not None else rest.removesuffix(b"\r\n\r\n"), None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        stated_size = number(header_fields(http).get("content-length", ""))
+    method, _, stated = fields.get("warc-payload-digest", "").rpartition(":")
+    problem, own = None, None if revisit else payload_digest(payload)
+    if length is None or rest[length:] != b"\r\n\r\n":
         problem = "content length does not frame the record"
-    elif not revisit and (len(payload) != size or payload_digest(payload) != digest):
+    elif not revisit and (stated_size not in (None, len(payload)) or (method.lower() == "sha1" and stated.upper() != own)):
         problem = "payload does not match its digest"
-    return name("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], name("WARC-Refers-To"), None if revisit else payload, size, digest, problem
+    size, digest = stated_size if revisit else len(payload), stated if method.lower() == "sha1" else own
+    return page("warc-record-id"), fields.get("warc-target-uri"), kind, page("warc-refers-to"), None if revisit else payload, size, digest, problem
 
 
 def read_archives(spark: SparkSession, path: str, batch_records: int = 500) -> DataFrame:
-    """All records of the archive files under ``path``, one row each (``RECORD_COLUMNS``).
-
-    A revisit has no payload, but keeps the size and digest of the one it
-    refers to.  A payload that does not match its digest is returned with the
-    ``problem``; a file that is cut off fails the read.
+    """All records of the gzip archive files under ``path``, one row each (``RECORD_COLUMNS``).
+
+    The payload is what follows the HTTP header, or the whole block of a record
+    without one, such as ``warcinfo``.  A revisit has no payload, but keeps the
+    size and digest of the one it refers to.  Fields that a record lacks are
+    null, and so are ids that don't name a page; a missing digest is computed.
+    A payload that does not match its digest is returned with the ``problem``.
+    Where a file is damaged or cut off, a row with nothing but the ``problem``
+    stands for the rest of it.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,8 +146,15 @@ def read_archives(spark: SparkSession, path: str, batch_records: int = 500) -> D
         frame = lambda rows: pd.DataFrame(rows, columns=names, dtype=object)
         for batch in batches:
             for content in batch["content"]:
-                rows = []
-                for record in inflated(content):
+                rows, records = [], inflated(content)
+                while True:
+                    try:
+                        record = next(records, None)
+                    except (EOFError, zlib.error) as e:
+                        rows.append((None,) * (len(names) - 1) + (f"the rest of the file can't be read: {e}",))
+                        break
+                    if record is None:
+                        break
                     if record:
                         rows.append(parse_record(record))
                     if len(rows) >= batch_records:
@@ -142,5 +163,5 @@ def read_archives(spark: SparkSession, path: str, batch_records: int = 500) -> D
                 if rows:
                     yield frame(rows)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").load(path)
     return files.select("content").mapInPandas(read, RECORD_COLUMNS)

@@ -56,6 +56,37 @@ def test_each_html_of_a_repeated_page_is_stored(spark, scratch):
     assert sorted(found, key=str) == [(1, 2, None), (1, None, b"unique"), (2, None, b"copied")]
 
 
+def test_archives_of_other_writers(spark, scratch):
+    """Records made up for this test: optional fields left out, a wrong digest, and a file cut off inside a record."""
+
+    def record(head: str, block: bytes) -> bytes:
+        return gzip.compress(f"WARC/1.0\r\n{head}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http;msgtype=response"
+    records = [
+        record("WARC-Type: warcinfo\r\nContent-Type: application/warc-fields", b"software: x\r\n"),
+        record(f"warc-type:response\r\nWARC-Record-ID: <urn:uuid:1-2>\r\n{http}", b"HTTP/1.1 200 OK\r\nServer: y\r\n\r\nbody"),
+        record(f"WARC-Type: revisit\r\n{http}", b"HTTP/1.1 304 Not Modified\r\n\r\n"),
+        record(f"WARC-Type: response\r\nWARC-Payload-Digest: sha1:AAAA\r\n{http}", b"HTTP/1.1 200 OK\r\n\r\nchanged"),
+        gzip.compress(b"WARC/1.0\r\nWARC-Type: metadata\r\n\r\nunframed\r\n\r\n"),
+    ]
+    with open(f"{scratch}/crawl.warc.gz", "wb") as file:
+        file.write(b"".join(records) + records[0][:-9])
+    with open(f"{scratch}/other.warc.gz", "wb") as file:
+        file.write(b"no archive")
+    found = read_archives(spark, scratch).collect()
+    whole = [(r.record_type, r.payload and bytes(r.payload), r.payload_bytes, r.problem is None) for r in found if r.record_type]
+    assert whole == [
+        ("warcinfo", b"software: x\r\n", 13, True),
+        ("response", b"body", 4, True),
+        ("revisit", None, None, True),
+        ("response", b"changed", 7, False),
+        ("metadata", b"unframed", 8, False),
+    ]
+    assert all(r.page_id is None for r in found)
+    assert [r.problem.startswith("the rest of the file can't be read") for r in found if not r.record_type] == [True, True]
+
+
 URLS = {
     "http://x.example.com/de/1?q": ("example.com/de/", "block"),
     "https://EXAMPLE.com/de": (None, "allow"),
