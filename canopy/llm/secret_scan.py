@@ -37,10 +37,12 @@ CLASSES = (
 )
 # A word in ordinary case; letters that fill a window are judged by their entropy.
 WORD = rf"(?=[A-Za-z]{{1,{WINDOW - 1}}}(?![A-Za-z]))(?:[A-Z]?[a-z]+|[A-Z]+)"
-# Random-looking strings that are no secrets: UUIDs, words joined by signs, documented example keys.
+# What paths and identifiers are made of: words, also with a short number behind, dates and other numbers, camel case.
+PART = rf"(?:{WORD}[0-9]{{0,4}}|[0-9]{{1,8}}|[A-Za-z][a-z]{{2,}}(?:[A-Z][a-z]{{2,}})+)"
+# Random-looking strings that are no secrets: UUIDs, such parts joined by signs, documented example keys.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    rf"{WORD}([-_/+=]+{WORD})*[-_/+=]*",
+    rf"[-_/+=]*{PART}([-_/+=]+{PART})*[-_/+=]*",
     r".*EXAMPLE.*",
 )
 FINDINGS = "doc_id bigint, findings array<struct<kind: string, start: int, end: int>>"
