@@ -13,7 +13,11 @@ text, and three cases are left after sorting the anchors:
 - an anchor that occurs once: nothing around it repeats;
 - a stretch that occurs more than once: all its starts repeat;
 - an anchor with several different stretches: their starts are named at full
-  length and sorted in a second round.
+  length and sorted in a second round, by two independent names each.
+
+A passage that very many documents share would bring as many rows of one name
+together.  So each task remembers which names its own rows have settled, and
+hands on later rows of such a name under names of their own.
 """
 
 from __future__ import annotations
@@ -32,30 +36,66 @@ from canopy.sources.store import Store
 GRAM = 64
 PIECE_BYTES = 1 << 19
 _LOW = np.uint64((1 << 24) - 1)
-_BYTE_NAMES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype="uint64")
-_FACTORS = np.random.default_rng(12).integers(1 << 62, 1 << 64, 3, dtype="uint64") | np.uint64(1)
+# Names that a task remembers as settled; the most common ones come back soon after they are forgotten.
+REMEMBERED = 1 << 16
+# Two independent families of names.
+_BYTE_NAMES = np.random.default_rng(11).integers(0, 1 << 64, (2, 256), dtype="uint64")
+_FACTORS = np.random.default_rng(12).integers(1 << 62, 1 << 64, (2, 3), dtype="uint64") | np.uint64(1)
 
 
-def _name_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def _name_pair(first: np.ndarray, second: np.ndarray, family: int = 0) -> np.ndarray:
     """The name of two neighbouring strings together."""
-    name = first * _FACTORS[0]
-    name += second * _FACTORS[1]
+    name = first * _FACTORS[family, 0]
+    name += second * _FACTORS[family, 1]
     name ^= name >> np.uint64(32)
-    name *= _FACTORS[2]
+    name *= _FACTORS[family, 2]
     name ^= name >> np.uint64(29)
     return name
 
 
-def names(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
+def names(data: np.ndarray, *lengths: int, family: int = 0) -> list[np.ndarray]:
     """Names of all strings of each of ``lengths`` (growing) in ``data``, by doubling."""
-    out, name, h = [], _BYTE_NAMES[data], 1
+    out, name, h = [], _BYTE_NAMES[family][data], 1
     for length in lengths:
         while 2 * h <= length:
-            name, h = _name_pair(name[:-h], name[h:]), 2 * h
-        out.append(name if h == length else _name_pair(name[: len(data) - length + 1], name[length - h :]))
+            name, h = _name_pair(name[:-h], name[h:], family), 2 * h
+        out.append(name if h == length else _name_pair(name[: len(data) - length + 1], name[length - h :], family))
     return out
 
 
+class Settled:
+    """Pairs of names of which a task has handed on enough rows.  Forgetting some costs rows, not results."""
+
+    def __init__(self) -> None:
+        self.first = self.second = np.zeros(0, "uint64")
+
+    def holds(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        if not len(self.first):
+            return np.zeros(len(first), bool)
+        at = np.minimum(np.searchsorted(self.first, first), len(self.first) - 1)
+        return (self.first[at] == first) & (self.second[at] == second)
+
+    def add(self, first: np.ndarray, second: np.ndarray) -> None:
+        if len(self.first) + len(first) <= REMEMBERED:
+            first, second = np.concatenate((self.first, first)), np.concatenate((self.second, second))
+        self.first, at = np.unique(first[:REMEMBERED], return_index=True)
+        self.second = second[at]
+
+
+def _counted(first: np.ndarray, second: np.ndarray, settled: Settled) -> tuple[np.ndarray, np.ndarray]:
+    """How often each pair of names is known to occur, and which rows need no partner to know that it repeats.
+
+    The first row of each pair stands for all of them, unless the task has handed on such a row before.
+    """
+    _, at, which = np.unique(first, return_index=True, return_inverse=True)
+    same = second == second[at][which]  # a row that shares one name only stays on its own
+    count = np.where(same, np.bincount(which[same], minlength=len(at))[which], 1)
+    known = settled.holds(first, second)
+    leads = at[count[at] > 1]
+    settled.add(first[leads], second[leads])
+    return np.where(known, 2, count), known | same & (at[which] != np.arange(len(first)))
+
+
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     h = 1
     while 2 * h <= width:
@@ -88,25 +128,35 @@ def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype="uint8") if data else np.zeros(0, "uint8"), offsets
 
 
-def _gathered(gram: np.ndarray, stretch: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Grams and copies to sort by, once the stretches that repeat among these are settled.
+def _gathered(gram: np.ndarray, stretch: np.ndarray, place: np.ndarray, repeated: Settled, mixed: Settled) -> tuple[np.ndarray, ...]:
+    """Grams to sort by, copies, and whether the gram is known to have several stretches.
 
-    The first of equal stretches stands for all of them.  The others repeat
-    for sure and need no partner, so each gets a gram of its own and a common
-    line does not pile up in one task.
+    A stretch that repeats for sure gets a gram of its own.  So do further
+    stretches of a gram once two different ones are handed on: the second round
+    names their starts anyway, and finds whatever they share.
     """
-    _, first, which, count = np.unique(stretch, return_index=True, return_inverse=True, return_counts=True)
-    own = first[which] != np.arange(len(stretch))
-    return np.where(own, _name_pair(stretch, place), gram), count[which]
+    copies, alone = _counted(stretch, gram, repeated)
+    rest = np.flatnonzero(~alone)
+    rest = rest[np.argsort(gram[rest], kind="stable")]
+    own = gram[rest]
+    more = mixed.holds(own, own)
+    more[2:] |= own[2:] == own[:-2]
+    again = np.unique(own[1:][own[1:] == own[:-1]])
+    mixed.add(again, again)
+    several = np.zeros(len(gram), bool)
+    several[rest[more]] = True
+    key = np.where(several, _name_pair(gram, stretch), gram)
+    return np.where(alone, _name_pair(stretch, place), key), copies, several
 
 
 def find_anchors(texts: DataFrame, length: int) -> DataFrame:
     """Stretches of all ``texts`` (key, bytes).
 
-    Returns gram, stretch, copies (known so far), key, start and more (starts after the first).
+    Returns gram, stretch, copies and several (as known so far), key, start and more (starts after the first).
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, mixed = Settled(), Settled()
         for batch in batches:
             data, offsets = _texts(batch)
             keys = batch.column("key").to_numpy()
@@ -118,17 +168,32 @@ def find_anchors(texts: DataFrame, length: int) -> DataFrame:
                 text = np.searchsorted(offsets, starts, side="right") - 1
                 first, last, gram, stretch = stretches(piece, starts + length <= offsets[text + 1], length)
                 text = text[first]
-                gram, copies = _gathered(gram, stretch, keys[text].view("uint64") + first.astype("uint64"))
-                columns = (gram.view("int64"), stretch.view("int64"), copies, keys[text], first + at - offsets[text], (last - first).astype("int32"))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "stretch", "copies", "key", "start", "more"])
+                start = first + at - offsets[text]
+                gram, copies, several = _gathered(gram, stretch, keys[text].view("uint64") + start.astype("uint64"), repeated, mixed)
+                columns = (gram.view("int64"), stretch.view("int64"), copies, several, keys[text], start, (last - first).astype("int32"))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "stretch", "copies", "several", "key", "start", "more"])
+
+    return texts.mapInArrow(find, "gram bigint, stretch bigint, copies bigint, several boolean, key bigint, start bigint, more int")
 
-    return texts.mapInArrow(find, "gram bigint, stretch bigint, copies bigint, key bigint, start bigint, more int")
+
+def _named(parts: list[tuple], repeated: Settled) -> pa.RecordBatch:
+    """Starts with their names; those that repeat for sure have a name of their own, or go if nobody asks about them."""
+    name, check, key, start, open_ = map(np.concatenate, zip(*parts))
+    copies, alone = _counted(name, check, repeated)
+    name = np.where(alone, _name_pair(name, key.view("uint64") + start.astype("uint64")), name)
+    kept = open_ | ~alone
+    columns = (name.view("int64"), check.astype("uint32").view("int32"), copies.astype("int32"), key, start, open_)
+    return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns], names=["name", "check", "copies", "key", "start", "open"])
 
 
 def name_starts(texts: DataFrame, length: int) -> DataFrame:
-    """(name, key, start, open) of every start asked for: ``texts`` has key, bytes and asked (start, more, open)."""
+    """Names of every start asked for: ``texts`` has key, bytes and asked (start, more, open).
+
+    Returns name, check (the upper half of an independent name), copies (known so far), key, start and open.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, parts, size = Settled(), [], 0
         for batch in batches:
             data, offsets = _texts(batch)
             for i, (key, asked) in enumerate(zip(batch.column("key").to_pylist(), batch.column("asked"))):
@@ -138,11 +203,17 @@ def name_starts(texts: DataFrame, length: int) -> DataFrame:
                     own = starts // PIECE_BYTES == at // PIECE_BYTES
                     count = more[own].astype("int64") + 1
                     every = np.repeat(starts[own] - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    name = names(text[at : every.max() + length], length)[0][every - at]
-                    columns = (name.view("int64"), np.full(len(every), key), every, np.repeat(open_[own], count))
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["name", "key", "start", "open"])
+                    piece = text[at : every.max() + length]
+                    name, check = (names(piece, length, family=f)[0][every - at] for f in (0, 1))
+                    parts.append((name, check >> np.uint64(32), np.full(len(every), key), every, np.repeat(open_[own], count)))
+                    size += len(every)
+                    if size >= PIECE_BYTES:
+                        yield _named(parts, repeated)
+                        parts, size = [], 0
+        if parts:
+            yield _named(parts, repeated)
 
-    return texts.mapInArrow(find, "name bigint, key bigint, start bigint, open boolean")
+    return texts.mapInArrow(find, "name bigint, check int, copies int, key bigint, start bigint, open boolean")
 
 
 def _covered(spans: list, size: int) -> list[tuple[int, int]]:
@@ -175,7 +246,7 @@ def remove_repeats(docs: DataFrame, store: Store, length: int = 200) -> DataFram
         find_anchors(long_texts, length)
         .withColumn("copies", F.sum("copies").over(same))
         .withColumn("nth", F.row_number().over(same.orderBy("key", "start")))
-        .withColumn("several", F.min("stretch").over(gram) != F.max("stretch").over(gram))
+        .withColumn("several", F.col("several") | (F.min("stretch").over(gram) != F.max("stretch").over(gram)))
         .filter("copies > 1 OR several")
         .select("key", "start", "more", (F.col("copies") == 1).alias("open"), (F.col("several") & (F.col("nth") == 1)).alias("ask"))
     )
@@ -184,7 +255,7 @@ def remove_repeats(docs: DataFrame, store: Store, length: int = 200) -> DataFram
     asks = found.filter("ask")
     asked = asks.groupBy("key").agg(F.collect_list(F.struct("start", "more", "open")).alias("asked"))
     named = name_starts(may_match(long_texts, asks, "key").join(asked, "key").select("key", "bytes", "asked"), length)
-    repeated = named.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("name"))).filter("open AND copies > 1")
+    repeated = named.withColumn("copies", F.sum("copies").over(Window.partitionBy("name", "check"))).filter("open AND copies > 1")
 
     spans = found.filter("NOT open").select("key", "start", (F.col("start") + F.col("more") + length).alias("end"))
     spans = spans.union(repeated.select("key", "start", F.col("start") + length))
