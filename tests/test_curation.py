@@ -77,7 +77,7 @@ def test_profile_changes_lead_from_the_old_profile_to_the_new(spark, folder):
 
     cat = jobs._catalog(spark, folder)
     before = profile(cat.ingest().vocabulary_facts)
-    after = profile(jobs._observation_changes(spark, folder).vocabulary_facts)
+    after = profile(jobs.observation_changes(spark, folder).vocabulary_facts)
     want = {
         k: (sorted(after[k] - before[k]), sorted(before[k] - after[k])) for k in {*before, *after} if before[k] != after[k]
     }
