@@ -75,7 +75,8 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
     )
     left, right = emitted.withColumnRenamed("fingerprint", "a"), emitted.withColumnRenamed("fingerprint", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    return left.join(right, ["part", "variant"]).filter((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # Spark sizes the variants like the fingerprints they come from, and would broadcast them all.
+    return left.hint("merge").join(right, ["part", "variant"]).filter((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, store: Store, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
