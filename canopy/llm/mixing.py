@@ -88,6 +88,8 @@ def reading_turns(
     cells = max(1, math.isqrt(total))
     place = F.xxhash64("doc_id", F.lit(seed))
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *keep).withColumn("place", place).withColumn("cell", F.pmod("place", F.lit(cells)))
+    # A struct equals another with null in the same field, so the window and the join below share one shuffle.
+    rows = rows.withColumn("group", F.struct("source", "cell"))
 
     # Words before each row of its source: whole cells first, then rows within the cell.
     per_cell = rows.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))
@@ -98,12 +100,12 @@ def reading_turns(
     plan = (
         per_cell.withColumnRenamed("source", "cell_source")
         .join(targets, F.col("cell_source").eqNullSafe(F.col("source")))
-        .select("cell_source", F.col("cell").alias("cell_number"), "before_cell", "source_size", "target", slope.alias("slope"))
+        .select(F.struct(F.col("cell_source").alias("source"), "cell").alias("group"), "before_cell", "source_size", "target", slope.alias("slope"))
     )
-    within = Window.partitionBy("source", "cell").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("group").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     rows = (
         rows.withColumn("before_row", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(plan, F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("cell") == F.col("cell_number")))
+        .join(plan, "group")
         .withColumn("before", F.col("before_cell") + F.col("before_row"))
     )
 
