@@ -92,6 +92,20 @@ def test_equal_species_are_similar(spark, folder, scratch):
     assert all(_of(r, NAMES) < (r.similar_genus_name, r.similar_species_name) for r in found)
 
 
+def test_species_are_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(traits, "BLOCK", 4)
+    held = {f"s{i}": [j for j in range(10) if (i * 37 + 11) >> j & 1] for i in range(1, 25)}
+    found = traits._alike(spark.createDataFrame(list(held.items()), "class string, traits array<bigint>"), 0.5).collect()
+    alike = {}
+    for a in held:
+        for b in held:
+            shared, either = len({*held[a]} & {*held[b]}), len({*held[a]} | {*held[b]})
+            if a < b and shared / either >= 0.5:
+                alike[a, b] = (shared, shared / either)
+    assert len(found) == len(alike)
+    assert {tuple(sorted((r.class_a, r.class_b))): (r.shared, r.similarity) for r in found} == alike
+
+
 def test_trait_combinations(spark, folder, terms):
     held = _held(terms)
     least = max(5, ceil(len(held) / 10))
