@@ -149,6 +149,18 @@ def test_source_weights(spark, folder, terms):
     assert {s: w for s, (_, w) in got.items()} == pytest.approx(weight, abs=1e-5)
 
 
+def test_every_claimed_value_has_one_belief(spark, folder, terms, scratch):
+    cat, store = Catalog.shared(spark, folder), Store(spark, scratch)
+    traits.weigh_sources(cat.ingest().vocabulary_facts, cat.dimensions(), store)
+    sources, values = defaultdict(set), defaultdict(set)
+    for f in terms:
+        sources[_of(f, ITEM)].add((f.publication_doi, f.website_url))
+        values[_of(f, ITEM)].add(f.value)
+    beliefs = store.read("beliefs").collect()
+    assert Counter((_of(r, ITEM), r.value) for r in beliefs) == Counter((i, v) for i in values if len(sources[i]) > 1 for v in values[i])
+    assert all(0 < r.belief <= 1 for r in beliefs)
+
+
 def test_history_reads_as_the_profile_of_any_moment(spark, folder):
     cat = Catalog.shared(spark, folder)
     history = analysis.trait_history(spark, folder)
