@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
 from math import ceil, isfinite
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -124,6 +125,15 @@ def test_trait_combinations(spark, folder, terms):
         assert row.lift == pytest.approx(row.species / len(held) / chance)
 
 
+def test_only_traits_of_several_common_pairs_are_searched_for_larger_sets(spark, scratch, monkeypatch):
+    monkeypatch.setattr(traits, "FPGrowth", None)  # not needed here
+    held = [(f"s{i}", term) for i in range(12) for term in (("a", "b") if i < 6 else ("b", "c"))]
+    facts = spark.createDataFrame(held, "species_id string, controlled_vocabulary_id string")
+    dims = SimpleNamespace(vocabulary=spark.createDataFrame([(v, "habit", v) for v in "abc"], "controlled_vocabulary_id string, type string, value string"))
+    found = traits.trait_combinations(facts, dims, Store(spark, scratch)).collect()
+    assert sorted(("".join(t.value for t in r.traits), r.species, r.lift) for r in found) == [("ab", 6, 1.0), ("bc", 6, 1.0)]
+
+
 def test_source_weights(spark, folder, terms):
     source = lambda f: ("publication", f.publication_doi) if f.publication_doi else ("website", f.website_url)
     by_item = defaultdict(set)
