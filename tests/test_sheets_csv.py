@@ -30,6 +30,23 @@ def test_written_sheets_read_back_exactly(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_many_sheets_are_listed_by_few_tasks(spark, scratch):
+    rows = spark.range(150).selectExpr("CAST(id AS string) AS genus_id", "concat('sheet ', id) AS source_name")
+    write_sheets(rows, scratch + "/genus")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.sparkContext.setJobGroup("listing", "reading back")
+    try:
+        back = read_written_sheets(spark, scratch + "/genus", ["genus_id"])
+    finally:
+        spark.sparkContext.setJobGroup("other", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 64
+    assert spark.conf.get(setting) == before
+    assert back.count() == back.select("source_name").distinct().count() == 150
+
+
 def test_folder_of_sheets_binds_columns_by_header(spark, scratch):
     folder = os.path.join(scratch, "vocabulary")
     os.makedirs(folder)
