@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from canopy.operators.reports import species_dossier
 from canopy.operators.views import citation_names, named_vocabulary_facts
 from canopy.plans.catalog import Catalog
 
@@ -44,3 +47,13 @@ def test_names_do_not_depend_on_the_kind_of_join(spark, scratch, shuffled):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
     assert by_shuffle == sorted(map(str, named_vocabulary_facts(facts, dims).collect()))
     assert any("organ_name=None" in row for row in by_shuffle)
+
+
+def test_dossiers_do_not_gather_facts_without_an_organ(spark, scratch, shuffled, capsys):
+    """No shuffle deals facts out by the organ alone, as that sends all facts without one to the same task."""
+    cat = Catalog(spark, write_catalogue(f"{scratch}/tables", [row for row, _ in OBSERVATIONS]))
+    names = spark.createDataFrame([], "species_id string, name string")
+    species_dossier(cat.ingest().facts, names, cat.dimensions()).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(coalesce(species_organ_id" in plan
+    assert not re.search(r"hashpartitioning\(species_organ_id#\d+, \d+\)", plan)
