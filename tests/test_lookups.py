@@ -7,9 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from canopy.operators import resolve
+from canopy.operators.observations import ingest
 from canopy.operators.reports import species_dossier
 from canopy.operators.views import citation_names, named_vocabulary_facts
 from canopy.plans.catalog import Catalog
+from canopy.sources.store import Store
 
 from sheets import OBSERVATIONS, write_catalogue
 
@@ -57,3 +60,23 @@ def test_dossiers_do_not_gather_facts_without_an_organ(spark, scratch, shuffled,
     plan = capsys.readouterr().out
     assert "hashpartitioning(coalesce(species_organ_id" in plan
     assert not re.search(r"hashpartitioning\(species_organ_id#\d+, \d+\)", plan)
+
+
+def test_facts_follow_from_stored_verdicts_without_a_shuffle_by_row(spark, scratch, shuffled, capsys):
+    cat = Catalog(spark, write_catalogue(f"{scratch}/tables", [row for row, _ in OBSERVATIONS]))
+    stored = Store(spark, f"{scratch}/stored").materializer("ingest")
+    ingest(spark, cat.sheet("observation"), cat.dimensions(), stored).facts.explain()
+    assert "hashpartitioning(row_ref" not in capsys.readouterr().out
+
+
+def test_verdicts_do_not_depend_on_how_many_terms_a_type_has(spark, scratch, monkeypatch):
+    cat = Catalog(spark, write_catalogue(f"{scratch}/tables", [row for row, _ in OBSERVATIONS]))
+
+    def outcome():
+        found = ingest(spark, cat.sheet("observation"), cat.dimensions())
+        return sorted(map(str, found.verdicts.collect())), sorted(map(str, found.facts.collect()))
+
+    within_rows = outcome()
+    monkeypatch.setattr(resolve, "TERMS_IN_ROW", 0)
+    assert within_rows == outcome()
+    assert any("error='unknown_term'" in row for row in within_rows[0])
